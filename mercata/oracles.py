@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the results of the analyses over the raw tables."""
+
+ORACLE_SQL: dict[str, str] = {}
