@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY
+from mercata.functions.sql import DISTINCT_TABLES
 from mercata.sources.schemas import TEXT_WIDTHS
 from mercata.sources.tables import TABLE_KEYS, Marketplace
 
@@ -206,3 +207,32 @@ def duplicate_review_filings(t: Marketplace) -> DataFrame:
         )
         .where(F.col("order_count") >= 2)
     )
+
+
+# ---- DuckDB statements of the same results, over the raw tables --------------------------
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'customers' AS table_name, count(*) AS row_count FROM shop_customers
+UNION ALL SELECT 'orders', count(*) FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'order_payments', count(*) FROM order_payments
+"""
+
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""
+WITH {DISTINCT_TABLES},
+it AS (SELECT order_id, sum(price + freight_value) AS s, count(*) FILTER (freight_value IS NULL) AS nf FROM i GROUP BY 1),
+pt AS (SELECT order_id, sum(payment_value) AS paid_total FROM p GROUP BY 1),
+j AS (SELECT coalesce(it.order_id, pt.order_id) AS order_id, CASE WHEN it.nf = 0 THEN it.s END AS item_total,
+             pt.paid_total, it.order_id IS NULL AS no_items, it.nf
+      FROM it FULL OUTER JOIN pt ON it.order_id = pt.order_id)
+SELECT order_id, item_total, paid_total, paid_total - item_total AS difference,
+       CASE WHEN no_items THEN 'no_items' WHEN paid_total IS NULL THEN 'no_payments'
+            WHEN nf > 0 THEN 'unknown_freight' ELSE 'mismatch' END AS status
+FROM j WHERE item_total IS NULL OR paid_total IS NULL OR item_total <> paid_total
+"""
+
+DUPLICATE_REVIEW_FILINGS_SQL = f"""
+WITH {DISTINCT_TABLES}
+SELECT review_id, count(DISTINCT order_id) AS order_count, count(DISTINCT review_score) AS score_values
+FROM r GROUP BY 1 HAVING count(DISTINCT order_id) >= 2
+"""

@@ -9,10 +9,11 @@ is a small fixed table and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, month_key, pct
+from mercata.functions.sql import DISTINCT_TABLES, cents, half_up
 from mercata.sources.tables import Marketplace
 
 CATEGORY = "product_category_name"
@@ -47,7 +48,7 @@ def category_revenue_share(t: Marketplace, top: int | None = 15) -> DataFrame:
     return r.limit(top) if top is not None else r
 
 
-def english_name(t: Marketplace, name_col: str = CATEGORY) -> tuple[DataFrame, F.Column]:
+def english_name(t: Marketplace, name_col: str = CATEGORY) -> tuple[DataFrame, Column]:
     lookup = F.broadcast(t.translation.select(F.col(CATEGORY).alias("__pt"), "product_category_name_english"))
     return lookup, F.coalesce(F.col("product_category_name_english"), F.col(name_col))
 
@@ -103,3 +104,40 @@ def category_monthly_revenue(t: Marketplace) -> DataFrame:
         F.sum("i").cast("bigint").alias("items"),
         F.sum("r").cast(MONEY).alias("total_revenue"),
     ).orderBy("category", "order_month")
+
+
+# ---- DuckDB statements of the same results, over the raw tables --------------------------
+
+_CATEGORY_REVENUE = f"""
+WITH {DISTINCT_TABLES},
+g AS (SELECT pr.product_category_name AS category, count(DISTINCT i.order_id) AS total_orders, sum(i.price) AS total_revenue
+      FROM i JOIN pr ON i.product_id = pr.product_id WHERE pr.product_category_name IS NOT NULL GROUP BY 1)"""
+
+CATEGORY_REVENUE_ALL_SQL = f"""{_CATEGORY_REVENUE}
+SELECT g.category, coalesce(ct.product_category_name_english, g.category) AS category_english, total_orders, total_revenue,
+       rank() OVER (ORDER BY total_revenue DESC) AS revenue_rank,
+       {half_up(cents('total_revenue') + ' * 100', 'sum(' + cents('total_revenue') + ') OVER ()', 2)} AS pct_of_total
+FROM g LEFT JOIN ct ON g.category = ct.product_category_name
+"""
+
+CATEGORY_CONCENTRATION_SQL = f"""{_CATEGORY_REVENUE},
+n AS (SELECT *, row_number() OVER (ORDER BY total_revenue DESC, category) AS pos, count(*) OVER () AS n FROM g)
+SELECT count(*) AS category_count,
+       {half_up("coalesce(sum(" + cents('total_revenue') + ") FILTER (pos <= 3), 0) * 100", 'sum(' + cents('total_revenue') + ')', 2)} AS top3_pct,
+       {half_up("coalesce(sum(" + cents('total_revenue') + ") FILTER (pos > n - n // 2), 0) * 100", 'sum(' + cents('total_revenue') + ')', 2)} AS bottom_half_pct
+FROM n
+"""
+
+PRODUCTS_ENGLISH_CATEGORY_SQL = f"""
+WITH {DISTINCT_TABLES}
+SELECT pr.product_id, pr.product_category_name, coalesce(ct.product_category_name_english, pr.product_category_name) AS category_english
+FROM pr LEFT JOIN ct ON pr.product_category_name = ct.product_category_name
+"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+WITH {DISTINCT_TABLES}
+SELECT pr.product_category_name AS category, strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month,
+       count(DISTINCT i.order_id) AS orders, count(*) AS items, sum(i.price) AS total_revenue
+FROM i JOIN pr ON i.product_id = pr.product_id JOIN o ON i.order_id = o.order_id
+WHERE pr.product_category_name IS NOT NULL GROUP BY 1, 2
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, calendar_date, days_between, month_key, pct, ratio
+from mercata.functions.sql import DISTINCT_TABLES, cents, half_up
 from mercata.operators.ranking import equal_tiles_desc, tile_of
 from mercata.plans.trends import TS, paid_orders
 from mercata.sources.tables import Marketplace
@@ -310,3 +311,72 @@ def monthly_buyers_exact(t: Marketplace) -> DataFrame:
         .groupBy(month_key(TS).alias("order_month"))
         .agg(F.count_distinct(PERSON).alias("buyers"), F.count(F.lit(1)).alias("delivered_orders"))
     )
+
+
+# ---- DuckDB statements of the same results, over the raw tables --------------------------
+
+_PERSON_SPEND = f"""
+WITH {DISTINCT_TABLES},
+po AS (SELECT o.order_id, c.customer_unique_id, p.payment_type, p.payment_installments, p.payment_value
+       FROM o JOIN c ON o.customer_id = c.customer_id JOIN p ON o.order_id = p.order_id
+       WHERE o.order_status = 'delivered'),
+s AS (SELECT customer_unique_id, count(DISTINCT order_id) AS total_orders, sum(payment_value) AS total_spent
+      FROM po GROUP BY 1),
+t AS (SELECT *, CAST(ntile(3) OVER (ORDER BY total_spent DESC, customer_unique_id) AS INTEGER) AS value_tile FROM s)"""
+
+CUSTOMER_VALUE_TIERS_ALL_SQL = f"""{_PERSON_SPEND}
+SELECT customer_unique_id, total_orders, total_spent, value_tile,
+       CASE value_tile WHEN 1 THEN ' High Value' WHEN 2 THEN ' Mid Value' WHEN 3 THEN ' Low Value' END AS customer_segment
+FROM t
+"""
+
+SEGMENT_PAYMENT_MIX_SQL = f"""{_PERSON_SPEND},
+g AS (SELECT CASE value_tile WHEN 1 THEN 'High Value' WHEN 2 THEN 'Mid Value' WHEN 3 THEN 'Low Value' END AS segment,
+             payment_type, count(*) AS usage_count
+      FROM po JOIN t USING (customer_unique_id) GROUP BY 1, 2)
+SELECT segment, payment_type, usage_count,
+       rank() OVER (PARTITION BY segment ORDER BY usage_count DESC) AS rank_within_segment,
+       {half_up('usage_count * 100', 'sum(usage_count) OVER (PARTITION BY segment)', 1)} AS pct_within_segment
+FROM g
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""{_PERSON_SPEND},
+k AS (SELECT * FROM (VALUES ('one_time'), ('repeat')) AS k(buyer_type)),
+g AS (SELECT CASE WHEN total_orders >= 2 THEN 'repeat' ELSE 'one_time' END AS buyer_type,
+             count(*) AS customers, sum({cents('total_spent')}) AS spent FROM s GROUP BY 1)
+SELECT k.buyer_type, coalesce(g.customers, 0) AS customers,
+       {half_up('coalesce(g.customers, 0) * 100', '(SELECT count(*) FROM s)', 2)} AS pct_of_customers,
+       {half_up('g.spent', 'g.customers * 100', 2)} AS avg_spent
+FROM k LEFT JOIN g USING (buyer_type)
+"""
+
+_GAPS = f"""
+WITH {DISTINCT_TABLES},
+d AS (SELECT c.customer_unique_id, o.order_id, CAST(o.order_purchase_timestamp AS DATE) AS purchase_date, o.order_purchase_timestamp AS ts
+      FROM o JOIN c ON o.customer_id = c.customer_id WHERE o.order_status = 'delivered'),
+g AS (SELECT *, lag(purchase_date) OVER (PARTITION BY customer_unique_id ORDER BY ts, order_id) AS prev_purchase_date FROM d)"""
+
+PURCHASE_GAPS_SQL = f"""{_GAPS}
+SELECT customer_unique_id, order_id, purchase_date, prev_purchase_date,
+       date_diff('day', prev_purchase_date, purchase_date) AS gap_days
+FROM g
+"""
+
+PURCHASE_GAP_SUMMARY_SQL = f"""{_GAPS},
+x AS (SELECT date_diff('day', prev_purchase_date, purchase_date) AS gap FROM g WHERE prev_purchase_date IS NOT NULL)
+SELECT count(*) AS gap_count, {half_up('sum(gap)', 'count(gap)', 2)} AS avg_gap_days, min(gap) AS min_gap_days, max(gap) AS max_gap_days
+FROM x
+"""
+
+FIRST_PURCHASE_COHORTS_SQL = f"""
+WITH {DISTINCT_TABLES},
+a AS (SELECT DISTINCT c.customer_unique_id AS person,
+             year(o.order_purchase_timestamp) * 12 + month(o.order_purchase_timestamp) - 1 AS mi
+      FROM o JOIN c ON o.customer_id = c.customer_id WHERE o.order_status = 'delivered'),
+f AS (SELECT person, min(mi) AS cmi FROM a GROUP BY 1),
+z AS (SELECT cmi, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT f.cmi, a.mi - f.cmi AS months_since, count(*) AS active_customers FROM a JOIN f USING (person) GROUP BY 1, 2)
+SELECT printf('%04d-%02d', g.cmi // 12, g.cmi % 12 + 1) AS cohort_month, CAST(months_since AS INTEGER) AS months_since,
+       cohort_size, active_customers, {half_up('active_customers * 100', 'cohort_size', 2)} AS retention_pct
+FROM g JOIN z USING (cmi)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import calendar_date, days_between, exact_avg, pct
+from mercata.functions.sql import DISTINCT_TABLES, half_up
 from mercata.sources.tables import Marketplace
 
 LATE, ON_TIME, UNKNOWN = "Late", "On Time", "Unknown"
@@ -202,3 +203,63 @@ def late_order_alerts(orders: DataFrame) -> DataFrame:
         calendar_date(_PURCHASED).alias("purchase_date"),
         delay.alias("delay_days"),
     )
+
+
+# ---- DuckDB statements of the same results, over the raw tables --------------------------
+
+_SLA = f"""
+WITH {DISTINCT_TABLES},
+s AS (SELECT order_id, customer_id, order_purchase_timestamp,
+             date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)) AS delivery_days,
+             date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) AS delay_days
+      FROM o WHERE order_status = 'delivered'),
+t AS (SELECT *, CASE WHEN delay_days IS NULL THEN 'Unknown' WHEN delay_days > 0 THEN 'Late' ELSE 'On Time' END AS sla_status FROM s)"""
+
+DELIVERY_SLA_SQL = f"""{_SLA}
+SELECT order_id, delivery_days, delay_days, sla_status FROM t
+"""
+
+LATE_DELIVERY_RATE_SQL = f"""{_SLA},
+g AS (SELECT count(*) AS delivered_orders, count(*) FILTER (sla_status = 'Late') AS late_orders,
+             count(*) FILTER (sla_status = 'On Time') AS on_time_orders,
+             count(*) FILTER (sla_status = 'Unknown') AS unknown_orders FROM t)
+SELECT *, {half_up('late_orders * 100', 'late_orders + on_time_orders', 2)} AS late_pct FROM g
+"""
+
+DELIVERY_DAYS_BY_STATE_SQL = f"""{_SLA},
+g AS (SELECT c.customer_state, count(*) AS delivered_orders, sum(delivery_days) AS sd, count(delivery_days) AS nd,
+             max(delivery_days) AS max_delivery_days,
+             count(*) FILTER (sla_status = 'Late') AS late, count(*) FILTER (sla_status = 'On Time') AS ontime
+      FROM t JOIN c ON t.customer_id = c.customer_id GROUP BY 1)
+SELECT customer_state, delivered_orders, {half_up('sd', 'nd', 2)} AS avg_delivery_days, max_delivery_days,
+       {half_up('late * 100', 'late + ontime', 2)} AS late_pct
+FROM g
+"""
+
+SELLER_ON_TIME_RATE_SQL = f"""{_SLA},
+g AS (SELECT x.seller_id, count(*) AS delivered_orders, count(*) FILTER (sla_status = 'Late') AS late_orders,
+             count(*) FILTER (sla_status = 'On Time') AS on_time_orders
+      FROM (SELECT DISTINCT seller_id, order_id FROM i) x JOIN t ON x.order_id = t.order_id GROUP BY 1)
+SELECT *, {half_up('on_time_orders * 100', 'on_time_orders + late_orders', 2)} AS on_time_pct FROM g
+"""
+
+ZIP_DELAY_HOTSPOTS_SQL = f"""{_SLA},
+g AS (SELECT c.customer_zip_code_prefix, count(*) AS delivered_orders, count(*) FILTER (sla_status = 'Late') AS late_orders,
+             count(*) FILTER (sla_status = 'On Time') AS ontime, sum(delay_days) AS sd, count(delay_days) AS nd
+      FROM t JOIN c ON t.customer_id = c.customer_id GROUP BY 1),
+h AS (SELECT *, {half_up('late_orders * 100', 'late_orders + ontime', 2)} AS late_pct FROM g)
+SELECT customer_zip_code_prefix, delivered_orders, late_orders, late_pct, {half_up('sd', 'nd', 2)} AS avg_delay_days,
+       dense_rank() OVER (ORDER BY late_pct DESC NULLS LAST) AS hotspot_rank
+FROM h
+"""
+
+ORDER_TIMELINE_ANOMALIES_SQL = f"""
+WITH {DISTINCT_TABLES},
+x AS (
+  SELECT order_id, 'approved_before_purchase' AS anomaly, order_approved_at AS later, order_purchase_timestamp AS earlier FROM o
+  UNION ALL SELECT order_id, 'carrier_before_approved', order_delivered_carrier_date, order_approved_at FROM o
+  UNION ALL SELECT order_id, 'delivered_before_carrier', order_delivered_customer_date, order_delivered_carrier_date FROM o
+  UNION ALL SELECT order_id, 'delivered_before_purchase', order_delivered_customer_date, order_purchase_timestamp FROM o)
+SELECT DISTINCT order_id, anomaly, CAST(floor(epoch_us(earlier - later) / 3600000000) AS BIGINT) AS hours_backwards
+FROM x WHERE later < earlier
+"""

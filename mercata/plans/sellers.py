@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, month_key, pct, ratio, weighted_rank_score
+from mercata.functions.sql import DISTINCT_TABLES, half_up
 from mercata.operators.ranking import rank_desc
 from mercata.plans.delivery import LATE, ON_TIME, seller_delivery
 from mercata.sources.tables import Marketplace
@@ -185,3 +186,43 @@ def seller_performance_report(t: Marketplace) -> DataFrame:
             ratio("__ss", "review_count", 2).cast("double").alias("avg_review_score"),
         )
     )
+
+
+# ---- DuckDB statements of the same results, over the raw tables --------------------------
+
+SELLER_SCORECARD_DEDUPLICATED_SQL = f"""
+WITH {DISTINCT_TABLES},
+ri AS (SELECT DISTINCT review_id, order_id, review_score FROM r),
+so AS (SELECT DISTINCT seller_id, order_id FROM i),
+rv AS (SELECT so.seller_id, sum(ri.review_score) AS ss, count(ri.review_score) AS sn
+       FROM so JOIN ri ON so.order_id = ri.order_id GROUP BY 1),
+g AS (SELECT seller_id, count(DISTINCT order_id) AS total_orders, sum(price) AS total_revenue,
+             count(DISTINCT product_id) AS unique_products FROM i GROUP BY 1),
+s AS (SELECT g.*, {half_up('rv.ss * 100', 'rv.sn * 100', 2)} AS avg_review_score FROM g LEFT JOIN rv USING (seller_id)),
+k AS (SELECT *, rank() OVER (ORDER BY total_revenue DESC) AS revenue_rank,
+             rank() OVER (ORDER BY total_orders DESC) AS volume_rank,
+             rank() OVER (ORDER BY avg_review_score DESC NULLS LAST) AS review_rank FROM s)
+SELECT seller_id, total_orders, total_revenue, avg_review_score, unique_products, revenue_rank, volume_rank, review_rank,
+       (50 * revenue_rank + 30 * volume_rank + 20 * review_rank + 50) // 100 AS composite_rank_score
+FROM k
+"""
+
+SELLER_RANK_DIVERGENCE_SQL = f"""
+WITH {DISTINCT_TABLES},
+ri AS (SELECT DISTINCT review_id, order_id, review_score FROM r),
+j AS (SELECT i.seller_id, i.order_id, i.price, ri.review_score FROM i LEFT JOIN ri ON i.order_id = ri.order_id),
+s AS (SELECT seller_id, sum(price) AS total_revenue,
+             {half_up('sum(review_score) * 100', 'count(review_score) * 100', 2)} AS avg_review_score FROM j GROUP BY 1),
+k AS (SELECT *, rank() OVER (ORDER BY total_revenue DESC) AS revenue_rank,
+             rank() OVER (ORDER BY avg_review_score DESC NULLS LAST) AS review_rank FROM s)
+SELECT seller_id, revenue_rank, review_rank, review_rank - revenue_rank AS rank_divergence
+FROM k WHERE avg_review_score IS NOT NULL
+"""
+
+SELLER_MONTHLY_REVENUE_SQL = f"""
+WITH {DISTINCT_TABLES},
+g AS (SELECT i.seller_id, strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month, count(DISTINCT i.order_id) AS orders,
+             count(*) AS items, sum(i.price) AS item_revenue
+      FROM i JOIN o ON i.order_id = o.order_id GROUP BY 1, 2)
+SELECT *, rank() OVER (PARTITION BY order_month ORDER BY item_revenue DESC) AS month_rank FROM g
+"""

@@ -25,6 +25,7 @@ from mercata.functions.expressions import (
     weekday_name,
     weekday_number,
 )
+from mercata.functions.sql import DISTINCT_TABLES, cents, half_up, month
 from mercata.plans.delivery import sla_frame
 from mercata.sources.tables import Marketplace
 
@@ -235,3 +236,101 @@ def monthly_kpi_summary(t: Marketplace) -> DataFrame:
         )
         .orderBy("order_month")
     )
+
+
+# ---- DuckDB statements of the same results, over the raw tables --------------------------
+
+_PAID_MONTHS = f"""
+WITH {DISTINCT_TABLES},
+m AS (
+  SELECT {month('o.order_purchase_timestamp')} AS order_month,
+         count(DISTINCT o.order_id) AS total_orders,
+         sum(p.payment_value) AS total_revenue
+  FROM o JOIN p ON o.order_id = p.order_id
+  WHERE o.order_status = 'delivered'
+  GROUP BY 1
+)"""
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""{_PAID_MONTHS},
+g AS (SELECT *, lag(total_revenue) OVER (ORDER BY order_month) AS prev_month_revenue FROM m)
+SELECT order_month, total_orders, total_revenue, prev_month_revenue,
+       {half_up(cents('total_revenue - prev_month_revenue') + ' * 100', cents('prev_month_revenue'), 1)} AS mom_growth_pct
+FROM g ORDER BY order_month
+"""
+
+CUMULATIVE_REVENUE_SQL = f"""{_PAID_MONTHS}
+SELECT order_month, total_revenue,
+       sum(total_revenue) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue
+FROM m ORDER BY order_month
+"""
+
+ROLLING_REVENUE_SQL = f"""{_PAID_MONTHS}
+SELECT order_month, total_revenue,
+       {half_up("sum(" + cents('total_revenue') + ") OVER w", "100 * count(*) OVER w", 2)}::DECIMAL(20,2) AS rolling_3month_avg,
+       max(total_revenue) OVER w AS rolling_3month_max
+FROM m WINDOW w AS (ORDER BY order_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+ORDER BY order_month
+"""
+
+PEAK_REVENUE_MONTHS_SQL = f"""{_PAID_MONTHS}
+SELECT CAST(substr(order_month, 1, 4) AS INTEGER) AS order_year, order_month, total_revenue
+FROM m QUALIFY total_revenue = max(total_revenue) OVER (PARTITION BY substr(order_month, 1, 4))
+ORDER BY order_month
+"""
+
+MONTHLY_ORDER_MOMENTUM_SQL = f"""
+WITH {DISTINCT_TABLES},
+m AS (SELECT {month('order_purchase_timestamp')} AS order_month, count(DISTINCT order_id) AS total_orders
+      FROM o WHERE order_status = 'delivered' GROUP BY 1),
+g AS (SELECT *, lag(total_orders) OVER (ORDER BY order_month) AS prev_month_orders,
+             lead(total_orders) OVER (ORDER BY order_month) AS next_month_orders FROM m)
+SELECT order_month, total_orders, prev_month_orders, next_month_orders,
+       {half_up('(total_orders - prev_month_orders) * 100', 'prev_month_orders', 1)} AS mom_growth_pct
+FROM g ORDER BY order_month
+"""
+
+_WEEKDAYS = f"""
+WITH {DISTINCT_TABLES},
+j AS (SELECT o.order_id, o.order_purchase_timestamp AS ts, p.payment_value
+      FROM o JOIN p ON o.order_id = p.order_id WHERE o.order_status = 'delivered')"""
+
+WEEKDAY_DEMAND_SQL = f"""{_WEEKDAYS},
+g AS (SELECT dayname(ts) AS day_of_week, CAST(dayofweek(ts) + 1 AS INTEGER) AS day_number,
+             count(*) AS total_orders, sum(payment_value) AS total_revenue FROM j GROUP BY 1, 2)
+SELECT *, rank() OVER (ORDER BY total_orders DESC) AS order_volume_rank FROM g ORDER BY day_number
+"""
+
+WEEKDAY_ORDER_COUNTS_SQL = f"""{_WEEKDAYS},
+g AS (SELECT dayname(ts) AS day_of_week, CAST(dayofweek(ts) + 1 AS INTEGER) AS day_number,
+             count(DISTINCT order_id) AS total_orders, sum(payment_value) AS total_revenue FROM j GROUP BY 1, 2)
+SELECT *, rank() OVER (ORDER BY total_orders DESC) AS order_volume_rank FROM g ORDER BY day_number
+"""
+
+WEEKEND_DEMAND_SQL = f"""
+WITH {DISTINCT_TABLES},
+k AS (SELECT * FROM (VALUES ('weekend', 2), ('weekday', 5)) AS k(day_type, days)),
+g AS (SELECT CASE WHEN dayofweek(order_purchase_timestamp) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
+             count(DISTINCT order_id) AS orders
+      FROM o WHERE order_status = 'delivered' GROUP BY 1)
+SELECT k.day_type, coalesce(g.orders, 0) AS orders, {half_up('coalesce(g.orders, 0)', 'k.days', 2)} AS orders_per_day
+FROM k LEFT JOIN g USING (day_type)
+"""
+
+PAYMENT_TYPE_MONTHLY_SHARE_SQL = f"""
+WITH {DISTINCT_TABLES},
+g AS (SELECT {month('o.order_purchase_timestamp')} AS order_month, p.payment_type,
+             count(*) AS payments, sum(p.payment_value) AS revenue
+      FROM o JOIN p ON o.order_id = p.order_id WHERE o.order_status = 'delivered' GROUP BY 1, 2)
+SELECT order_month, payment_type, payments, revenue,
+       {half_up(cents('revenue') + ' * 100', 'sum(' + cents('revenue') + ') OVER (PARTITION BY order_month)', 2)} AS revenue_pct
+FROM g ORDER BY order_month, payment_type
+"""
+
+STATE_MONTHLY_REVENUE_SQL = f"""
+WITH {DISTINCT_TABLES}
+SELECT c.customer_state, {month('o.order_purchase_timestamp')} AS order_month,
+       count(DISTINCT o.order_id) AS orders, sum(p.payment_value) AS total_revenue
+FROM o JOIN p ON o.order_id = p.order_id JOIN c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
