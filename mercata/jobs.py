@@ -8,10 +8,14 @@ unless a target is given.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercata.plans import approx, audits, categories, customers, delivery, forecast, risk, sellers, trends
+from mercata.session import ensure_checkpoint_dir
 from mercata.sources import catalog, loading, merge
+from mercata.streaming import streams
 from mercata.sources.tables import TABLE_KEYS, Marketplace, read_table
 
 
@@ -294,3 +298,53 @@ def low_review_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_order_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.monthly_order_forecast(_t(spark, root))
+
+
+# ---- streams ---------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Output table and progress folders of a stream job reading `root`.
+
+    Progress lives under the session's reliable checkpoint folder; both names
+    carry a digest of the source folder, so each source keeps its own progress
+    and a rerun resumes instead of starting over.
+    """
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{_warehouse(spark)}/streams/{name}-{tag}", f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{tag}"
+
+
+def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
+def stream_order_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the orders file of `root` as a stream into an orders table, each order once."""
+    target, progress = _stream_dirs(spark, "order_ingest", root)
+    return streams.ingest_orders(spark, root, target, progress, pattern="shop_orders.parquet")
+
+
+def stream_late_delivery_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream late-delivery alerts from the orders file of `root`, one per late order."""
+    target, progress = _stream_dirs(spark, "late_delivery_alerts", root)
+    return streams.late_delivery_alerts(spark, root, target, progress, pattern="shop_orders.parquet")
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain monthly paid revenue from the orders and payments files of `root` as streams."""
+    target, progress = _stream_dirs(spark, "monthly_revenue", root)
+    df = streams.monthly_revenue_stream(
+        spark, root, root, target, progress, orders_pattern="shop_orders.parquet", payments_pattern="order_payments.parquet"
+    )
+    return _or_empty(spark, df, "order_month string, total_orders bigint, total_revenue decimal(20,2)")
+
+
+def stream_seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain per-seller daily sales from the order items file of `root` as a stream."""
+    target, progress = _stream_dirs(spark, "seller_daily_sales", root)
+    df = streams.seller_daily_sales_stream(spark, root, target, progress, pattern="order_items.parquet")
+    return _or_empty(
+        spark,
+        df,
+        "seller_id string, sale_date date, items bigint, orders bigint, item_revenue decimal(20,2), freight_total decimal(20,2)",
+    )
