@@ -32,8 +32,8 @@ VERSION = "batch_id"
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, pattern: str | None = None) -> DataFrame:
-    """Stream of the declared table's rows from files landing in `folder`."""
-    reader = spark.readStream.schema(ddl(table))
+    """Stream of the declared table's rows from files landing in `folder` or its subfolders."""
+    reader = spark.readStream.schema(ddl(table)).option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
