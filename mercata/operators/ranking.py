@@ -95,6 +95,48 @@ def rank_desc(df: DataFrame, value: str, name: str, dense: bool = False) -> Data
     return df.join(ranks, df[value].eqNullSafe(ranks["__v"]), "left").drop("__v")
 
 
+def ranks_desc(df: DataFrame, specs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Several SQL RANKs (descending, ties share, gaps, nulls last) in one pass.
+
+    `specs` lists (value column, rank column) pairs. The distinct values of all
+    metrics go through one range partitioning and one checkpoint, ordered by
+    metric and then value; offsets are kept per metric and chunk. Values must be
+    integers or decimals with at most six decimal places.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    counts = None
+    for i, (value, _) in enumerate(specs):
+        c = base.groupBy(F.col(value).cast("decimal(38,6)").alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
+        c = c.withColumn("__m", F.lit(i))
+        counts = c if counts is None else counts.unionByName(c)
+    order = [F.col("__m").asc(), F.col("__v").desc_nulls_last()]
+    chunks = _chunks(counts, order)
+    totals = {(r[0], r[1]): int(r[2]) for r in chunks.groupBy(_CHUNK, "__m").agg(F.sum("__w")).collect()}
+    n_chunks = max((c for c, _ in totals), default=-1) + 1
+    offsets = []
+    for i in range(len(specs)):
+        running = 0
+        for c in range(n_chunks):
+            offsets.append(running)
+            running += totals.get((c, i), 0)
+    offset = (
+        F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("__m") * n_chunks + F.col(_CHUNK) + 1)
+        if offsets
+        else F.lit(0).cast("bigint")
+    )
+    before = F.coalesce(
+        F.sum("__w").over(Window.partitionBy(_CHUNK, "__m").orderBy(order[1]).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    ranked = chunks.select("__m", "__v", (offset + before + 1).cast("bigint").alias("__r")).checkpoint(eager=True)
+    out = base
+    for i, (value, name) in enumerate(specs):
+        r = ranked.where(F.col("__m") == i).select(F.col("__v").alias(f"__v{i}"), F.col("__r").alias(name))
+        out = out.join(r, F.col(value).cast("decimal(38,6)").eqNullSafe(F.col(f"__v{i}")), "left").drop(f"__v{i}")
+    return out
+
+
 def tile_of(position: Column, n: Column, k: int) -> Column:
     """Equal-count tile (1..k) of 1-based `position` among `n` rows.
 

@@ -1,6 +1,6 @@
 """Approximate answers that trade a bounded error for less work.
 
-Distinct persons use HyperLogLog++ sketches, spend percentiles and tier
+Distinct persons use HyperLogLog sketches, spend percentiles and tier
 boundaries use Spark's percentile sketch; both are merged map-side and need no
 sort of all rows. Each function states its error bound.
 """
@@ -18,17 +18,19 @@ from mercata.sources.tables import Marketplace
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_monthly_buyers(t: Marketplace, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_buyers(t: Marketplace, lg_k: int = 16) -> DataFrame:
     """Estimated distinct persons with a delivered order per purchase month.
 
-    With relative standard deviation 0.5%, a 2% error is a four-sigma event;
-    small months are counted exactly by the sketch's sparse mode.
+    Uses HLL sketches with 2^lg_k buckets: relative standard error about
+    1.04 / sqrt(2^lg_k), 0.41% at the default, so a 2% error is a five-sigma
+    event; small months stay in the sketch's exact list mode. The sketches are
+    merged map-side, so the shuffle carries one sketch per month and task.
     """
     return (
         t.person_orders(TS)
         .groupBy(month_key(TS).alias("order_month"))
         .agg(
-            F.approx_count_distinct(PERSON, rsd).cast("double").alias("buyers_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, lg_k)).cast("double").alias("buyers_estimate"),
             F.count(F.lit(1)).alias("delivered_orders"),
         )
         .orderBy("order_month")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions.expressions import days_between
 from mercata.plans.delivery import sla_frame
+from mercata.session import ensure_checkpoint_dir
 from mercata.sources.tables import Marketplace
 
 FEATURES = (
@@ -101,14 +102,19 @@ def review_labels(t: Marketplace) -> DataFrame:
     )
 
 
-def low_review_risk_model(t: Marketplace, reg: float = 0.01) -> DataFrame:
-    """Probability of a low review for every delivered order, reviewed or not."""
-    features = order_features(t)
+def low_review_risk_model(t: Marketplace, reg: float = 0.01, max_iter: int = 20) -> DataFrame:
+    """Probability of a low review for every delivered order, reviewed or not.
+
+    The feature table is checkpointed once: training passes over it many times
+    and scoring reads it again, and none of them should redo its joins.
+    """
+    ensure_checkpoint_dir(t.spark)
+    features = order_features(t).checkpoint(eager=True)
     train = features.join(review_labels(t), "order_id")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
         ]
     )
     model = pipeline.fit(train)

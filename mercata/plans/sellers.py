@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, month_key, pct, ratio, weighted_rank_score
 from mercata.functions.sql import DISTINCT_TABLES, half_up
-from mercata.operators.ranking import rank_desc
+from mercata.operators.ranking import ranks_desc
 from mercata.plans.delivery import LATE, ON_TIME, seller_delivery
 from mercata.sources.tables import Marketplace
 
@@ -47,9 +47,10 @@ def _seller_products(t: Marketplace) -> DataFrame:
 
 
 def _rank_all(stats: DataFrame, weights: tuple[int, int, int] = WEIGHTS) -> DataFrame:
-    r = rank_desc(stats, "total_revenue", "revenue_rank")
-    r = rank_desc(r, "total_orders", "volume_rank")
-    r = rank_desc(r, "avg_review_score", "review_rank")
+    r = ranks_desc(
+        stats,
+        [("total_revenue", "revenue_rank"), ("total_orders", "volume_rank"), ("avg_review_score", "review_rank")],
+    )
     return r.withColumn(
         "composite_rank_score",
         weighted_rank_score(["revenue_rank", "volume_rank", "review_rank"], list(weights)),

@@ -53,3 +53,15 @@ def test_tile_formula_small_counts(spark):
             got = [r[0] for r in df.select(tile_of(F.col("pos"), F.lit(n), k)).orderBy("pos").collect()]
             want = [r[0] for r in df.select(F.ntile(k).over(Window.orderBy("pos"))).collect()]
             assert got == want, (n, k)
+
+
+def test_several_ranks_in_one_pass(tied):
+    from mercata.operators.ranking import ranks_desc
+
+    df = tied.withColumn("w", (F.col("v") * 7) % 11).withColumn("d", (F.col("v") / 4).cast("decimal(10,2)"))
+    ours = ranks_desc(df, [("v", "rv"), ("w", "rw"), ("d", "rd")]).select("key", "rv", "rw", "rd")
+    want = df.select(
+        "key",
+        *[F.rank().over(Window.orderBy(F.col(c).desc_nulls_last())).alias(n) for c, n in (("v", "rv"), ("w", "rw"), ("d", "rd"))],
+    )
+    assert sorted(ours.collect()) == sorted(want.collect())
