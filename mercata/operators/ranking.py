@@ -155,3 +155,33 @@ def equal_tiles_desc(df: DataFrame, value: str, key: str, k: int, name: str) ->
     """Assign `k` equal-count tiles by `value` descending, tie-broken by `key`."""
     numbered, total = numbered_rows(df, [F.col(value).desc_nulls_last(), F.col(key).asc()], POSITION)
     return numbered.withColumn(name, tile_of(F.col(POSITION), F.lit(total), k)).drop(POSITION)
+
+
+def lag_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """`value` of the previous row of the same key in `order` (SQL LAG over PARTITION BY keys).
+
+    Rows are range-partitioned on (keys, order), so one key holding a third of
+    all rows is spread over many chunks instead of one window task. Within a
+    chunk the lag is a window over (chunk, keys); the first row of a key in a
+    chunk takes the last row of the previous non-empty chunk when that row has
+    the same key. That boundary table has one row per chunk and is broadcast.
+    `order` must make the order total within each key.
+    """
+    sort = [F.col(c) for c in (*keys, *order)]
+    chunks = _chunks(df, sort)
+    within = Window.partitionBy(_CHUNK, *keys).orderBy(*[F.col(c) for c in order])
+    local = chunks.withColumn(name, F.lag(value).over(within)).withColumn("__first", F.row_number().over(within) == 1)
+    last_of_chunk = chunks.groupBy(_CHUNK).agg(
+        F.max_by(F.struct(*[F.col(k) for k in keys], F.col(value).alias("__val")), F.struct(*sort)).alias("__last")
+    )
+    prev = last_of_chunk.select(
+        F.col(_CHUNK).alias("__c"),
+        F.lag("__last").over(Window.orderBy(_CHUNK)).alias("__prev"),
+    )
+    joined = local.join(F.broadcast(prev), local[_CHUNK] == prev["__c"], "left")
+    same_key = None
+    for k in keys:
+        cond = F.col(f"__prev.{k}").eqNullSafe(F.col(k))
+        same_key = cond if same_key is None else same_key & cond
+    patched = F.when(F.col("__first") & F.col("__prev").isNotNull() & same_key, F.col("__prev.__val")).otherwise(F.col(name))
+    return joined.withColumn(name, patched).drop(_CHUNK, "__c", "__prev", "__first")

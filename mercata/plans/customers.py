@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, calendar_date, days_between, month_key, pct, ratio
 from mercata.functions.sql import DISTINCT_TABLES, cents, half_up
-from mercata.operators.ranking import equal_tiles_desc, tile_of
+from mercata.operators.ranking import equal_tiles_desc, lag_in_sequence, tile_of
 from mercata.plans.trends import TS, paid_orders
 from mercata.sources.tables import Marketplace
 
@@ -178,14 +178,12 @@ def repeat_purchase_rate(t: Marketplace) -> DataFrame:
 def purchase_gaps(t: Marketplace) -> DataFrame:
     """Days between each delivered purchase of a person and their previous one.
 
-    The window is partitioned by person, so work spreads over persons; one very
-    active person is one sorted partition of their own orders.
+    The previous purchase is found with a range-partitioned lag, so a person
+    with a very large share of all orders is spread over many tasks.
     """
-    o = t.person_orders(TS)
-    w = Window.partitionBy(PERSON).orderBy(TS, "order_id")
+    o = t.person_orders(TS).withColumn("purchase_date", calendar_date(TS))
     return (
-        o.withColumn("purchase_date", calendar_date(TS))
-        .withColumn("prev_purchase_date", F.lag("purchase_date").over(w))
+        lag_in_sequence(o, [PERSON], [TS, "order_id"], "purchase_date", "prev_purchase_date")
         .select(
             PERSON,
             "order_id",

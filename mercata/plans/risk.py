@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import days_between
@@ -61,10 +61,14 @@ def order_features(t: Marketplace) -> DataFrame:
     )
     person = t.customer_rows("customer_unique_id")
     o = o.join(person, "customer_id", "left")
-    seq = Window.partitionBy(F.coalesce("customer_unique_id", "order_id")).orderBy("order_purchase_timestamp", "order_id")
-    o = o.withColumn(
+    first = (
+        o.where(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(F.min(F.struct("order_purchase_timestamp", "order_id")).alias("__first"))
+    )
+    o = o.join(first, "customer_unique_id", "left").withColumn(
         "repeat_buyer",
-        F.when(F.col("customer_unique_id").isNull(), 0).otherwise((F.row_number().over(seq) > 1).cast("int")),
+        F.coalesce((F.struct("order_purchase_timestamp", "order_id") > F.col("__first")).cast("int"), F.lit(0)),
     )
     hours = F.timestamp_diff("HOUR", F.col("order_purchase_timestamp"), F.col("order_approved_at"))
     f = (

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,12 @@ class Split:
 
     kept: DataFrame
     quarantine: DataFrame
+    tagged: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the shared cached rows once both outputs are written."""
+        if self.tagged is not None:
+            self.tagged.unpersist()
 
 
 def split_conflicts(df: DataFrame, key: list[str]) -> Split:
@@ -76,10 +83,10 @@ def split_conflicts(df: DataFrame, key: list[str]) -> Split:
     """
     distinct = df.distinct()
     versions = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
-    tagged = distinct.join(versions, key)
+    tagged = distinct.join(versions, key).persist(StorageLevel.MEMORY_AND_DISK)
     kept = tagged.where(F.col("__versions") == 1).drop("__versions").select(*df.columns)
     bad = tagged.where(F.col("__versions") > 1).drop("__versions").select(*df.columns)
-    return Split(kept, bad.withColumn("quarantine_reason", F.lit(CONFLICT_REASON)))
+    return Split(kept, bad.withColumn("quarantine_reason", F.lit(CONFLICT_REASON)), tagged)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -104,6 +111,7 @@ def load_keyed(
     s = split_conflicts(df, key)
     write_table(s.quarantine, f"{target}_quarantine")
     written = write_table(s.kept, target)
+    s.release()
     return written.select(*output) if output else written
 
 

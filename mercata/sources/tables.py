@@ -14,8 +14,6 @@ join to orders on order_id reuses it: one shuffle per table instead of two.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,35 +35,61 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-@dataclass
+_FIELDS = {
+    "orders": "shop_orders",
+    "customers": "shop_customers",
+    "items": "order_items",
+    "payments": "order_payments",
+    "products": "products",
+    "reviews": "order_reviews",
+    "translation": "category_translation",
+}
+
+
 class Marketplace:
-    orders: DataFrame
-    customers: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    products: DataFrame
-    reviews: DataFrame
-    translation: DataFrame | None = None
+    """The seven tables, given as DataFrames or read lazily from a folder."""
+
+    def __init__(
+        self,
+        orders: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        items: DataFrame | None = None,
+        payments: DataFrame | None = None,
+        products: DataFrame | None = None,
+        reviews: DataFrame | None = None,
+        translation: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        root: str | None = None,
+    ) -> None:
+        given = dict(
+            orders=orders, customers=customers, items=items, payments=payments,
+            products=products, reviews=reviews, translation=translation,
+        )
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._spark, self._root = spark, root
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Marketplace":
-        """Bundle of the raw tables stored as `<root>/<table>.parquet`."""
-        def r(name: str) -> DataFrame:
-            return read_table(spark, root, name)
-
-        return cls(
-            orders=r("shop_orders"),
-            customers=r("shop_customers"),
-            items=r("order_items"),
-            payments=r("order_payments"),
-            products=r("products"),
-            reviews=r("order_reviews"),
-            translation=r("category_translation"),
-        )
+        """Bundle of the raw tables stored as `<root>/<table>.parquet`; each is read on first use."""
+        return cls(spark=spark, root=root)
+
+    def _table(self, field: str) -> DataFrame | None:
+        if field not in self._frames and self._root is not None:
+            self._frames[field] = read_table(self._spark, self._root, _FIELDS[field])
+        return self._frames.get(field)
+
+    orders = property(lambda self: self._table("orders"))
+    customers = property(lambda self: self._table("customers"))
+    items = property(lambda self: self._table("items"))
+    payments = property(lambda self: self._table("payments"))
+    products = property(lambda self: self._table("products"))
+    reviews = property(lambda self: self._table("reviews"))
+    translation = property(lambda self: self._table("translation"))
 
     @property
     def spark(self) -> SparkSession:
-        return self.orders.sparkSession
+        return self._spark or next(iter(self._frames.values())).sparkSession
 
     # ---- deduplicated projections -------------------------------------------------
 

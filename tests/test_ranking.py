@@ -65,3 +65,15 @@ def test_several_ranks_in_one_pass(tied):
         *[F.rank().over(Window.orderBy(F.col(c).desc_nulls_last())).alias(n) for c, n in (("v", "rv"), ("w", "rw"), ("d", "rd"))],
     )
     assert sorted(ours.collect()) == sorted(want.collect())
+
+
+def test_lag_in_sequence_matches_window(spark):
+    from mercata.operators.ranking import lag_in_sequence
+
+    rng = random.Random(3)
+    # One person holds half of the rows, so the sequence crosses chunk boundaries.
+    rows = [("hot" if i % 2 else f"p{i % 37}", rng.randint(0, 500), f"o{i:05d}", rng.randint(0, 99)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "person string, ts int, oid string, v int")
+    ours = lag_in_sequence(df, ["person"], ["ts", "oid"], "v", "prev").select("oid", "prev")
+    want = df.select("oid", F.lag("v").over(Window.partitionBy("person").orderBy("ts", "oid")).alias("prev"))
+    assert sorted(ours.collect()) == sorted(want.collect())
