@@ -236,3 +236,35 @@ WITH {DISTINCT_TABLES}
 SELECT review_id, count(DISTINCT order_id) AS order_count, count(DISTINCT review_score) AS score_values
 FROM r GROUP BY 1 HAVING count(DISTINCT order_id) >= 2
 """
+
+AUDIT_COLUMN_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER ({c} IS NULL) AS null_count, "
+    f"count(*) FILTER (length({c}) > {w}) AS overlong_count FROM {table}"
+    for table, cols in TEXT_WIDTHS.items()
+    for c, w in cols
+)
+
+AUDIT_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS relationship, count(*) AS child_rows,
+           count(*) FILTER (x.{pcol} IS NULL) AS orphan_rows, count(DISTINCT ch.{ccol}) FILTER (x.{pcol} IS NULL) AS orphan_keys
+    FROM (SELECT DISTINCT * FROM {child_table}) ch
+    LEFT JOIN (SELECT DISTINCT {pcol} FROM {parent_table}) x ON ch.{ccol} = x.{pcol}
+    WHERE ch.{ccol} IS NOT NULL"""
+    for name, child_table, ccol, parent_table, pcol in (
+        ("orders_customers", "shop_orders", "customer_id", "shop_customers", "customer_id"),
+        ("items_orders", "order_items", "order_id", "shop_orders", "order_id"),
+        ("items_products", "order_items", "product_id", "products", "product_id"),
+        ("payments_orders", "order_payments", "order_id", "shop_orders", "order_id"),
+        ("reviews_orders", "order_reviews", "order_id", "shop_orders", "order_id"),
+        ("products_categories", "products", "product_category_name", "category_translation", "product_category_name"),
+    )
+)
+
+AUDIT_DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS total_rows,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+           (SELECT count(*) FROM {table} WHERE {' OR '.join(f'{k} IS NULL' for k in key)}) AS null_keys,
+           (SELECT count(*) FROM (SELECT {', '.join(key)} FROM {table} GROUP BY ALL HAVING count(*) >= 2)) AS repeated_keys,
+           (SELECT count(*) FROM (SELECT {', '.join(key)} FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL HAVING count(*) >= 2)) AS conflicting_keys"""
+    for table, key in TABLE_KEYS.items()
+)

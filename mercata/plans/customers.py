@@ -378,3 +378,36 @@ SELECT printf('%04d-%02d', g.cmi // 12, g.cmi % 12 + 1) AS cohort_month, CAST(mo
        cohort_size, active_customers, {half_up('active_customers * 100', 'cohort_size', 2)} AS retention_pct
 FROM g JOIN z USING (cmi)
 """
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH {DISTINCT_TABLES},
+po AS (SELECT c.customer_unique_id AS u, o.* FROM o JOIN c ON o.customer_id = c.customer_id),
+people AS (SELECT customer_unique_id AS u, count(DISTINCT customer_id) AS customer_records FROM c GROUP BY 1),
+ords AS (SELECT u, count(DISTINCT order_id) AS orders, count(DISTINCT order_id) FILTER (order_status = 'delivered') AS delivered_orders,
+                min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS latest_purchase FROM po GROUP BY 1),
+sp AS (SELECT u, sum(p.payment_value) AS spent FROM po JOIN p ON po.order_id = p.order_id WHERE po.order_status = 'delivered' GROUP BY 1),
+pt AS (SELECT u, payment_type, count(*) AS n FROM po JOIN p ON po.order_id = p.order_id GROUP BY 1, 2),
+mt AS (SELECT u, payment_type AS main_payment_type FROM pt QUALIFY row_number() OVER (PARTITION BY u ORDER BY n DESC, payment_type DESC) = 1),
+rv AS (SELECT u, sum(x.review_score) AS ss, count(*) AS rn
+       FROM po JOIN (SELECT DISTINCT review_id, order_id, review_score FROM r WHERE review_score IS NOT NULL) x ON po.order_id = x.order_id GROUP BY 1)
+SELECT people.u AS customer_unique_id, customer_records, coalesce(orders, 0) AS orders, coalesce(delivered_orders, 0) AS delivered_orders,
+       coalesce(spent, 0)::DECIMAL(20,2) AS total_spent, first_purchase, latest_purchase, main_payment_type,
+       {half_up('ss', 'rn', 2)} AS avg_review_score
+FROM people LEFT JOIN ords USING (u) LEFT JOIN sp USING (u) LEFT JOIN mt USING (u) LEFT JOIN rv USING (u)
+"""
+
+SEGMENT_ORDER_VALUE_SQL = f"""{_PERSON_SPEND},
+g AS (SELECT value_tile, CASE value_tile WHEN 1 THEN 'High Value' WHEN 2 THEN 'Mid Value' WHEN 3 THEN 'Low Value' END AS segment,
+             count(*) AS customers, sum(total_orders) AS orders, sum(total_spent) AS total_spent FROM t GROUP BY 1, 2),
+h AS (SELECT *, (sign({cents('total_spent')}) * ((2 * abs({cents('total_spent')}) + orders) // (2 * orders))) AS spo_cents FROM g)
+SELECT segment, customers, orders, total_spent, spo_cents::DOUBLE / 100 AS spend_per_order,
+       {half_up('spo_cents', 'max(spo_cents) FILTER (value_tile = 3) OVER ()', 2)} AS ratio_to_low
+FROM h
+"""
+
+SEGMENT_INSTALLMENTS_SQL = f"""{_PERSON_SPEND}
+SELECT CASE value_tile WHEN 1 THEN 'High Value' WHEN 2 THEN 'Mid Value' WHEN 3 THEN 'Low Value' END AS segment,
+       count(*) AS card_payments, {half_up('sum(payment_installments)', 'count(*)', 2)} AS avg_installments,
+       {half_up('count(*) FILTER (payment_installments > 1) * 100', 'count(*)', 2)} AS multi_installment_pct
+FROM po JOIN t USING (customer_unique_id) WHERE payment_type = 'credit_card' GROUP BY value_tile
+"""

@@ -263,3 +263,13 @@ x AS (
 SELECT DISTINCT order_id, anomaly, CAST(floor(epoch_us(earlier - later) / 3600000000) AS BIGINT) AS hours_backwards
 FROM x WHERE later < earlier
 """
+
+DELAY_REVIEW_IMPACT_SQL = f"""{_SLA},
+sc AS (SELECT order_id, avg(review_score) AS s FROM (SELECT DISTINCT review_id, order_id, review_score FROM r WHERE review_score IS NOT NULL) GROUP BY 1),
+j AS (SELECT t.sla_status, t.delay_days, sc.s FROM t JOIN sc ON t.order_id = sc.order_id),
+k AS (SELECT CASE WHEN count(*) >= 2 AND stddev_pop(delay_days) > 0 AND stddev_pop(s) > 0
+                  THEN round(covar_pop(delay_days, s) / (stddev_pop(delay_days) * stddev_pop(s)), 6) END AS r
+      FROM j WHERE delay_days IS NOT NULL)
+SELECT sla_status, count(*) AS reviewed_orders, round(avg(s), 2) AS avg_review_score, (SELECT r FROM k) AS delay_score_correlation
+FROM j GROUP BY 1
+"""

@@ -227,3 +227,20 @@ g AS (SELECT i.seller_id, strftime(o.order_purchase_timestamp, '%Y-%m') AS order
       FROM i JOIN o ON i.order_id = o.order_id GROUP BY 1, 2)
 SELECT *, rank() OVER (PARTITION BY order_month ORDER BY item_revenue DESC) AS month_rank FROM g
 """
+
+SELLER_PERFORMANCE_REPORT_SQL = f"""
+WITH {DISTINCT_TABLES},
+s AS (SELECT seller_id, count(*) AS items, count(DISTINCT order_id) AS total_orders, sum(price) AS item_revenue,
+             coalesce(sum(freight_value), 0) AS freight_total, count(DISTINCT product_id) AS unique_products FROM i GROUP BY 1),
+so AS (SELECT DISTINCT seller_id, order_id FROM i),
+dl AS (SELECT so.seller_id, count(*) AS delivered_orders,
+              count(*) FILTER (date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) <= 0) AS ontime,
+              count(*) FILTER (date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) > 0) AS late
+       FROM so JOIN o ON so.order_id = o.order_id WHERE o.order_status = 'delivered' GROUP BY 1),
+rv AS (SELECT so.seller_id, count(*) AS review_count, sum(x.review_score) AS ss
+       FROM so JOIN (SELECT DISTINCT review_id, order_id, review_score FROM r WHERE review_score IS NOT NULL) x ON so.order_id = x.order_id GROUP BY 1)
+SELECT s.seller_id, items, total_orders, item_revenue, freight_total, unique_products, coalesce(delivered_orders, 0) AS delivered_orders,
+       {half_up('ontime * 100', 'ontime + late', 2)} AS on_time_pct, coalesce(review_count, 0) AS review_count,
+       {half_up('ss', 'review_count', 2)} AS avg_review_score
+FROM s LEFT JOIN dl USING (seller_id) LEFT JOIN rv USING (seller_id)
+"""

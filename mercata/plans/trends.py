@@ -334,3 +334,22 @@ FROM o JOIN p ON o.order_id = p.order_id JOIN c ON o.customer_id = c.customer_id
 WHERE o.order_status = 'delivered'
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+MONTHLY_KPI_SUMMARY_SQL = f"""
+WITH {DISTINCT_TABLES},
+d AS (SELECT {month('order_purchase_timestamp')} AS order_month, count(*) AS delivered_orders,
+             count(*) FILTER (date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) > 0) AS late,
+             count(*) FILTER (date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) <= 0) AS ontime
+      FROM o WHERE order_status = 'delivered' GROUP BY 1),
+m AS (SELECT {month('o.order_purchase_timestamp')} AS order_month, count(DISTINCT o.order_id) AS paid_orders,
+             sum(p.payment_value) AS total_revenue
+      FROM o JOIN p ON o.order_id = p.order_id WHERE o.order_status = 'delivered' GROUP BY 1),
+w AS (SELECT *, sum(total_revenue) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+             {half_up("sum(" + cents('total_revenue') + ") OVER (ORDER BY order_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)",
+                      "100 * count(*) OVER (ORDER BY order_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)", 2)}::DECIMAL(20,2) AS rolling_3month_avg,
+             lag(total_revenue) OVER (ORDER BY order_month) AS prev FROM m)
+SELECT d.order_month, d.delivered_orders, coalesce(w.paid_orders, 0) AS paid_orders, w.total_revenue, w.cumulative_revenue,
+       w.rolling_3month_avg, {half_up(cents('w.total_revenue - w.prev') + ' * 100', cents('w.prev'), 1)} AS mom_growth_pct,
+       {half_up('d.late * 100', 'd.late + d.ontime', 2)} AS late_pct
+FROM d LEFT JOIN w USING (order_month)
+"""

@@ -39,6 +39,15 @@ CASES = {
     "table_row_counts": (jobs.table_row_counts, audits.TABLE_ROW_COUNTS_SQL),
     "order_payment_reconciliation": (jobs.order_payment_reconciliation, audits.ORDER_PAYMENT_RECONCILIATION_SQL),
     "duplicate_review_filings": (jobs.duplicate_review_filings, audits.DUPLICATE_REVIEW_FILINGS_SQL),
+    "monthly_kpi_summary": (jobs.monthly_kpi_summary, trends.MONTHLY_KPI_SUMMARY_SQL),
+    "seller_performance_report": (jobs.seller_performance_report, sellers.SELLER_PERFORMANCE_REPORT_SQL),
+    "customer_profile": (jobs.customer_profile, customers.CUSTOMER_PROFILE_SQL),
+    "segment_order_value": (jobs.segment_order_value, customers.SEGMENT_ORDER_VALUE_SQL),
+    "segment_installments": (jobs.segment_installments, customers.SEGMENT_INSTALLMENTS_SQL),
+    "delay_review_impact": (jobs.delay_review_impact, delivery.DELAY_REVIEW_IMPACT_SQL),
+    "audit_column_values": (jobs.audit_column_values, audits.AUDIT_COLUMN_VALUES_SQL),
+    "audit_foreign_keys": (jobs.audit_foreign_keys, audits.AUDIT_FOREIGN_KEYS_SQL),
+    "audit_duplicate_keys": (jobs.audit_duplicate_keys, audits.AUDIT_DUPLICATE_KEYS_SQL),
 }
 
 
