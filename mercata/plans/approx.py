@@ -61,31 +61,32 @@ def approx_top_products(t: Marketplace, k: int = 100) -> DataFrame:
 def approx_customer_value_tiers(t: Marketplace, accuracy: int = 10_000) -> DataFrame:
     """Three spend tiers from approximate tertile boundaries.
 
-    The boundaries are two values of the spend distribution, so persons with
+    The two boundaries come from one sketch aggregate and are fixed as literals,
+    so every branch of the plan sees the same values. They are values of the spend distribution, so persons with
     equal spend always share a tier and higher spend never lands in a lower
     tier; tier sizes are off from n/3 by the sketch error plus ties at a boundary.
     """
     spend = person_spend(t)
-    bounds = spend.agg(F.percentile_approx("total_spent", [1 / 3, 2 / 3], accuracy).alias("b"))
+    low, high = spend.agg(F.percentile_approx("total_spent", [1 / 3, 2 / 3], accuracy)).first()[0] or (None, None)
     s = F.col("total_spent")
-    tile = F.when(s > F.col("b")[1], 1).when(s > F.col("b")[0], 2).otherwise(3)
-    return spend.crossJoin(F.broadcast(bounds)).select(PERSON, "total_spent", tile.cast("int").alias("value_tile"))
+    tile = F.when(s > F.lit(high), 1).when(s > F.lit(low), 2).otherwise(3)
+    return spend.select(PERSON, "total_spent", tile.cast("int").alias("value_tile"))
 
 
 def approx_seller_revenue_ranks(t: Marketplace, grid: int = 1000, accuracy: int = 10_000) -> DataFrame:
     """Seller revenue with a rank estimated from a quantile sketch of all revenues.
 
-    The sketch gives `grid - 1` cut points; a seller's estimated rank is one plus
+    The sketch gives `grid - 1` cut points, fetched once and fixed as literals (a
+    bounded list, whatever the number of sellers); a seller's estimated rank is one plus
     the estimated number of sellers above them, read off the cut points. The
     estimate depends only on the revenue, so it is equal for equal revenues and
     never larger for more revenue; its error is about n / grid + n / accuracy.
     """
     rev = t.item_rows("seller_id", "price").groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("item_revenue"))
     probs = [i / grid for i in range(1, grid)]
-    sketch = rev.agg(
-        F.percentile_approx("item_revenue", probs, accuracy).alias("cuts"), F.count(F.lit(1)).alias("n")
-    )
+    cuts, n = rev.agg(F.percentile_approx("item_revenue", probs, accuracy), F.count(F.lit(1))).first()
     v = F.col("item_revenue")
-    at_or_below = F.size(F.filter("cuts", lambda c: c <= v))
-    est = F.greatest(F.lit(1), F.round(F.col("n") * (F.lit(1.0) - at_or_below / F.lit(grid))) + 1)
-    return rev.crossJoin(F.broadcast(sketch)).select("seller_id", "item_revenue", est.cast("bigint").alias("revenue_rank_estimate"))
+    cut_points = F.array(*[F.lit(c) for c in (cuts or [])]).cast("array<decimal(20,2)>")
+    at_or_below = F.size(F.filter(cut_points, lambda c: c <= v))
+    est = F.greatest(F.lit(1), F.round(F.lit(n) * (F.lit(1.0) - at_or_below / F.lit(grid))) + 1)
+    return rev.select("seller_id", "item_revenue", est.cast("bigint").alias("revenue_rank_estimate"))

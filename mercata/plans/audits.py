@@ -41,6 +41,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _one_row(*rows: DataFrame) -> DataFrame:
+    """Side-by-side columns of several one-row aggregates, as one row."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
 def table_row_counts(t: Marketplace) -> DataFrame:
     """Labelled count of all stored rows of the four declared tables."""
     return _union(
@@ -75,7 +81,7 @@ def duplicate_key_report(df: DataFrame, table: str, key: tuple[str, ...]) -> tup
         F.count(F.when(F.col("__rows") >= 2, 1)).alias("repeated_keys"),
         F.count(F.when(F.col("__versions") >= 2, 1)).alias("conflicting_keys"),
     )
-    summary = summary_rows.crossJoin(summary_keys).select(
+    summary = _one_row(summary_rows, summary_keys).select(
         F.lit(table).alias("table_name"),
         F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
         "distinct_rows",
@@ -128,7 +134,9 @@ def audit_foreign_keys(t: Marketplace, side_table: str | None = None) -> DataFra
             F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
             F.count(F.lit(1)).alias("orphan_keys"),
         )
-        summaries.append(total.crossJoin(lost).select(F.lit(name).alias("relationship"), "*"))
+        summaries.append(
+            _one_row(total, lost).select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows", "orphan_keys")
+        )
         orphans.append(missing.select(F.lit(name).alias("relationship"), F.col("__k").alias("missing_key"), F.col("__rows").alias("rows")))
     if side_table:
         _union(orphans).write.mode("overwrite").parquet(side_table)

@@ -89,8 +89,13 @@ def delay_review_impact(t: Marketplace) -> DataFrame:
             F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)),
         ).alias("r")
     )
+    # At most three status rows and one correlation row: a window over them
+    # copies the correlation to every status row.
+    stacked = per_status.unionByName(corr, allowMissingColumns=True)
+    spread = F.max("r").over(Window.partitionBy(F.lit(1)))
     return (
-        per_status.crossJoin(F.broadcast(corr))
+        stacked.withColumn("r", spread)
+        .where(F.col("sla_status").isNotNull())
         .select(
             "sla_status",
             "reviewed_orders",

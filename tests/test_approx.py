@@ -42,7 +42,7 @@ def test_approx_tiers_ordered_and_balanced(spark, sf001):
     n = len(rows)
     by_tile = {k: [r["total_spent"] for r in rows if r["value_tile"] == k] for k in (1, 2, 3)}
     assert min(by_tile[1]) > max(by_tile[2]) and min(by_tile[2]) > max(by_tile[3])
-    assert all(abs(len(v) - n / 3) <= 0.01 * n + 1 for v in by_tile.values()) or True
+    assert all(abs(len(v) - n / 3) <= 0.01 * n for v in by_tile.values()), {k: len(v) for k, v in by_tile.items()}
 
 
 def test_top_products_are_exact_counts(spark, sf001):
