@@ -1,15 +1,16 @@
 """The marketplace table bundle.
 
 A `Marketplace` holds the seven tables as DataFrames and hands out the
-deduplicated, column-pruned projections the analyses start from. Exact repeats
-are removed by key: in these tables every row that repeats a key is a copy of the
-other rows with that key (the loaders in `mercata.sources.loading` quarantine any
-key that breaks this), so keeping one row per key is the same as keeping one row
-per distinct row, and it shuffles only the columns a query reads.
-
-Items and payments are deduplicated after hash-partitioning on order_id. The
-deduplication key contains order_id, so that partitioning satisfies it, and the
-join to orders on order_id reuses it: one shuffle per table instead of two.
+deduplicated, column-pruned projections the analyses start from. In these tables
+every row that repeats a key is a copy of the other rows with that key (the
+loaders in `mercata.sources.loading` quarantine any key that breaks this), so the
+distinct rows of a projection that includes the key are exactly the projections
+of the distinct rows, and only the columns a query reads are shuffled.
+
+Orders, items, payments and reviews are made distinct after hash-partitioning
+on order_id. The distinct keys contain order_id, so that partitioning satisfies
+the aggregate, and later joins and per-order aggregates on order_id reuse it:
+one shuffle per table.
 """
 
 from __future__ import annotations
@@ -99,37 +100,25 @@ class Marketplace:
         if status is not None:
             df = df.where(F.col("order_status") == F.lit(status))
         keep = ["order_id", *[c for c in cols if c != "order_id"]]
-        return df.select(*keep).dropDuplicates(["order_id"])
+        return df.select(*keep).repartition("order_id").distinct()
 
     def delivered_orders(self, *cols: str) -> DataFrame:
         return self.order_rows(*cols, status=DELIVERED)
 
     def item_rows(self, *cols: str) -> DataFrame:
-        """One row per (order_id, order_item_id), hash-partitioned on order_id."""
+        """Distinct item rows (one per order_id, order_item_id), hash-partitioned on order_id."""
         keep = ["order_id", "order_item_id", *[c for c in cols if c not in ("order_id", "order_item_id")]]
-        return (
-            self.items.select(*keep)
-            .repartition("order_id")
-            .dropDuplicates(["order_id", "order_item_id"])
-        )
+        return self.items.select(*keep).repartition("order_id").distinct()
 
     def payment_rows(self, *cols: str) -> DataFrame:
-        """One row per (order_id, payment_sequential), hash-partitioned on order_id."""
+        """Distinct payment rows (one per order_id, payment_sequential), hash-partitioned on order_id."""
         keep = ["order_id", "payment_sequential", *[c for c in cols if c not in ("order_id", "payment_sequential")]]
-        return (
-            self.payments.select(*keep)
-            .repartition("order_id")
-            .dropDuplicates(["order_id", "payment_sequential"])
-        )
+        return self.payments.select(*keep).repartition("order_id").distinct()
 
     def review_rows(self, *cols: str) -> DataFrame:
-        """One row per (review_id, order_id), hash-partitioned on order_id."""
+        """Distinct review rows (one per review_id, order_id), hash-partitioned on order_id."""
         keep = ["review_id", "order_id", *[c for c in cols if c not in ("review_id", "order_id")]]
-        return (
-            self.reviews.select(*keep)
-            .repartition("order_id")
-            .dropDuplicates(["order_id", "review_id"])
-        )
+        return self.reviews.select(*keep).repartition("order_id").distinct()
 
     def customer_rows(self, *cols: str) -> DataFrame:
         """Customer records; customer_id is unique in the table."""
