@@ -3,7 +3,7 @@ payment reconciliation.
 
 Parquet enforces no keys, so the keys and references the tables are meant to
 have are checked here and reported as counts, with the offending keys written
-to side tables when a folder is given.
+as a new version of a side table when one is given.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from mercata.functions.expressions import MONEY
 from mercata.functions.sql import DISTINCT_TABLES
 from mercata.sources.schemas import TEXT_WIDTHS
 from mercata.sources.tables import TABLE_KEYS, Marketplace
+from mercata.sources.versions import write_version
 
 # Labels of the load check: (reported name, stored table attribute).
 ROW_COUNT_TABLES = (
@@ -106,7 +107,7 @@ def audit_duplicate_keys(t: Marketplace, side_table: str | None = None) -> DataF
         if getattr(t, _ATTR[name]) is not None
     ]
     if side_table:
-        _union([o for _, o in parts]).write.mode("overwrite").parquet(side_table)
+        write_version(_union([o for _, o in parts]), side_table)
     return _union([s for s, _ in parts])
 
 
@@ -139,7 +140,7 @@ def audit_foreign_keys(t: Marketplace, side_table: str | None = None) -> DataFra
         )
         orphans.append(missing.select(F.lit(name).alias("relationship"), F.col("__k").alias("missing_key"), F.col("__rows").alias("rows")))
     if side_table:
-        _union(orphans).write.mode("overwrite").parquet(side_table)
+        write_version(_union(orphans), side_table)
     return _union(summaries)
 
 

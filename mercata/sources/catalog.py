@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mercata.sources.loading import read_raw, typed
 from mercata.sources.tables import TABLE_KEYS
+from mercata.sources.versions import write_version
 
 
 def use_namespace(spark: SparkSession, name: str) -> None:
@@ -18,13 +19,13 @@ def use_namespace(spark: SparkSession, name: str) -> None:
 
 
 def store_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, root: str) -> str:
-    """Overwrite `<root>/<namespace>.db/<name>` and register it as `namespace.name`.
+    """Store `df` as a new version under `<root>/<namespace>.db/<name>` and point
+    the catalog table `namespace.name` at it.
 
-    The files are overwritten as a whole and the table entry is recreated, so a
-    rerun (also after a stop part-way) replaces the earlier table.
+    The table entry is external, so recreating it never deletes files; a rerun
+    (also after a stop part-way) makes the table show only the new version.
     """
-    path = f"{root.rstrip('/')}/{namespace}.db/{name}"
-    df.write.mode("overwrite").parquet(path)
+    path = write_version(df, f"{root.rstrip('/')}/{namespace}.db/{name}")
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
     spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
     return path

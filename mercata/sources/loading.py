@@ -3,9 +3,9 @@
 Each loader reads a raw table (a DataFrame, a Parquet path or a CSV file),
 applies the declared column types, keeps one copy of rows that repeat exactly,
 and splits off every key held by two or more different rows into a quarantine
-together with the reason. What remains has one row per key and is written with
-overwrite semantics, so reruns and resumed runs replace earlier output instead
-of appending to it.
+together with the reason. What remains has one row per key and is written as a
+new version of the target table (see `mercata.sources.versions`), so reruns and
+resumed runs replace what readers see instead of appending to it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.sources.schemas import DECLARED, REQUIRED
+from mercata.sources.versions import write_and_read
 
 CONFLICT_REASON = "key held by different rows"
 
@@ -90,9 +91,8 @@ def split_conflicts(df: DataFrame, key: list[str]) -> Split:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Parquet table at `path` and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Store `df` as the new version of the table at `path` and return it as stored."""
+    return write_and_read(df, path)
 
 
 def load_keyed(
@@ -105,7 +105,7 @@ def load_keyed(
 ) -> DataFrame:
     """Typed load of `table` with conflict quarantine; returns the written table.
 
-    Quarantined rows go to `<target>_quarantine`.
+    Quarantined rows go to a new version of `<target>_quarantine`.
     """
     df = typed(read_raw(spark, source, table), table)
     s = split_conflicts(df, key)

@@ -11,12 +11,11 @@ merging a batch twice, or merging everything at once gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.session import ensure_checkpoint_dir
 from mercata.sources.loading import typed
+from mercata.sources.versions import read_newest, write_and_read
 
 LIFECYCLE = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
 
@@ -35,17 +34,11 @@ def most_advanced(orders: DataFrame) -> DataFrame:
 def merge_orders(spark: SparkSession, target: str, batch: DataFrame) -> DataFrame:
     """Merge `batch` into the orders table at `target` and return the new table.
 
-    The merged table is checkpointed to the session's reliable checkpoint folder
-    before `target` is overwritten, so the write never reads the files it
-    replaces.
+    The merge reads the newest version of the table and writes the result as
+    the next version, so it never reads files it is replacing, and a stop
+    part-way leaves the previous version current.
     """
     incoming = typed(batch, "shop_orders")
-    try:
-        current = spark.read.parquet(target)
-        combined = current.unionByName(incoming)
-    except AnalysisException:
-        combined = incoming
-    ensure_checkpoint_dir(spark)
-    merged = most_advanced(combined).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    current = read_newest(spark, target)
+    combined = incoming if current is None else current.unionByName(incoming)
+    return write_and_read(most_advanced(combined), target)

@@ -12,8 +12,9 @@ stopped and restarted without losing or repeating rows:
 - Aggregate tables (monthly revenue, seller-day sales) are maintained with
   `foreachBatch`: each micro-batch stores its new rows under its batch id, then
   recomputes only the keys that batch touched and writes a new version of the
-  table under the same batch id. A replayed batch overwrites its own folders, so
-  a restart never counts a row twice; the table is always the newest version.
+  table under the same batch id. A replayed batch finds its committed folders
+  and keeps them, so a restart never counts a row twice and nothing is
+  overwritten; the table is always the newest version.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 from mercata.functions.expressions import MONEY, calendar_date, month_key
 from mercata.plans.delivery import late_order_alerts
 from mercata.sources.schemas import ddl
+from mercata.sources.versions import new_version_name
 
 VERSION = "batch_id"
+ATTEMPT = "attempt"
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, pattern: str | None = None) -> DataFrame:
@@ -72,6 +75,26 @@ def _version_path(table: str, batch_id: int) -> str:
     return f"{table}/{VERSION}={batch_id}"
 
 
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The committed rows under `path` without attempt columns, or None if there are none."""
+    try:
+        df = spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return None
+    return df.drop(ATTEMPT)
+
+
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write the rows of one batch unless a committed attempt already holds them.
+
+    A replayed micro-batch carries the same rows, so a committed attempt is kept
+    as it is; an attempt cut off before its commit left only temporary files,
+    which readers ignore, and a fresh attempt folder is written beside it.
+    """
+    if _committed(df.sparkSession, path) is None:
+        df.write.mode("errorifexists").parquet(f"{path}/{ATTEMPT}={new_version_name()}")
+
+
 def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest version of a table maintained by `refresh_version`, or None."""
     try:
@@ -81,7 +104,7 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     newest = all_versions.agg(F.max(VERSION)).first()[0]
     if newest is None:
         return None
-    return spark.read.parquet(_version_path(table, newest))
+    return _committed(spark, _version_path(table, newest))
 
 
 def refresh_version(
@@ -99,21 +122,18 @@ def refresh_version(
     the previous version with other keys are carried over unchanged.
     """
     spark = batch_rows.sparkSession
-    batch_rows.write.mode("overwrite").parquet(_version_path(seen, batch_id))
-    seen_rows = spark.read.parquet(seen).where(F.col(VERSION) <= batch_id).drop(VERSION)
-    touched = keys_of(batch_rows.drop(VERSION) if VERSION in batch_rows.columns else batch_rows).distinct()
+    _write_once(batch_rows, _version_path(seen, batch_id))
+    seen_rows = spark.read.parquet(seen).where(F.col(VERSION) <= batch_id).drop(VERSION, ATTEMPT)
+    touched = keys_of(batch_rows).distinct()
     fresh = recompute(seen_rows, touched)
     key_cols = touched.columns
-    try:
-        prev = spark.read.parquet(_version_path(table, batch_id - 1)) if batch_id > 0 else None
-    except AnalysisException:
-        prev = None
+    prev = _committed(spark, _version_path(table, batch_id - 1)) if batch_id > 0 else None
     if prev is None:
         nxt = fresh
     else:
         kept = prev.join(touched, [prev[k].eqNullSafe(touched[k]) for k in key_cols], "left_anti")
         nxt = kept.unionByName(fresh)
-    nxt.write.mode("overwrite").parquet(_version_path(table, batch_id))
+    _write_once(nxt, _version_path(table, batch_id))
 
 
 def _event_stream(spark: SparkSession, orders_folder: str, payments_folder: str, orders_pattern, payments_pattern):

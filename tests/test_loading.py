@@ -75,3 +75,13 @@ def test_snapshot_rerun_replaces(spark, sf0001):
     assert first == second and len(first) == 7
     raw = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
     assert first["shop_orders"] == raw.distinct().count() <= raw.count()
+
+
+def test_reload_adds_a_version_and_deletes_nothing(spark, scratch):
+    raw = spark.createDataFrame([order("a"), order("c")], ddl("shop_orders"))
+    target = tempfile.mkdtemp(dir=scratch) + "/orders"
+    loading.load_keyed(spark, raw, "shop_orders", ["order_id"], target)
+    first = sorted(os.listdir(target))
+    latest = loading.load_keyed(spark, raw.limit(1), "shop_orders", ["order_id"], target)
+    assert set(first) < set(os.listdir(target))
+    assert latest.count() == 1

@@ -11,7 +11,7 @@ from mercata.streaming import streams
 
 
 def land(df, folder, name):
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    df.coalesce(1).write.parquet(f"{folder}/{name}")
 
 
 def test_order_ingest_resumes_without_repeats(spark, scratch, sf001):
