@@ -22,9 +22,9 @@ def col(c: str | Column) -> Column:
 
 
 def month_key(ts: str | Column) -> Column:
-    """'yyyy-MM' of a wall-clock timestamp."""
+    """'yyyy-MM' of a wall-clock timestamp; null for a null time."""
     t = col(ts)
-    return F.format_string("%04d-%02d", F.year(t), F.month(t))
+    return F.when(t.isNotNull(), F.format_string("%04d-%02d", F.year(t), F.month(t)))
 
 
 def weekday_number(ts: str | Column) -> Column:

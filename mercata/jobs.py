@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.plans import approx, audits, categories, customers, delivery, forecast, risk, sellers, trends
+from mercata.plans import approx, audits, categories, customers, delivery, forecast, operations, risk, sellers, trends
 from mercata.session import ensure_checkpoint_dir
 from mercata.sources import catalog, loading, merge
 from mercata.streaming import streams
@@ -348,3 +348,18 @@ def stream_seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
         df,
         "seller_id string, sale_date date, items bigint, orders bigint, item_revenue decimal(20,2), freight_total decimal(20,2)",
     )
+
+
+# ---- fulfilment operations -------------------------------------------------------------
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return operations.order_status_funnel(_t(spark, root))
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    return operations.review_response_time(_t(spark, root))
+
+
+def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return operations.freight_share_by_state(_t(spark, root))

@@ -4,7 +4,7 @@ import pytest
 
 from helpers import duckdb_rows, spark_rows
 from mercata import jobs
-from mercata.plans import audits, categories, customers, delivery, sellers, trends
+from mercata.plans import audits, categories, customers, delivery, operations, sellers, trends
 
 CASES = {
     "monthly_revenue_growth": (jobs.monthly_revenue_growth, trends.MONTHLY_REVENUE_GROWTH_SQL),
@@ -48,6 +48,9 @@ CASES = {
     "audit_column_values": (jobs.audit_column_values, audits.AUDIT_COLUMN_VALUES_SQL),
     "audit_foreign_keys": (jobs.audit_foreign_keys, audits.AUDIT_FOREIGN_KEYS_SQL),
     "audit_duplicate_keys": (jobs.audit_duplicate_keys, audits.AUDIT_DUPLICATE_KEYS_SQL),
+    "order_status_funnel": (jobs.order_status_funnel, operations.ORDER_STATUS_FUNNEL_SQL),
+    "review_response_time": (jobs.review_response_time, operations.REVIEW_RESPONSE_TIME_SQL),
+    "freight_share_by_state": (jobs.freight_share_by_state, operations.FREIGHT_SHARE_BY_STATE_SQL),
 }
 
 
