@@ -11,7 +11,7 @@ is 1 when its lowest score is 1 or 2.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -106,21 +106,30 @@ def review_labels(t: Marketplace) -> DataFrame:
     )
 
 
-def low_review_risk_model(t: Marketplace, reg: float = 0.01, max_iter: int = 20) -> DataFrame:
-    """Probability of a low review for every delivered order, reviewed or not.
-
-    The feature table is checkpointed once: training passes over it many times
-    and scoring reads it again, and none of them should redo its joins.
-    """
-    ensure_checkpoint_dir(t.spark)
-    features = order_features(t).checkpoint(eager=True)
-    train = features.join(review_labels(t), "order_id")
+def train_risk_model(train: DataFrame, reg: float = 0.01, max_iter: int = 20) -> PipelineModel:
+    """Fit the feature assembly and logistic regression on rows with a `label`."""
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
         ]
     )
-    model = pipeline.fit(train)
+    return pipeline.fit(train)
+
+
+def score_orders(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """order_id and the model's probability of a low review."""
     scored = model.transform(features)
     return scored.select("order_id", vector_to_array("probability")[1].alias("low_review_probability"))
+
+
+def low_review_risk_model(t: Marketplace, reg: float = 0.01, max_iter: int = 20) -> DataFrame:
+    """Probability of a low review for every delivered order, reviewed or not.
+
+    The feature table is checkpointed once: training passes over it many times
+    and scoring reads it again, and none of them should redo its joins.
+    """
+    ensure_checkpoint_dir(t.spark)
+    features = order_features(t).checkpoint(eager=True)
+    model = train_risk_model(features.join(review_labels(t), "order_id"), reg, max_iter)
+    return score_orders(model, features)

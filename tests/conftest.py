@@ -40,3 +40,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return f"{data_root()}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return f"{data_root()}/sf0.1"

@@ -59,3 +59,18 @@ def test_low_review_model_auc(spark, sf001):
     scored = risk.low_review_risk_model(t).join(risk.review_labels(t), "order_id")
     auc = BinaryClassificationEvaluator(rawPredictionCol="low_review_probability", labelCol="label").evaluate(scored)
     assert auc >= 0.6
+
+
+def test_low_review_model_auc_on_held_out_orders(spark, sf01):
+    """Trained on about four fifths of the orders, scored on at least 5,000 it never saw."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    t = Marketplace.read(spark, sf01)
+    labelled = risk.order_features(t).join(risk.review_labels(t), "order_id")
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    model = risk.train_risk_model(labelled.where(~held_out))
+    test = labelled.where(held_out)
+    scored = risk.score_orders(model, test.drop("label")).join(test.select("order_id", "label"), "order_id")
+    assert scored.count() >= 5000
+    auc = BinaryClassificationEvaluator(rawPredictionCol="low_review_probability", labelCol="label").evaluate(scored)
+    assert auc >= 0.6
