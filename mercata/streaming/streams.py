@@ -84,7 +84,7 @@ def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     return df.drop(ATTEMPT)
 
 
-def _write_once(df: DataFrame, path: str) -> None:
+def _write_once(df: DataFrame, path: str, partition: str | None = None) -> None:
     """Write the rows of one batch unless a committed attempt already holds them.
 
     A replayed micro-batch carries the same rows, so a committed attempt is kept
@@ -92,7 +92,10 @@ def _write_once(df: DataFrame, path: str) -> None:
     which readers ignore, and a fresh attempt folder is written beside it.
     """
     if _committed(df.sparkSession, path) is None:
-        df.write.mode("errorifexists").parquet(f"{path}/{ATTEMPT}={new_version_name()}")
+        writer = df.write.mode("errorifexists")
+        if partition is not None:
+            writer = writer.partitionBy(partition)
+        writer.parquet(f"{path}/{ATTEMPT}={new_version_name()}")
 
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
@@ -114,18 +117,31 @@ def refresh_version(
     table: str,
     keys_of: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame, DataFrame], DataFrame],
+    partition: str | None = None,
 ) -> None:
     """Store a micro-batch's new rows and write the next version of an aggregate table.
 
     `keys_of(batch)` gives the table keys the batch touches; `recompute(seen_rows,
     keys)` gives the table rows for those keys from all rows seen so far. Rows of
     the previous version with other keys are carried over unchanged.
+
+    With `partition`, a key column that the batch rows also carry and whose
+    values are calendar days or months, stored rows are partitioned by it and a
+    batch reads back only the partitions of the keys it touched, not every row
+    seen so far. The touched values go to the driver as a filter; there is at
+    most one per calendar day in the batch.
     """
     spark = batch_rows.sparkSession
-    _write_once(batch_rows, _version_path(seen, batch_id))
-    seen_rows = spark.read.parquet(seen).where(F.col(VERSION) <= batch_id).drop(VERSION, ATTEMPT)
+    _write_once(batch_rows, _version_path(seen, batch_id), partition)
+    seen_rows = spark.read.parquet(seen).where(F.col(VERSION) <= batch_id)
     touched = keys_of(batch_rows).distinct()
-    fresh = recompute(seen_rows, touched)
+    if partition is not None:
+        values = [r[0] for r in touched.select(partition).distinct().collect()]
+        wanted = F.col(partition).isin([v for v in values if v is not None])
+        if None in values:
+            wanted = wanted | F.col(partition).isNull()
+        seen_rows = seen_rows.where(wanted)
+    fresh = recompute(seen_rows.drop(VERSION, ATTEMPT), touched)
     key_cols = touched.columns
     prev = _committed(spark, _version_path(table, batch_id - 1)) if batch_id > 0 else None
     if prev is None:
@@ -210,9 +226,7 @@ def monthly_revenue_stream(
 
 
 def _seller_day_recompute(seen_rows: DataFrame, keys: DataFrame) -> DataFrame:
-    items = seen_rows.withColumn("sale_date", calendar_date("shipping_limit_date")).join(
-        keys, ["seller_id", "sale_date"], "left_semi"
-    )
+    items = seen_rows.join(keys, ["seller_id", "sale_date"], "left_semi")
     per_order = items.groupBy("seller_id", "sale_date", "order_id").agg(
         F.count(F.lit(1)).alias("i"), F.sum("price").alias("r"), F.sum("freight_value").alias("f")
     )
@@ -232,15 +246,23 @@ def seller_daily_sales_stream(
     pattern: str | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Keep per-seller daily item sales up to date as order items arrive."""
-    items = read_stream(spark, "order_items", folder, pattern).dropDuplicates(["order_id", "order_item_id"])
+    """Keep per-seller daily item sales up to date as order items arrive.
+
+    Seen items are stored by sale date, so a batch re-reads only the days it
+    brought items for.
+    """
+    items = (
+        read_stream(spark, "order_items", folder, pattern)
+        .dropDuplicates(["order_id", "order_item_id"])
+        .withColumn("sale_date", calendar_date("shipping_limit_date"))
+    )
     seen = f"{target}_items"
 
     def keys_of(batch: DataFrame) -> DataFrame:
-        return batch.select("seller_id", calendar_date("shipping_limit_date").alias("sale_date"))
+        return batch.select("seller_id", "sale_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_version(batch, batch_id, seen, target, keys_of, _seller_day_recompute)
+        refresh_version(batch, batch_id, seen, target, keys_of, _seller_day_recompute, partition="sale_date")
 
     w = items.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     _run(w, available_now)

@@ -57,3 +57,24 @@ def test_seller_daily_stream_totals(spark, sf0001):
     items = spark.read.parquet(f"{sf0001}/order_items.parquet").distinct()
     assert got.agg(F.sum("items")).first()[0] == items.count()
     assert got.agg(F.sum("item_revenue")).first()[0] == items.agg(F.sum("price")).first()[0]
+
+
+def test_seller_daily_stream_over_batches_equals_batch(spark, scratch, sf001):
+    items = spark.read.parquet(f"{sf001}/order_items.parquet")
+    base = tempfile.mkdtemp(dir=scratch)
+    src = f"{base}/items"
+    # Items of one order are split across files by item number, so an order's
+    # seller-day gains rows in both batches; the second file also repeats rows.
+    land(items.where("order_item_id = 1"), src, "a")
+    streams.seller_daily_sales_stream(spark, src, f"{base}/daily", f"{base}/progress")
+    land(items.where("order_item_id > 1").unionByName(items.limit(200)), src, "b")
+    got = streams.seller_daily_sales_stream(spark, src, f"{base}/daily", f"{base}/progress")
+    d = items.distinct()
+    want = d.groupBy("seller_id", F.to_date("shipping_limit_date").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").cast("decimal(20,2)").alias("item_revenue"),
+        F.coalesce(F.sum("freight_value"), F.lit(0)).cast("decimal(20,2)").alias("freight_total"),
+    )
+    cols = ["seller_id", "sale_date", "items", "orders", "item_revenue", "freight_total"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
