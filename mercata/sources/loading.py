@@ -31,15 +31,19 @@ def read_raw(spark: SparkSession, source: str | DataFrame, table: str | None = N
 
     CSV files are read with a header, UTF-8 (a byte-order mark is dropped) and
     any line ending; when the table is declared its schema is imposed and a
-    malformed row fails the read.
+    malformed row fails the read. Declared tables hold no free text, so their
+    files are split into many tasks by byte range; other tables (reviews carry
+    comments that may span lines) are read whole-record, one task per file.
     """
     if isinstance(source, DataFrame):
         return source
     if source.lower().endswith(".csv"):
-        reader = spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+        reader = spark.read.option("header", True).option("encoding", "UTF-8")
         if table in DECLARED:
             reader = reader.schema(", ".join(f"{c} {t}" for c, t in DECLARED[table])).option("mode", "FAILFAST")
             reader = reader.option("enforceSchema", False)
+        else:
+            reader = reader.option("multiLine", True)
         return reader.csv(source)
     return spark.read.parquet(source)
 
