@@ -332,7 +332,7 @@ def stream_late_delivery_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Maintain monthly paid revenue from the orders and payments files of `root` as streams."""
-    target, progress = _stream_dirs(spark, "monthly_revenue", root)
+    target, progress = _stream_dirs(spark, "monthly_paid_revenue", root)
     df = streams.monthly_revenue_stream(
         spark, root, root, target, progress, orders_pattern="shop_orders.parquet", payments_pattern="order_payments.parquet"
     )

@@ -84,7 +84,7 @@ def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     return df.drop(ATTEMPT)
 
 
-def _write_once(df: DataFrame, path: str, partition: str | None = None) -> None:
+def _write_once(df: DataFrame, path: str, partition: str | None = None, subpartition: str | None = None) -> None:
     """Write the rows of one batch unless a committed attempt already holds them.
 
     A replayed micro-batch carries the same rows, so a committed attempt is kept
@@ -94,7 +94,7 @@ def _write_once(df: DataFrame, path: str, partition: str | None = None) -> None:
     if _committed(df.sparkSession, path) is None:
         writer = df.write.mode("errorifexists")
         if partition is not None:
-            writer = writer.partitionBy(partition)
+            writer = writer.partitionBy(*[c for c in (partition, subpartition) if c is not None])
         writer.parquet(f"{path}/{ATTEMPT}={new_version_name()}")
 
 
@@ -118,6 +118,7 @@ def refresh_version(
     keys_of: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame, DataFrame], DataFrame],
     partition: str | None = None,
+    subpartition: str | None = None,
 ) -> None:
     """Store a micro-batch's new rows and write the next version of an aggregate table.
 
@@ -129,10 +130,11 @@ def refresh_version(
     values are calendar days or months, stored rows are partitioned by it and a
     batch reads back only the partitions of the keys it touched, not every row
     seen so far. The touched values go to the driver as a filter; there is at
-    most one per calendar day in the batch.
+    most one per calendar day in the batch. `subpartition` adds a second storage
+    level under `partition`, for lookups that prune on it.
     """
     spark = batch_rows.sparkSession
-    _write_once(batch_rows, _version_path(seen, batch_id), partition)
+    _write_once(batch_rows, _version_path(seen, batch_id), partition, subpartition)
     seen_rows = spark.read.parquet(seen).where(F.col(VERSION) <= batch_id)
     touched = keys_of(batch_rows).distinct()
     if partition is not None:
@@ -152,6 +154,12 @@ def refresh_version(
     _write_once(nxt, _version_path(table, batch_id))
 
 
+# Stored events of the monthly stream are partitioned by their order's month and by a
+# hash bucket of the order id: a batch's payments find their orders by reading only
+# the buckets of their order ids, and a recompute reads only the touched months.
+ORDER_BUCKETS = 64
+
+
 def _event_stream(spark: SparkSession, orders_folder: str, payments_folder: str, orders_pattern, payments_pattern):
     """Orders and payments as one stream of keyed events, exact repeats removed."""
     o = read_stream(spark, "shop_orders", orders_folder, orders_pattern).select(
@@ -170,24 +178,60 @@ def _event_stream(spark: SparkSession, orders_folder: str, payments_folder: str,
         F.lit(None).cast("timestamp_ntz").alias("order_purchase_timestamp"),
         "payment_value",
     )
-    return o.unionByName(p).dropDuplicates(["kind", "order_id", "seq"])
+    events = o.unionByName(p).dropDuplicates(["kind", "order_id", "seq"])
+    return events.withColumn("order_bucket", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int"))
 
 
-def _monthly_keys(seen: str):
-    def keys_of(batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
-        all_orders = spark.read.parquet(seen).where(F.col("kind") == "o")
-        ids = batch.select("order_id").distinct()
-        touched = all_orders.join(ids, "order_id", "left_semi").where(F.col("order_status") == "delivered")
-        return touched.select(month_key("order_purchase_timestamp").alias("order_month"))
+def _earlier_events(spark: SparkSession, seen: str, batch_id: int) -> DataFrame | None:
+    """Events stored by batches before `batch_id`, or None before the first commit."""
+    try:
+        stored = spark.read.parquet(seen)
+    except AnalysisException:
+        return None
+    return stored.where(F.col(VERSION) < batch_id).drop(VERSION, ATTEMPT)
+
 
-    return keys_of
+def _place_events(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The batch's events with the month of their order, ready to store.
+
+    Orders carry their purchase month. A payment takes its order's month when the
+    order is in this batch or an earlier one (`placed`); otherwise it is stored
+    unplaced, and when its order arrives later a placed copy is stored with that
+    order. Earlier events are read only from the order-id buckets of this batch;
+    the bucket numbers (at most ORDER_BUCKETS) go to the driver as a filter.
+    """
+    spark = batch.sparkSession
+    orders = batch.where(F.col("kind") == "o").withColumn("order_month", month_key("order_purchase_timestamp"))
+    pays = batch.where(F.col("kind") == "p")
+    months = orders.select("order_id", "order_month")
+    earlier = _earlier_events(spark, seen, batch_id)
+    claimed = None
+    if earlier is not None:
+        buckets = [r[0] for r in batch.select("order_bucket").distinct().collect()]
+        near = earlier.where(F.col("order_bucket").isin(buckets))
+        months = months.unionByName(near.where(F.col("kind") == "o").select("order_id", "order_month"))
+        claimed = (
+            near.where((F.col("kind") == "p") & ~F.col("placed"))
+            .drop("order_month", "placed")
+            .join(orders.select("order_id", "order_month"), "order_id")
+        )
+    known = months.dropDuplicates(["order_id"]).withColumn("placed", F.lit(True))
+    placed = pays.join(known, "order_id", "left").withColumn("placed", F.coalesce("placed", F.lit(False)))
+    rows = orders.withColumn("placed", F.lit(True)).unionByName(placed)
+    if claimed is not None:
+        rows = rows.unionByName(claimed.withColumn("placed", F.lit(True)))
+    return rows
+
+
+def _monthly_keys(placed: DataFrame) -> DataFrame:
+    """Months whose revenue the stored rows can change: delivered orders and placed payments."""
+    delivered = (F.col("kind") == "o") & (F.col("order_status") == "delivered")
+    return placed.where(delivered | ((F.col("kind") == "p") & F.col("placed"))).select("order_month")
 
 
 def _monthly_recompute(seen_rows: DataFrame, months: DataFrame) -> DataFrame:
     orders = (
         seen_rows.where((F.col("kind") == "o") & (F.col("order_status") == "delivered"))
-        .withColumn("order_month", month_key("order_purchase_timestamp"))
         .join(F.broadcast(months), "order_month", "left_semi")
         .select("order_id", "order_month")
         .dropDuplicates(["order_id"])
@@ -212,13 +256,17 @@ def monthly_revenue_stream(
     """Keep monthly paid orders and revenue of delivered orders up to date.
 
     An order and its payments may arrive in any order and any batch; each batch
-    recomputes the months of the orders it touches.
+    recomputes the months of the orders it touches, reading back only the stored
+    events of those months.
     """
     events = _event_stream(spark, orders_folder, payments_folder, orders_pattern, payments_pattern)
     seen = f"{target}_events"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_version(batch, batch_id, seen, target, _monthly_keys(seen), _monthly_recompute)
+        placed = _place_events(batch, seen, batch_id)
+        refresh_version(
+            placed, batch_id, seen, target, _monthly_keys, _monthly_recompute, partition="order_month", subpartition="order_bucket"
+        )
 
     w = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     _run(w, available_now)

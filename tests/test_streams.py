@@ -46,6 +46,29 @@ def test_monthly_stream_equals_batch(spark, scratch, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+
+def test_monthly_stream_places_payments_on_either_side_of_their_order(spark, scratch, sf0001):
+    orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    payments = spark.read.parquet(f"{sf0001}/order_payments.parquet")
+    cut = "order_purchase_timestamp < '2017-07-01'"
+    early_ids = orders.where(cut).select("order_id")
+    base = tempfile.mkdtemp(dir=scratch)
+    o_dir, p_dir = f"{base}/orders", f"{base}/payments"
+    target, progress = f"{base}/monthly", f"{base}/progress"
+    # First batch: early orders, and payments whose orders have not arrived yet.
+    land(orders.where(cut), o_dir, "a")
+    land(payments.join(early_ids, "order_id", "left_anti"), p_dir, "a")
+    streams.monthly_revenue_stream(spark, o_dir, p_dir, target, progress)
+    # Second batch: the remaining orders, and payments of orders stored before.
+    land(orders.where(f"not ({cut}) or order_purchase_timestamp is null"), o_dir, "b")
+    land(payments.join(early_ids, "order_id", "left_semi"), p_dir, "b")
+    got = streams.monthly_revenue_stream(spark, o_dir, p_dir, target, progress)
+    want = trends.monthly_revenue_growth(Marketplace.read(spark, sf0001)).select("order_month", "total_orders", "total_revenue")
+    assert sorted(got.collect()) == sorted(want.collect())
+    stored = spark.read.parquet(f"{target}_events").where(F.col("order_month") == "2017-03")
+    assert "PartitionFilters: [isnotnull(order_month" in stored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_registered_streams_rerun_stably(spark, sf0001):
     for job in (jobs.stream_seller_daily_sales, jobs.stream_late_delivery_alerts):
         first = sorted(job(spark, sf0001).collect())
