@@ -14,8 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from mercata.llm.storage import keep_rows
 from mercata.llm.words import PLAIN, Texts, Words, find_words, hash_spans, slices, window_hashes
 
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
@@ -105,8 +107,8 @@ def consistent(question: np.ndarray, answer: np.ndarray) -> float:
     return sum(best.values()) / sum(pairs.values()) if pairs else 1.0
 
 
-def find_items(texts: Texts, benchmark: Benchmark, least: float) -> Iterator[tuple[int, int, float]]:
-    """Text, benchmark item and the share of the item's windows found, where it reaches `least` and the placeholders agree."""
+def find_items(texts: Texts, benchmark: Benchmark, least: float, agree: float = 0.8) -> Iterator[tuple[int, int, float]]:
+    """Text, benchmark item and the share of the item's windows found, where it reaches `least` and `agree` of the placeholders do so."""
     found = template(texts)
     codes, at = window_hashes(found.codes, found.words, benchmark.width)
     hit = pd.Series(codes).isin(benchmark.codes).to_numpy()
@@ -122,44 +124,55 @@ def find_items(texts: Texts, benchmark: Benchmark, least: float) -> Iterator[tup
         shift = group["shift"].mode()[0]
         values = benchmark.values[item]
         start, end = max(shift, found.words.row[text]), min(shift + len(values), found.words.row[text + 1])
-        if consistent(values[start - shift : end - shift], found.values[start:end]) >= least:
+        if consistent(values[start - shift : end - shift], found.values[start:end]) >= agree:
             yield int(text), int(item), float(share)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8, block: int = 50_000) -> DataFrame:
-    """The benchmark items in each document (doc_id, text): rows (doc_id, contaminated, items, coverage).
+def index_blocks(benchmark: DataFrame, width: int, block: int) -> list[Broadcast[Benchmark]]:
+    """The benchmark (item_id, text) in blocks of about `block` items, each small enough to be sent to all executors.
 
-    An item (item_id, text) counts as found if `least` of its windows of `width` template words are in the document. items are the item_ids
-    in order, and coverage is the largest share found, 0 if there is none. The benchmark is taken in blocks of `block` items, each of which is read against all documents, so its size is not limited
-    by memory. Null and empty texts hold nothing and are found nowhere. Repeated documents are answered each; an empty benchmark leaves all clean.
+    Every block is read against all documents, so the size of the benchmark is not limited by memory.
     """
-    spark = docs.sparkSession
     items = benchmark.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL")
-    blocks = max(1, -(-items.count() // block))
-    rows = docs.select("doc_id", "text")
-    for k in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow()
-        index = spark.sparkContext.broadcast(index_benchmark(part, width) if len(part) else None)
-        rows = rows.mapInArrow(scan(index, least, k), "doc_id long, text string, items array<long>, coverage double")
-    return rows.select("doc_id", (F.size("items") > 0).alias("contaminated"), F.array_sort("items").alias("items"), "coverage")
+    blocks = -(-items.count() // block)
+    parts = (items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow() for k in range(blocks))
+    return [benchmark.sparkSession.sparkContext.broadcast(index_benchmark(part, width)) for part in parts if len(part)]
 
 
-def scan(index, least: float, done: int):
-    """Adds what one block of the benchmark finds to what `done` earlier blocks found."""
+def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.5, block: int = 50_000) -> DataFrame:
+    """The benchmark items in each document (doc_id, text): rows (doc_id, contaminated, items, coverage).
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    An item (item_id, text) counts as found if `least` of its windows of `width` template words are in the document. items
+    are the item_ids in order, and coverage is the largest share found, 0 if there is none. Null and empty texts hold
+    nothing and are found nowhere. Repeated documents are answered each; an empty benchmark leaves all clean.
+    """
+    blocks = index_blocks(benchmark, width, block)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = batch["items"].to_pylist() if done else [[] for _ in range(len(batch))]
-            share = batch["coverage"].to_numpy().copy() if done else np.zeros(len(batch))
-            for texts in slices(batch["text"]) if index.value else ():
-                for text, item, part in find_items(texts, index.value, least):
-                    items[texts.first + text].append(int(index.value.ids[item]))
-                    share[texts.first + text] = max(share[texts.first + text], part)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(items, pa.list_(pa.int64())), pa.array(share)], ["doc_id", "text", "items", "coverage"]
-            )
-
-    return find
+            items, coverage = search(batch["text"], blocks, least)
+            found = [pa.array([len(x) > 0 for x in items]), pa.array(items, pa.list_(pa.int64())), pa.array(coverage)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *found], ["doc_id", "contaminated", "items", "coverage"])
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, contaminated boolean, items array<long>, coverage double")
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.5, block: int = 50_000) -> DataFrame:
+    """The rows of `docs` (text and any other columns) in which find_contamination() finds nothing, unchanged."""
+    blocks = index_blocks(benchmark, width, block)
+    return keep_rows(docs, lambda batch: search(batch["text"], blocks, least)[1] == 0)
+
+
+def search(column: pa.Array, blocks: list[Broadcast[Benchmark]], least: float) -> tuple[list[list[int]], np.ndarray]:
+    """The items found in each text, and the largest share of one of them."""
+    items: list[list[int]] = [[] for _ in range(len(column))]
+    coverage = np.zeros(len(column))
+    for block in blocks:
+        for texts in slices(column):
+            for text, item, share in find_items(texts, block.value, least):
+                items[texts.first + text].append(int(block.value.ids[item]))
+                coverage[texts.first + text] = max(coverage[texts.first + text], share)
+    return [sorted(x) for x in items], coverage
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -196,6 +196,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents (doc_id, text and any other columns) without near duplicates of a smaller doc_id, see near_duplicate_groups().
+
+    Of rows that repeat a doc_id one stays. Rows with a null doc_id all stay, as they cannot be told apart.
+    """
+    groups = written(near_duplicate_groups(docs, width, percent))
+    copies = written(groups.filter("component_id <> doc_id").select("doc_id").distinct())
+    single = docs.filter("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().filter("count > 1")
+    if not repeated.isEmpty():
+        single = single.dropDuplicates(["doc_id"])
+    return single.union(docs.filter("doc_id IS NULL"))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents of a folder that share 85 % of their four-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), width=4, percent=85)

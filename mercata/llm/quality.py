@@ -13,9 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from mercata.llm.learning import Adam, fit_calibration, labelled_sample, sigmoid
+from mercata.llm.storage import keep_rows
 from mercata.llm.words import (
     SPACE, Texts, Words, covered, find_words, hash_spans, ngram_buckets, slices, sum_rows, window_hashes,
 )
@@ -104,7 +106,7 @@ def duplicate_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(column: pa.Array, model: QualityModel | None) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def measure(column: pa.Array, model: QualityModel) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The statistics and the probability of good quality of each text."""
     parts, quality = [], []
     for texts in slices(column):
@@ -118,38 +120,61 @@ def measure(column: pa.Array, model: QualityModel | None) -> tuple[dict[str, np.
             np.array([duplicate_lines(x.as_py()) for x in column[texts.first : texts.first + len(texts)]], np.int64),
             repeated_words(words, codes),
         ))
-        quality.append(model.probability(texts, words, codes) if model else np.ones(len(texts)))
+        quality.append(model.probability(texts, words, codes))
     if not parts:
         return {k: np.zeros(0, np.int64) for k in STATISTICS}, np.zeros(0)
     return dict(zip(STATISTICS, map(np.concatenate, zip(*parts)))), np.concatenate(quality)
 
 
-def rate_quality(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, min_words: int = 50, max_repeated: int = 50,
-    max_rows: int = 4000, max_bytes: int = 20_000,
-) -> DataFrame:
-    """Statistics and verdict for every document (doc_id, text), one row each.
+@dataclass
+class QualityRules:
+    """The fixed thresholds, and the sample of labelled rows that the classifier may learn from.
 
     A text fails the base rules with fewer than `min_words` words or with over `max_repeated` percent of its words in
     repeated three-word windows. The others are kept if the classifier gives them a probability of good quality of
     `threshold` or more. It learns from at most `max_rows` labelled rows (labels.quality, 1 for good) of at most
-    `max_bytes` bytes. Null and empty texts have no words and fail. Without labels of both kinds only the base rules
-    decide. Further columns are ignored, repeated rows are rated each, and an empty table gives an empty result.
+    `max_bytes` bytes. Without labels of both kinds only the base rules decide.
+    """
+
+    threshold: float = 0.5
+    min_words: int = 50
+    max_repeated: int = 50
+    max_rows: int = 4000
+    max_bytes: int = 20_000
+
+    def fit(self, docs: DataFrame, labels: DataFrame) -> Broadcast[QualityModel]:
+        sample = labelled_sample(docs, labels, "quality", self.max_rows, self.max_bytes)
+        return docs.sparkSession.sparkContext.broadcast(fit_quality_model(sample))
+
+    def judge(self, texts: pa.Array, model: QualityModel) -> dict[str, np.ndarray]:
+        found, quality = measure(texts, model)
+        n = found["n_words"]
+        failed = (n < self.min_words) | (100 * found["n_repeat_words"] > self.max_repeated * n)
+        return found | {"base_failed": failed, "kept": ~failed & (quality >= self.threshold), "quality": quality}
+
+
+def rate_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Statistics and verdict for every document (doc_id, text), one row each.
+
+    Null and empty texts have no words and fail. Further columns are ignored, repeated rows are rated each, and an empty
+    table gives an empty result.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(fit_quality_model(labelled_sample(docs, labels, "quality", max_rows, max_bytes)))
+    model = rules.fit(docs, labels)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, quality = measure(batch.column(1), model.value)
-            n = found["n_words"]
-            failed = (n < min_words) | (100 * found["n_repeat_words"] > max_repeated * n)
-            columns = [batch.column(0), *found.values(), failed, ~failed & (quality >= threshold), quality]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", *found, "base_failed", "kept", "quality"])
+            found = rules.judge(batch["text"], model.value)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, found.values())], ["doc_id", *found])
 
     return docs.select("doc_id", "text").mapInArrow(rate, SCHEMA)
 
 
+def keep_good_documents(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of `docs` (text and any other columns) that rate_quality() keeps, unchanged."""
+    model = rules.fit(docs, labels)
+    return keep_rows(docs, lambda batch: rules.judge(batch["text"], model.value)["kept"])
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality statistics and verdict of every document of a folder that holds `documents` and `labels`."""
     return rate_quality(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))

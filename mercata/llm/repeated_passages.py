@@ -15,7 +15,8 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from mercata.llm.sharing import RUN_BYTES, cut, shared_codes, short_codes
 from mercata.llm.storage import shuffle_width, written
@@ -122,54 +123,84 @@ def gather_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(ids[k : k + 5000]), pa.array([x.tobytes() for x in rows[k : k + 5000]], pa.binary())], ["doc_id", "taken"])
 
 
-def cut_texts(width: int, extra: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def taken_words(texts: Texts, words: Words, taken: pa.Array, width: int) -> np.ndarray:
+    """Which words lie in a window that an earlier document has; `taken` holds the windows of each text."""
+    if taken.null_count == len(taken):
+        return np.zeros(len(words.start), bool)
+    found, at = window_hashes(hash_spans(texts.data, words.start, words.end), words, width)
+    lists = [np.frombuffer(x or b"", np.uint64) for x in taken.to_pylist()]
+    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    own = lambda code, row: code ^ mix(row.astype(np.uint64) + np.uint64(1))
+    known = pd.Series(own(found, words.owner[at])).isin(own(np.concatenate(lists), row)).to_numpy()
+    return covered(at[known], width, len(words.start))
+
+
+def join_kept(texts: Texts, words: Words, gone: np.ndarray) -> pa.Array:
+    """The kept words of each text with one space between them."""
+    kept = []
+    for k in range(len(texts)):
+        own = texts.data[texts.bounds[k] : texts.bounds[k + 1]].tobytes().split()
+        kept.append(b" ".join(compress(own, (~gone[words.row[k] : words.row[k + 1]]).tolist())))
+    return pa.array(kept, pa.binary()).cast(pa.string())
+
+
+def cut_out(texts: Texts, words: Words, gone: np.ndarray) -> pa.Array:
+    """The texts without the words that are gone and the white space behind these; all else stays as it was."""
+    behind = np.minimum(np.append(words.start[1:], len(texts.data)), texts.bounds[1:][words.owner])
+    edges = np.zeros(len(texts.data) + 1, np.int8)
+    edges[words.start[gone]] += 1
+    edges[behind[gone]] -= 1
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    bounds = np.concatenate(([0], np.cumsum(kept)))[texts.bounds]
+    buffers = [None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(texts.data[kept].tobytes())]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
+
+
+def cut_texts(width: int, join: Callable[[Texts, Words, np.ndarray], pa.Array]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_words, n_removed, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for texts in slices(batch["text"], RUN_BYTES):
+                rows = batch.slice(texts.first, len(texts))
                 words = find_words(texts)
-                taken = batch["taken"][texts.first : texts.first + len(texts)]
-                gone = np.zeros(len(words.start), bool)
-                if taken.null_count < len(taken):
-                    found, at = window_hashes(hash_spans(texts.data, words.start, words.end), words, width)
-                    lists = [np.frombuffer(x or b"", np.uint64) for x in taken.to_pylist()]
-                    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-                    own = lambda code, row: code ^ mix(row.astype(np.uint64) + np.uint64(1))
-                    gone = covered(at[pd.Series(own(found, words.owner[at])).isin(own(np.concatenate(lists), row)).to_numpy()], width, len(gone))
-                n_words.append(words.per_row)
-                n_removed.append(sum_rows(gone.astype(np.int64), words.row))
-                for k, removed in enumerate(n_removed[-1]):
-                    own_words = texts.data[texts.bounds[k] : texts.bounds[k + 1]].tobytes().split()
-                    if removed:
-                        own_words = compress(own_words, (~gone[words.row[k] : words.row[k + 1]]).tolist())
-                    kept.append(b" ".join(own_words))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in extra), pa.array(np.concatenate(n_words)), pa.array(np.concatenate(n_removed)), pa.array(kept, pa.binary()).cast(pa.string())],
-                [*extra, "n_words", "n_removed", "kept_text"],
-            )
+                gone = taken_words(texts, words, rows["taken"], width)
+                counts = pa.array(words.per_row), pa.array(sum_rows(gone.astype(np.int64), words.row))
+                yield pa.RecordBatch.from_arrays([rows["rest"], *counts, join(texts, words, gone)], ["rest", "n_words", "n_removed", "kept_text"])
 
     return remove
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
-    """Removes from each document (doc_id, text) the words that lie in a run of `width` words which also starts in a document of smaller doc_id.
-
-    Returns the other columns of `docs` with n_words, n_removed and kept_text, in which single spaces join the kept words. Runs are judged on the
-    texts as given. Words are compared as they are, by 64-bit hashes of whole runs. `width` must be at least PERIOD. Null and empty texts keep an empty text, and rows with a null
-    doc_id keep all words. Rows that repeat a doc_id do not take words from each other. `docs` has to come from stored files.
-    """
+def find_and_cut(docs: DataFrame, width: int, join: Callable[[Texts, Words, np.ndarray], pa.Array]) -> DataFrame:
+    """Rows (rest, n_words, n_removed, kept_text), where rest holds the columns of `docs` other than text."""
     parts = shuffle_width(docs)
     shared = written(shared_codes(docs, anchors_of_texts(width)).filter("n_shared > 0").select("doc_id", "shared").dropDuplicates(["doc_id"]))
     # The same shuffle of the texts serves both joins, so both must read the same columns of it.
-    dealt = docs.repartition(parts, "doc_id")
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "text")).alias("rest")
+    dealt = docs.select("doc_id", "text", rest).repartition(parts, "doc_id")
     near = dealt.join(shared.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "shared")
     settled = near.mapInArrow(send_windows(width, parts), WINDOWS_TYPE).repartitionById(parts, "part")
     settled = settled.mapInArrow(settle_windows(parts), WINDOWS_TYPE).repartitionById(parts, "part")
     taken = settled.mapInArrow(gather_windows, "doc_id long, taken binary")
-    extra = [c for c in docs.columns if c != "text"]
-    types = {f.name: f.dataType.simpleString() for f in docs.schema}
-    out = ", ".join([*(f"`{c}` {types[c]}" for c in extra), "n_words long, n_removed long, kept_text string"])
-    return dealt.join(taken.hint("shuffle_hash"), "doc_id", "left").select(*extra, "text", "taken").mapInArrow(cut_texts(width, extra), out)
+    joined = dealt.join(taken.hint("shuffle_hash"), "doc_id", "left").select("rest", "text", "taken")
+    out = StructType([joined.schema["rest"]]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    return joined.mapInArrow(cut_texts(width, join), out)
+
+
+def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
+    """Removes from each document (doc_id, text) the words that lie in a run of `width` words which also starts in a document of smaller doc_id.
+
+    Returns the other columns of `docs` with n_words, n_removed and kept_text, in which single spaces join the kept words;
+    columns that had one of these names go. Runs are judged on the texts as given. Words are compared as they are, by 64-bit
+    hashes of whole runs. `width` must be at least PERIOD. Null and empty texts keep an empty text, and rows with a null
+    doc_id keep all words. Rows that repeat a doc_id do not take words from each other. `docs` has to come from stored files.
+    """
+    own = [c for c in docs.columns if c.lower() not in ("text", "n_words", "n_removed", "kept_text")]
+    return find_and_cut(docs, width, join_kept).select(*(f"rest.`{c}`" for c in own), "n_words", "n_removed", "kept_text")
+
+
+def cut_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
+    """The rows and columns of `docs`, with what remove_repeated_passages() removes cut out of text and all else there as it was."""
+    cut = find_and_cut(docs, width, cut_out)
+    return cut.select(*(F.col("kept_text").alias(c) if c.lower() == "text" else F.col(f"rest.`{c}`") for c in docs.columns))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,7 @@ class Trainer:
             error = (sigmoid(z) - self.label) * self.share
             slope = np.bincount(row, error[doc] * weight, len(self.embedding))
             self.adam.apply([
-                np.outer(slope, self.softmax) + 1e-7 * self.embedding, slope @ self.embedding + 1e-4 * self.softmax, np.array([error.sum()]),
+                np.outer(slope, self.softmax) + 1e-5 * self.embedding, slope @ self.embedding + 1e-4 * self.softmax, np.array([error.sum()]),
             ])
 
 
