@@ -58,7 +58,7 @@ def features(texts: Texts, words: Words, codes: np.ndarray) -> Iterator[tuple[np
         yield ngram_buckets(texts.data, width, BITS), texts.bounds
 
 
-def fit_quality_model(sample: pa.Table, steps: int = 80) -> QualityModel:
+def fit_quality_model(sample: pa.Table, steps: int = 40) -> QualityModel:
     """Learns from a table of (text, label), 1 for good text; every fifth row is kept for the calibration.
 
     Each class weighs the same in the fit. Without rows of both classes every text gets probability 1.
@@ -67,14 +67,15 @@ def fit_quality_model(sample: pa.Table, steps: int = 80) -> QualityModel:
     if len(label) < 10 or label.min() == label.max():
         return QualityModel(np.zeros((1 + len(GRAMS), 1 << BITS)), 0.0, 0.0, 40.0)
     parts: list[list[tuple]] = [[] for _ in range(1 + len(GRAMS))]
-    for texts in slices(sample["text"].combine_chunks(), 1 << 40):
+    for texts in slices(sample["text"].combine_chunks()):
         words = find_words(texts)
         for part, (buckets, row) in zip(parts, features(texts, words, hash_spans(texts.data, words.start, words.end))):
             size = np.diff(row)
             key = np.repeat(np.arange(len(size), dtype=np.int64), size) << BITS | buckets
             key, count = np.unique(key, return_counts=True)
             doc = key >> BITS
-            part.append((doc, key & ((1 << BITS) - 1), count / size[doc]))
+            share = (count / size[doc]).astype(np.float32)
+            part.append(((doc + texts.first).astype(np.int32), (key & ((1 << BITS) - 1)).astype(np.int32), share))
     rows = [tuple(map(np.concatenate, zip(*part))) for part in parts]
     n, fitted = len(label), np.arange(len(label)) % 5 != 0
     share = np.where(label == 1, 0.5 / max(1, (label[fitted] == 1).sum()), 0.5 / max(1, (label[fitted] != 1).sum())) * fitted

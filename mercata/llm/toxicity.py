@@ -22,6 +22,8 @@ BITS = 16
 GRAMS = (3, 4)
 #: Words in a passage. Shorter texts count as if neutral words filled them up.
 PASSAGE = 5
+#: Words of each text, spread evenly, that the first steps of learning read.
+FIRST_LOOK = 250
 
 
 @dataclass
@@ -61,7 +63,8 @@ def word_pulls(texts: Texts, words: Words, pull: np.ndarray) -> np.ndarray:
     """The mean pull of each word's subwords."""
     total, size = np.zeros(len(words.start)), np.zeros(len(words.start))
     for kind, (buckets, start, end) in enumerate(subwords(texts, words)):
-        sums = np.concatenate(([0.0], np.cumsum(pull[kind][buckets])))
+        sums = np.zeros(len(buckets) + 1)
+        np.cumsum(pull[kind][buckets], out=sums[1:])
         total += sums[end] - sums[start]
         size += end - start
     return total / size
@@ -121,7 +124,7 @@ class Trainer:
 def fit_toxicity_model(sample: pa.Table, rounds: int = 12, size: int = 8) -> ToxicityModel:
     """Learns from a table of (text, label), 1 for toxic.
 
-    The first steps read whole texts. Each later round picks the worst passage of every text under the model so far
+    The first steps read words from all over each text. Each later round picks the worst passage of every text under the model so far
     and learns from all passages picked until then. Every fifth text is kept for the calibration. Without rows of both classes the
     score is the share of toxic rows, 0 if there are none.
     """
@@ -133,7 +136,9 @@ def fit_toxicity_model(sample: pa.Table, rounds: int = 12, size: int = 8) -> Tox
     words = find_words(texts)
     fitted = np.arange(len(label)) % 5 != 0
     trainer = Trainer(texts, words, label, fitted, size)
-    trainer.steps(np.arange(len(words.start)), 1 / words.per_row[words.owner], 20)
+    place = np.arange(len(words.start)) - np.repeat(words.row[:-1], words.per_row)
+    spread = np.flatnonzero(place % (-(-words.per_row // FIRST_LOOK))[words.owner] == 0)
+    trainer.steps(spread, 1 / np.bincount(words.owner[spread])[words.owner[spread]], 20)
     last = words.row[1:]
     picked: list[np.ndarray] = []
     for _ in range(rounds):
