@@ -129,7 +129,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, min_pages: int =
     own, every = importance(entries, "host", "path"), importance(entries, "path")
     every = every.select("path", F.col("all_pages").alias("every_pages"), F.col("importance").alias("every_importance"))
     known = F.when(F.col("all_pages") >= min_pages, F.col("importance")).when(F.col("every_pages") >= min_pages, F.col("every_importance"))
-    noise = own.join(every, "path").filter(known < threshold).groupBy("host").agg(F.collect_set("path").alias("noise"))
+    # As a stored table its size is known, so pages are not shuffled by host unless it is too large to be sent to all executors.
+    noise = written(own.join(every, "path").filter(known < threshold).groupBy("host").agg(F.collect_set("path").alias("noise")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
