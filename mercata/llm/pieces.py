@@ -218,7 +218,7 @@ def read_model(path: str | None) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, model: str | None = None, sharpness: float = 1.5, key: str = "doc_id") -> DataFrame:
+def encode_documents(docs: DataFrame, model: str | None = None, sharpness: float = 1.0, key: str = "doc_id") -> DataFrame:
     """Cuts each document (doc_id, text) into pieces: rows (doc_id, pieces, n_pieces, restored).
 
     The segmentation is drawn by the value of the integer column `key`; null counts as 0. A higher `sharpness` favours segmentations of few, frequent pieces. restored says
