@@ -1,7 +1,7 @@
 """Runnable jobs: one function per analysis, taking a session and a data folder.
 
 Each job reads the marketplace tables stored as `<root>/<table>.parquet` and
-returns its result as a DataFrame; nothing is collected. Jobs that write tables
+returns its result as a DataFrame. Jobs that write tables
 put them under the session's warehouse folder (`spark.sql.warehouse.dir`)
 unless a target is given.
 """
@@ -13,7 +13,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from mercata.plans import approx, audits, categories, customers, delivery, forecast, operations, risk, sellers, trends
-from mercata.session import ensure_checkpoint_dir
 from mercata.sources import catalog, loading, merge
 from mercata.streaming import streams
 from mercata.sources.tables import TABLE_KEYS, Marketplace, read_table
@@ -27,6 +26,11 @@ def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def _tag(root: str) -> str:
+    """A short name for a data folder, which keeps what comes from different folders apart."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _src(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
@@ -83,7 +87,7 @@ def load_category_translation(spark: SparkSession, root: str, target: str | None
 
 def merge_order_updates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the stored order rows into the orders table, keeping each order's most advanced version."""
-    target = target or f"{_warehouse(spark)}/merged/orders"
+    target = target or f"{_warehouse(spark)}/merged/orders-{_tag(root)}"
     return merge.merge_orders(spark, target, read_table(spark, root, "shop_orders"))
 
 
@@ -304,14 +308,13 @@ def monthly_order_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
-    """Output table and progress folders of a stream job reading `root`.
+    """Output table and progress folder of a stream job reading `root`.
 
-    Progress lives under the session's reliable checkpoint folder; both names
-    carry a digest of the source folder, so each source keeps its own progress
-    and a rerun resumes instead of starting over.
+    Both lie in the warehouse, so that a later session finds the progress that
+    belongs to the table and goes on from there.
     """
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{_warehouse(spark)}/streams/{name}-{tag}", f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{tag}"
+    target = f"{_warehouse(spark)}/streams/{name}-{_tag(root)}"
+    return target, f"{target}-progress"
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
@@ -321,28 +324,26 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFra
 def stream_order_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the orders file of `root` as a stream into an orders table, each order once."""
     target, progress = _stream_dirs(spark, "order_ingest", root)
-    return streams.ingest_orders(spark, root, target, progress, pattern="shop_orders.parquet")
+    return streams.ingest_orders(spark, _src(root, "shop_orders"), target, progress)
 
 
 def stream_late_delivery_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream late-delivery alerts from the orders file of `root`, one per late order."""
     target, progress = _stream_dirs(spark, "late_delivery_alerts", root)
-    return streams.late_delivery_alerts(spark, root, target, progress, pattern="shop_orders.parquet")
+    return streams.late_delivery_alerts(spark, _src(root, "shop_orders"), target, progress)
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Maintain monthly paid revenue from the orders and payments files of `root` as streams."""
     target, progress = _stream_dirs(spark, "monthly_paid_revenue", root)
-    df = streams.monthly_revenue_stream(
-        spark, root, root, target, progress, orders_pattern="shop_orders.parquet", payments_pattern="order_payments.parquet"
-    )
+    df = streams.monthly_revenue_stream(spark, _src(root, "shop_orders"), _src(root, "order_payments"), target, progress)
     return _or_empty(spark, df, "order_month string, total_orders bigint, total_revenue decimal(20,2)")
 
 
 def stream_seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Maintain per-seller daily sales from the order items file of `root` as a stream."""
     target, progress = _stream_dirs(spark, "seller_daily_sales", root)
-    df = streams.seller_daily_sales_stream(spark, root, target, progress, pattern="order_items.parquet")
+    df = streams.seller_daily_sales_stream(spark, _src(root, "order_items"), target, progress)
     return _or_empty(
         spark,
         df,

@@ -1,11 +1,11 @@
 """Tables stored as immutable versions.
 
 Nothing is ever overwritten or deleted: each write of a table goes to a new
-folder `<table>/version=<time>-<random>`, committed by Spark's output committer,
-and readers take the newest committed version. A rerun therefore replaces what
-readers see without appending to it, a stop part-way leaves only uncommitted
-temporary files that readers ignore, and a job may read the current version
-while it writes the next one.
+folder `<table>/version=<time>-<random>`, and readers take the newest complete
+version: one that holds the marker which Spark writes after all part files. A
+rerun therefore replaces what readers see without appending to it, what a stop
+part-way leaves behind is ignored, and a job may read the current version while
+it writes the next one.
 """
 
 from __future__ import annotations
@@ -13,9 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "version"
 
@@ -32,16 +30,29 @@ def write_version(df: DataFrame, table: str) -> str:
     return path
 
 
+def _files(spark: SparkSession, path: str):
+    """A Hadoop path and the file system that it lies in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folders(spark: SparkSession, parent: str, column: str) -> list[str]:
+    """Names of the folders `<column>=...` in `parent`, in order; none if `parent` is missing."""
+    path, files = _files(spark, parent)
+    names = (x.getPath().getName() for x in files.listStatus(path) if x.isDirectory()) if files.exists(path) else ()
+    return sorted(n for n in names if n.startswith(f"{column}="))
+
+
+def complete_folders(spark: SparkSession, parent: str, column: str) -> list[str]:
+    """Those of folders() that were written to the end."""
+    markers = ((n, *_files(spark, f"{parent}/{n}/_SUCCESS")) for n in folders(spark, parent, column))
+    return [n for n, marker, files in markers if files.exists(marker)]
+
+
 def newest_version_path(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest committed version of `table`, or None if it has none."""
-    try:
-        versions = spark.read.option("basePath", table).parquet(table)
-    except AnalysisException:
-        return None
-    if VERSION not in versions.columns:
-        return None
-    newest = versions.agg(F.max(F.col(VERSION).cast("string"))).first()[0]
-    return f"{table.rstrip('/')}/{VERSION}={newest}" if newest is not None else None
+    """Folder of the newest complete version of `table`, or None if it has none."""
+    complete = complete_folders(spark, table.rstrip("/"), VERSION)
+    return f"{table.rstrip('/')}/{complete[-1]}" if complete else None
 
 
 def read_newest(spark: SparkSession, table: str) -> DataFrame | None:

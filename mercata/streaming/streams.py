@@ -1,7 +1,6 @@
 """Structured Streaming jobs over arriving table files.
 
-Every job reads Parquet files as they land in a folder (optionally filtered by a
-file-name pattern), keeps its progress in a checkpoint folder, and can be
+Every job reads Parquet files as they land in a folder or its subfolders, keeps its progress in a checkpoint folder, and can be
 stopped and restarted without losing or repeating rows:
 
 - Exact repeats are removed with streaming `dropDuplicates` on the row key, whose
@@ -21,25 +20,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, calendar_date, month_key
 from mercata.plans.delivery import late_order_alerts
 from mercata.sources.schemas import ddl
-from mercata.sources.versions import new_version_name
+from mercata.sources.versions import complete_folders, folders, new_version_name
 
 VERSION = "batch_id"
 ATTEMPT = "attempt"
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, pattern: str | None = None) -> DataFrame:
-    """Stream of the declared table's rows from files landing in `folder` or its subfolders."""
-    reader = spark.readStream.schema(ddl(table)).option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def read_stream(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Stream of the declared table's rows from the file at `path`, or from files landing in that folder or its subfolders."""
+    # Streams take a single file only by a pattern, so the last letter becomes one.
+    return spark.readStream.schema(ddl(table)).option("recursiveFileLookup", "true").parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer, available_now: bool) -> None:
@@ -49,20 +45,20 @@ def _run(writer, available_now: bool) -> None:
 
 
 def ingest_orders(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, pattern: str | None = None, available_now: bool = True
+    spark: SparkSession, folder: str, target: str, checkpoint: str, available_now: bool = True
 ) -> DataFrame:
     """Append each new order once to the orders table at `target`."""
-    s = read_stream(spark, "shop_orders", folder, pattern).dropDuplicates(["order_id"])
+    s = read_stream(spark, "shop_orders", folder).dropDuplicates(["order_id"])
     w = s.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
     _run(w.outputMode("append"), available_now)
     return spark.read.schema(ddl("shop_orders")).parquet(target)
 
 
 def late_delivery_alerts(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, pattern: str | None = None, available_now: bool = True
+    spark: SparkSession, folder: str, target: str, checkpoint: str, available_now: bool = True
 ) -> DataFrame:
     """Emit one alert per late delivered order to `target`, however many copies arrive."""
-    s = late_order_alerts(read_stream(spark, "shop_orders", folder, pattern)).dropDuplicates(["order_id"])
+    s = late_order_alerts(read_stream(spark, "shop_orders", folder)).dropDuplicates(["order_id"])
     w = s.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
     _run(w.outputMode("append"), available_now)
     return spark.read.parquet(target)
@@ -75,39 +71,46 @@ def _version_path(table: str, batch_id: int) -> str:
     return f"{table}/{VERSION}={batch_id}"
 
 
+def _complete_attempts(spark: SparkSession, table: str, batches: list[str]) -> list[str]:
+    """The folder that holds the rows of each batch, out of the attempts that were written to the end."""
+    found = ((batch, complete_folders(spark, f"{table}/{batch}", ATTEMPT)) for batch in batches)
+    return [f"{table}/{batch}/{attempts[0]}" for batch, attempts in found if attempts]
+
+
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed rows under `path` without attempt columns, or None if there are none."""
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
-    return df.drop(ATTEMPT)
+    """The rows of one batch of a table, or None if no attempt to write them came to its end."""
+    table, batch = path.rsplit("/", 1)
+    attempts = _complete_attempts(spark, table, [batch])
+    return spark.read.parquet(attempts[0]) if attempts else None
+
 
+def _stored(spark: SparkSession, table: str, before: int) -> DataFrame | None:
+    """The rows of all batches up to, not including, `before`, or None if there are none."""
+    attempts = _complete_attempts(spark, table, [f"{VERSION}={k}" for k in range(before)])
+    return spark.read.option("basePath", table).parquet(*attempts).drop(VERSION, ATTEMPT) if attempts else None
 
-def _write_once(df: DataFrame, path: str, partition: str | None = None, subpartition: str | None = None) -> None:
-    """Write the rows of one batch unless a committed attempt already holds them.
 
-    A replayed micro-batch carries the same rows, so a committed attempt is kept
-    as it is; an attempt cut off before its commit left only temporary files,
-    which readers ignore, and a fresh attempt folder is written beside it.
+def _write_once(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write the rows of one batch unless a complete attempt already holds them.
+
+    A replayed micro-batch carries the same rows, so a complete attempt is kept
+    as it is; one that was cut off is ignored by readers, and a fresh attempt
+    folder is written beside it. Rows of one storage partition are brought
+    together first, so the number of files follows the data; a partition too
+    large for one task is split.
     """
     if _committed(df.sparkSession, path) is None:
         writer = df.write.mode("errorifexists")
-        if partition is not None:
-            writer = writer.partitionBy(*[c for c in (partition, subpartition) if c is not None])
+        if partitions:
+            writer = df.hint("rebalance", *partitions).write.mode("errorifexists").partitionBy(*partitions)
         writer.parquet(f"{path}/{ATTEMPT}={new_version_name()}")
 
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest version of a table maintained by `refresh_version`, or None."""
-    try:
-        all_versions = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    newest = all_versions.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None
-    return _committed(spark, _version_path(table, newest))
+    batches = folders(spark, table, VERSION)
+    attempts = _complete_attempts(spark, table, sorted(batches, key=lambda name: int(name.partition("=")[2])))
+    return spark.read.parquet(attempts[-1]) if attempts else None
 
 
 def refresh_version(
@@ -134,8 +137,8 @@ def refresh_version(
     level under `partition`, for lookups that prune on it.
     """
     spark = batch_rows.sparkSession
-    _write_once(batch_rows, _version_path(seen, batch_id), partition, subpartition)
-    seen_rows = spark.read.parquet(seen).where(F.col(VERSION) <= batch_id)
+    _write_once(batch_rows, _version_path(seen, batch_id), *(c for c in (partition, subpartition) if c is not None))
+    seen_rows = _stored(spark, seen, batch_id + 1)
     touched = keys_of(batch_rows).distinct()
     if partition is not None:
         values = [r[0] for r in touched.select(partition).distinct().collect()]
@@ -143,7 +146,7 @@ def refresh_version(
         if None in values:
             wanted = wanted | F.col(partition).isNull()
         seen_rows = seen_rows.where(wanted)
-    fresh = recompute(seen_rows.drop(VERSION, ATTEMPT), touched)
+    fresh = recompute(seen_rows, touched)
     key_cols = touched.columns
     prev = _committed(spark, _version_path(table, batch_id - 1)) if batch_id > 0 else None
     if prev is None:
@@ -157,12 +160,12 @@ def refresh_version(
 # Stored events of the monthly stream are partitioned by their order's month and by a
 # hash bucket of the order id: a batch's payments find their orders by reading only
 # the buckets of their order ids, and a recompute reads only the touched months.
-ORDER_BUCKETS = 64
+ORDER_BUCKETS = 8
 
 
-def _event_stream(spark: SparkSession, orders_folder: str, payments_folder: str, orders_pattern, payments_pattern):
+def _event_stream(spark: SparkSession, orders_folder: str, payments_folder: str):
     """Orders and payments as one stream of keyed events, exact repeats removed."""
-    o = read_stream(spark, "shop_orders", orders_folder, orders_pattern).select(
+    o = read_stream(spark, "shop_orders", orders_folder).select(
         F.lit("o").alias("kind"),
         "order_id",
         F.lit(0).alias("seq"),
@@ -170,7 +173,7 @@ def _event_stream(spark: SparkSession, orders_folder: str, payments_folder: str,
         "order_purchase_timestamp",
         F.lit(None).cast("decimal(10,2)").alias("payment_value"),
     )
-    p = read_stream(spark, "order_payments", payments_folder, payments_pattern).select(
+    p = read_stream(spark, "order_payments", payments_folder).select(
         F.lit("p").alias("kind"),
         "order_id",
         F.col("payment_sequential").alias("seq"),
@@ -182,15 +185,6 @@ def _event_stream(spark: SparkSession, orders_folder: str, payments_folder: str,
     return events.withColumn("order_bucket", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int"))
 
 
-def _earlier_events(spark: SparkSession, seen: str, batch_id: int) -> DataFrame | None:
-    """Events stored by batches before `batch_id`, or None before the first commit."""
-    try:
-        stored = spark.read.parquet(seen)
-    except AnalysisException:
-        return None
-    return stored.where(F.col(VERSION) < batch_id).drop(VERSION, ATTEMPT)
-
-
 def _place_events(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     """The batch's events with the month of their order, ready to store.
 
@@ -204,7 +198,7 @@ def _place_events(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     orders = batch.where(F.col("kind") == "o").withColumn("order_month", month_key("order_purchase_timestamp"))
     pays = batch.where(F.col("kind") == "p")
     months = orders.select("order_id", "order_month")
-    earlier = _earlier_events(spark, seen, batch_id)
+    earlier = _stored(spark, seen, batch_id)
     claimed = None
     if earlier is not None:
         buckets = [r[0] for r in batch.select("order_bucket").distinct().collect()]
@@ -249,8 +243,6 @@ def monthly_revenue_stream(
     payments_folder: str,
     target: str,
     checkpoint: str,
-    orders_pattern: str | None = None,
-    payments_pattern: str | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Keep monthly paid orders and revenue of delivered orders up to date.
@@ -259,14 +251,17 @@ def monthly_revenue_stream(
     recomputes the months of the orders it touches, reading back only the stored
     events of those months.
     """
-    events = _event_stream(spark, orders_folder, payments_folder, orders_pattern, payments_pattern)
+    events = _event_stream(spark, orders_folder, payments_folder)
     seen = f"{target}_events"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        placed = _place_events(batch, seen, batch_id)
+        batch.persist()
+        placed = _place_events(batch, seen, batch_id).persist()
         refresh_version(
             placed, batch_id, seen, target, _monthly_keys, _monthly_recompute, partition="order_month", subpartition="order_bucket"
         )
+        placed.unpersist()
+        batch.unpersist()
 
     w = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     _run(w, available_now)
@@ -291,7 +286,6 @@ def seller_daily_sales_stream(
     folder: str,
     target: str,
     checkpoint: str,
-    pattern: str | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Keep per-seller daily item sales up to date as order items arrive.
@@ -300,7 +294,7 @@ def seller_daily_sales_stream(
     brought items for.
     """
     items = (
-        read_stream(spark, "order_items", folder, pattern)
+        read_stream(spark, "order_items", folder)
         .dropDuplicates(["order_id", "order_item_id"])
         .withColumn("sale_date", calendar_date("shipping_limit_date"))
     )
@@ -310,7 +304,9 @@ def seller_daily_sales_stream(
         return batch.select("seller_id", "sale_date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         refresh_version(batch, batch_id, seen, target, keys_of, _seller_day_recompute, partition="sale_date")
+        batch.unpersist()
 
     w = items.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     _run(w, available_now)

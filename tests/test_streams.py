@@ -1,11 +1,15 @@
 """Stream jobs: files arriving in several batches, repeats across batches, restarts."""
 
+import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from mercata import jobs
-from mercata.plans import trends
+from mercata.plans import delivery, trends
 from mercata.sources.tables import Marketplace
 from mercata.streaming import streams
 
@@ -101,3 +105,34 @@ def test_seller_daily_stream_over_batches_equals_batch(spark, scratch, sf001):
     )
     cols = ["seller_id", "sale_date", "items", "orders", "item_revenue", "freight_total"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_jobs_go_on_in_another_session(spark, scratch, sf0001):
+    names = ("shop_orders", "order_payments", "order_items")
+    tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet").distinct() for n in names}
+    base = tempfile.mkdtemp(dir=scratch)
+    root = f"{base}/data"
+    rows = []
+    for part in (0, 1):
+        # Tables are folders here, and the second session finds more files in them.
+        for name, df in tables.items():
+            df.where(F.pmod(F.crc32("order_id"), F.lit(2)) == part).write.mode("append").parquet(f"{root}/{name}.parquet")
+        run = subprocess.run(
+            [sys.executable, Path(__file__).with_name("restart_streams.py"), root, base],
+            env=os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}, capture_output=True, text=True, timeout=600,
+        )
+        rows.append([int(x) for x in run.stdout.split("rows")[-1].split()])
+    late = delivery.delivery_sla(Marketplace.read(spark, sf0001)).where("sla_status = 'Late'").count()
+    paid = trends.monthly_revenue_growth(Marketplace.read(spark, sf0001)).agg(F.sum("total_orders")).first()[0]
+    assert rows[1] == [tables["shop_orders"].count(), late, paid, tables["order_items"].count()]
+    assert all(0 < a < b for a, b in zip(*rows))
+
+
+def test_half_written_batches_are_ignored(spark, scratch, sf0001):
+    items = spark.read.parquet(f"{sf0001}/order_items.parquet").distinct()
+    base = tempfile.mkdtemp(dir=scratch)
+    # What a stop while part files are moved into place leaves behind: some rows and no marker.
+    items.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{base}/daily_items/batch_id=0/attempt=0")
+    land(items, f"{base}/items", "a")
+    got = streams.seller_daily_sales_stream(spark, f"{base}/items", f"{base}/daily", f"{base}/progress")
+    assert got.agg(F.sum("items")).first()[0] == items.count()
