@@ -1,11 +1,10 @@
 """Next-month forecast of delivered order volume from the monthly history.
 
-The monthly series is tiny (one row per month), so it is fitted with Spark's
-regression aggregates over a trailing window of months: a least-squares line
-through the last `window` complete months, alongside the naive last value and a
-three-month mean. The last month of the history is left out of the fit when it
-is incomplete, which is detected by its volume falling below half of the
-preceding month's (a partially loaded month, not a real collapse in demand).
+The monthly series is small (one row per month). A least-squares line goes
+through all complete months; a month is complete when orders of any status reach
+its last day. Where the history covers two years or more, the forecast is scaled
+by how the same calendar month stood to the line in earlier years. The last
+value and a three-month mean stand beside it for comparison.
 """
 
 from __future__ import annotations
@@ -27,31 +26,34 @@ def monthly_delivered_orders(t: Marketplace) -> DataFrame:
     )
 
 
-def monthly_order_forecast(t: Marketplace, window: int = 6) -> DataFrame:
-    """One row: the month forecast, the months used, and three forecasts of its orders."""
-    m = monthly_delivered_orders(t)
-    by_month = Window.orderBy("mi")
-    everything = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    m = (
-        m.withColumn("prev", F.lag("orders").over(by_month))
-        .withColumn("last_mi", F.max("mi").over(everything))
-        .withColumn("partial", (F.col("mi") == F.col("last_mi")) & (F.col("orders") * 2 < F.col("prev")))
-    )
-    full = m.where(~F.col("partial"))
-    recent = full.withColumn("rk", F.row_number().over(Window.orderBy(F.desc("mi")))).where(F.col("rk") <= window)
-    fit = recent.agg(
-        F.regr_slope("orders", "mi").alias("slope"),
-        F.regr_intercept("orders", "mi").alias("intercept"),
-        F.max("last_mi").alias("history_end"),
+def monthly_order_forecast(t: Marketplace) -> DataFrame:
+    """One row: the month after the last complete one, the months used, and three forecasts of its orders.
+
+    Without a complete month there is no row; a single one is its own forecast.
+    """
+    covered = t.orders.agg(F.max(F.to_date(TS)).alias("last_day"))
+    complete = F.last_day(F.make_date(F.col("y"), F.col("m"), F.lit(1))) <= F.col("last_day")
+    m = monthly_delivered_orders(t).join(F.broadcast(covered), complete)
+    everything = Window.orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    line = {
+        "slope": F.coalesce(F.regr_slope("orders", "mi").over(everything), F.lit(0.0)),
+        "mean": F.avg("orders").over(everything),
+        "middle": F.avg("mi").over(everything),
+        "target": F.max("mi").over(everything) + 1,
+        "months": F.count("mi").over(everything),
+    }
+    m = m.withColumns(line).withColumn("on_line", F.col("mean") + F.col("slope") * (F.col("mi") - F.col("middle")))
+    same_month = (F.col("mi") % 12 == F.col("target") % 12) & (F.col("on_line") > 0)
+    fit = m.groupBy("target", "months", "slope", "mean", "middle").agg(
         F.max_by("orders", "mi").alias("last_orders"),
-        F.avg(F.when(F.col("rk") <= 3, F.col("orders"))).alias("avg3"),
-        F.count(F.lit(1)).alias("months_used"),
+        F.avg(F.when(F.col("mi") >= F.col("target") - 3, F.col("orders"))).alias("avg3"),
+        F.avg(F.when(same_month, F.col("orders") / F.col("on_line"))).alias("season"),
     )
-    target = F.col("history_end") + 1
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * target, F.col("last_orders").cast("double"))
+    season = F.when(F.col("months") >= 24, F.coalesce("season", F.lit(1.0))).otherwise(1.0)
+    trend = (F.col("mean") + F.col("slope") * (F.col("target") - F.col("middle"))) * season
     return fit.select(
-        F.format_string("%04d-%02d", F.floor(target / 12), target % 12 + 1).alias("forecast_month"),
-        F.col("months_used").cast("bigint").alias("months_used"),
+        F.format_string("%04d-%02d", F.floor(F.col("target") / 12), F.col("target") % 12 + 1).alias("forecast_month"),
+        F.col("months").cast("bigint").alias("months_used"),
         F.col("last_orders").cast("bigint").alias("last_month_orders"),
         F.round("avg3", 1).alias("moving_avg_3_orders"),
         F.round(F.greatest(trend, F.lit(0.0)), 1).alias("trend_forecast_orders"),

@@ -14,12 +14,12 @@ of the seller table and never a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, month_key, pct, ratio, weighted_rank_score
 from mercata.functions.sql import DISTINCT_TABLES, half_up
-from mercata.operators.ranking import ranks_desc
+from mercata.operators.ranking import numbered_rows, ranks_desc
 from mercata.plans.delivery import LATE, ON_TIME, seller_delivery
 from mercata.sources.tables import Marketplace
 
@@ -128,8 +128,9 @@ def seller_rank_divergence(t: Marketplace) -> DataFrame:
 def seller_monthly_revenue(t: Marketplace) -> DataFrame:
     """Item revenue, orders and items per seller and purchase month, ranked within the month.
 
-    The rank window is partitioned by month, so each month's sellers are ranked
-    in their own task.
+    All rows are numbered in one distributed sort by month and revenue. A rank is
+    the first number of its revenue, counted from the first number of its month,
+    so no task has to hold all sellers of a month.
     """
     items = t.item_rows(SELLER, "price")
     orders = t.order_rows("order_purchase_timestamp")
@@ -142,8 +143,13 @@ def seller_monthly_revenue(t: Marketplace) -> DataFrame:
         F.sum("i").cast("bigint").alias("items"),
         F.sum("r").cast(MONEY).alias("item_revenue"),
     )
-    rank = F.rank().over(Window.partitionBy("order_month").orderBy(F.desc("item_revenue"))).cast("bigint")
-    return g.withColumn("month_rank", rank)
+    numbered, _ = numbered_rows(g, [F.col("order_month"), F.desc("item_revenue"), F.col(SELLER)], "__at")
+    first = numbered.groupBy("order_month", "item_revenue").agg(F.min("__at").alias("__first"))
+    month = numbered.groupBy(F.col("order_month").alias("__month")).agg(F.min("__at").alias("__start"))
+    same = F.col("__m").eqNullSafe(F.col("order_month")) & F.col("__r").eqNullSafe(F.col("item_revenue"))
+    first = first.withColumnsRenamed({"order_month": "__m", "item_revenue": "__r"})
+    ranked = numbered.join(first, same).join(month, F.col("__month").eqNullSafe(F.col("order_month")))
+    return ranked.select(*g.columns, (F.col("__first") - F.col("__start") + 1).cast("bigint").alias("month_rank"))
 
 
 def seller_performance_report(t: Marketplace) -> DataFrame:

@@ -20,6 +20,7 @@ from mercata.sources.schemas import DECLARED, REQUIRED
 from mercata.sources.versions import write_and_read
 
 CONFLICT_REASON = "key held by different rows"
+NO_KEY_REASON = "key incomplete"
 
 
 class LoadError(ValueError):
@@ -42,9 +43,11 @@ def read_raw(spark: SparkSession, source: str | DataFrame, table: str | None = N
         if table in DECLARED:
             reader = reader.schema(", ".join(f"{c} {t}" for c, t in DECLARED[table])).option("mode", "FAILFAST")
             reader = reader.option("enforceSchema", False)
-        else:
-            reader = reader.option("multiLine", True)
-        return reader.csv(source)
+            return reader.csv(source)
+        # With line feeds as the only line ends, comments keep theirs; the last column then ends in a carriage return where lines do.
+        df = reader.option("multiLine", True).option("escape", '"').option("lineSep", "\n").csv(source)
+        last = df.columns[-1]
+        return df.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), r"\r$", "")).withColumnRenamed(last, last.rstrip("\r"))
     return spark.read.parquet(source)
 
 
@@ -80,7 +83,7 @@ class Split:
 
 
 def split_conflicts(df: DataFrame, key: list[str]) -> Split:
-    """Keep one copy of exact repeats; quarantine every key held by different rows.
+    """Keep one copy of exact repeats; quarantine every key held by different rows, and rows with a null in their key.
 
     The per-key row count is an aggregate joined back on the key, so a key held
     by very many rows is combined map-side and split by adaptive skew handling,
@@ -88,10 +91,11 @@ def split_conflicts(df: DataFrame, key: list[str]) -> Split:
     """
     distinct = df.distinct()
     versions = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
-    tagged = distinct.join(versions, key).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = tagged.where(F.col("__versions") == 1).drop("__versions").select(*df.columns)
-    bad = tagged.where(F.col("__versions") > 1).drop("__versions").select(*df.columns)
-    return Split(kept, bad.withColumn("quarantine_reason", F.lit(CONFLICT_REASON)), tagged)
+    tagged = distinct.join(versions, key, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    reason = F.when(F.col("__versions").isNull(), NO_KEY_REASON).when(F.col("__versions") > 1, CONFLICT_REASON)
+    tagged_rows = tagged.select(*df.columns, reason.alias("quarantine_reason"))
+    kept = tagged_rows.where("quarantine_reason IS NULL").drop("quarantine_reason")
+    return Split(kept, tagged_rows.where("quarantine_reason IS NOT NULL"), tagged)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -130,5 +134,7 @@ def load_category_translation(spark: SparkSession, source: str | DataFrame, targ
 
 def load_reviews(spark: SparkSession, source: str | DataFrame, target: str) -> DataFrame:
     """Reviews with required order and score columns; exact repeats dropped, nothing else."""
-    df = typed(read_raw(spark, source, "order_reviews"), "order_reviews").distinct()
+    df = typed(read_raw(spark, source, "order_reviews"), "order_reviews")
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("review_creation_date", "review_answer_timestamp") if c in df.columns}
+    df = df.withColumns(times).distinct()
     return write_table(df, target).select("review_id", "order_id", "review_score", "review_creation_date").distinct()

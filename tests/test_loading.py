@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from mercata import jobs
-from mercata.sources import loading, merge
+from mercata.sources import loading, merge, versions
 from mercata.sources.schemas import ddl
 
 T = dt.datetime.fromisoformat
@@ -85,3 +85,46 @@ def test_reload_adds_a_version_and_deletes_nothing(spark, scratch):
     latest = loading.load_keyed(spark, raw.limit(1), "shop_orders", ["order_id"], target)
     assert set(first) < set(os.listdir(target))
     assert latest.count() == 1
+
+
+def test_rows_without_a_key_are_quarantined(spark, scratch):
+    raw = spark.createDataFrame([order("a"), order(None), order(None, status="shipped")], ddl("shop_orders"))
+    target = tempfile.mkdtemp(dir=scratch) + "/orders"
+    assert [r.order_id for r in loading.load_keyed(spark, raw, "shop_orders", ["order_id"], target).collect()] == ["a"]
+    held = spark.read.parquet(target + "_quarantine").collect()
+    assert [(r.order_id, r.quarantine_reason) for r in held] == [(None, loading.NO_KEY_REASON)] * 2
+
+
+def test_review_csv_keeps_comments(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    comment = 'bom "mesmo", gostei\r\nmuito'
+    quoted = comment.replace('"', '""')
+    with open(f"{folder}/reviews.csv", "wb") as f:
+        f.write(
+            "review_id,order_id,review_score,review_comment_message,review_creation_date\r\n"
+            f'r1,o1,5,"{quoted}",2018-01-02 00:00:00\r\nr2,o2,1,,2018-01-03 00:00:00\r\n'.encode()
+        )
+    got = loading.load_reviews(spark, f"{folder}/reviews.csv", f"{folder}/out").orderBy("review_id").collect()
+    assert [tuple(r) for r in got] == [("r1", "o1", 5, T("2018-01-02 00:00:00")), ("r2", "o2", 1, T("2018-01-03 00:00:00"))]
+    stored = versions.read_newest(spark, f"{folder}/out").where("review_id = 'r1'").first()
+    assert stored.review_comment_message == comment
+
+
+@pytest.mark.parametrize("table", ["customers", "order_items", "order_payments", "products"])
+def test_loads_keep_one_row_per_key(spark, sf0001, table):
+    raw = spark.read.parquet(f"{sf0001}/{'shop_customers' if table == 'customers' else table}.parquet")
+    assert getattr(jobs, f"load_{table}")(spark, sf0001).count() == raw.distinct().count()
+
+
+def test_merges_of_two_folders_stay_apart(spark, sf0001, sf001):
+    for folder in (sf001, sf0001, sf0001):
+        ids = spark.read.parquet(f"{folder}/shop_orders.parquet").select("order_id").distinct()
+        assert jobs.merge_order_updates(spark, folder).count() == ids.count()
+
+
+def test_half_written_versions_are_ignored(spark, scratch):
+    target = tempfile.mkdtemp(dir=scratch) + "/orders"
+    batch = spark.createDataFrame([order("a"), order("b")], ddl("shop_orders"))
+    merge.merge_orders(spark, target, batch)
+    batch.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/version=9-later")
+    assert merge.merge_orders(spark, target, batch.limit(1)).count() == 2
