@@ -129,11 +129,11 @@ def refresh_version(
     keys)` gives the table rows for those keys from all rows seen so far. Rows of
     the previous version with other keys are carried over unchanged.
 
-    With `partition`, a key column that the batch rows also carry and whose
-    values are calendar days or months, stored rows are partitioned by it and a
+    With `partition`, a column of `keys_of` that the batch rows also carry and whose
+    values are calendar months, stored rows are partitioned by it and a
     batch reads back only the partitions of the keys it touched, not every row
     seen so far. The touched values go to the driver as a filter; there is at
-    most one per calendar day in the batch. `subpartition` adds a second storage
+    most one per calendar month in the batch. `subpartition` adds a second storage
     level under `partition`, for lookups that prune on it.
     """
     spark = batch_rows.sparkSession
@@ -147,12 +147,12 @@ def refresh_version(
             wanted = wanted | F.col(partition).isNull()
         seen_rows = seen_rows.where(wanted)
     fresh = recompute(seen_rows, touched)
-    key_cols = touched.columns
     prev = _committed(spark, _version_path(table, batch_id - 1)) if batch_id > 0 else None
     if prev is None:
         nxt = fresh
     else:
-        kept = prev.join(touched, [prev[k].eqNullSafe(touched[k]) for k in key_cols], "left_anti")
+        keys = [k for k in touched.columns if k in prev.columns]
+        kept = prev.join(touched, [prev[k].eqNullSafe(touched[k]) for k in keys], "left_anti")
         nxt = kept.unionByName(fresh)
     _write_once(nxt, _version_path(table, batch_id))
 
@@ -269,7 +269,7 @@ def monthly_revenue_stream(
 
 
 def _seller_day_recompute(seen_rows: DataFrame, keys: DataFrame) -> DataFrame:
-    items = seen_rows.join(keys, ["seller_id", "sale_date"], "left_semi")
+    items = seen_rows.join(keys.select("seller_id", "sale_date").distinct(), ["seller_id", "sale_date"], "left_semi")
     per_order = items.groupBy("seller_id", "sale_date", "order_id").agg(
         F.count(F.lit(1)).alias("i"), F.sum("price").alias("r"), F.sum("freight_value").alias("f")
     )
@@ -290,22 +290,23 @@ def seller_daily_sales_stream(
 ) -> DataFrame:
     """Keep per-seller daily item sales up to date as order items arrive.
 
-    Seen items are stored by sale date, so a batch re-reads only the days it
-    brought items for.
+    Seen items are stored by month of sale, so a batch re-reads only the months
+    it brought items for.
     """
     items = (
         read_stream(spark, "order_items", folder)
         .dropDuplicates(["order_id", "order_item_id"])
         .withColumn("sale_date", calendar_date("shipping_limit_date"))
+        .withColumn("sale_month", month_key("shipping_limit_date"))
     )
     seen = f"{target}_items"
 
     def keys_of(batch: DataFrame) -> DataFrame:
-        return batch.select("seller_id", "sale_date")
+        return batch.select("seller_id", "sale_date", "sale_month")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        refresh_version(batch, batch_id, seen, target, keys_of, _seller_day_recompute, partition="sale_date")
+        refresh_version(batch, batch_id, seen, target, keys_of, _seller_day_recompute, partition="sale_month")
         batch.unpersist()
 
     w = items.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
