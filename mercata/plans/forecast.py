@@ -1,8 +1,8 @@
 """Next-month forecast of delivered order volume from the monthly history.
 
 The monthly series is small (one row per month). A least-squares line goes
-through all complete months; a month is complete when orders of any status reach
-its last day. Where the history covers two years or more, the forecast is scaled
+through all complete months; a month is complete when the records reach its last
+day and the latest delivery date that its delivered orders were promised. Where the history covers two years or more, the forecast is scaled
 by how the same calendar month stood to the line in earlier years. The last
 value and a three-month mean stand beside it for comparison.
 """
@@ -16,12 +16,14 @@ from mercata.functions.expressions import month_key
 from mercata.plans.trends import TS
 from mercata.sources.tables import Marketplace
 
+PROMISED = "order_estimated_delivery_date"
+
 
 def monthly_delivered_orders(t: Marketplace) -> DataFrame:
     return (
-        t.delivered_orders(TS)
+        t.delivered_orders(TS, PROMISED)
         .groupBy(F.year(TS).alias("y"), F.month(TS).alias("m"), month_key(TS).alias("order_month"))
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.to_date(F.max(PROMISED)).alias("promised"))
         .withColumn("mi", F.col("y") * 12 + F.col("m") - 1)
     )
 
@@ -31,8 +33,8 @@ def monthly_order_forecast(t: Marketplace) -> DataFrame:
 
     Without a complete month there is no row; a single one is its own forecast.
     """
-    covered = t.orders.agg(F.max(F.to_date(TS)).alias("last_day"))
-    complete = F.last_day(F.make_date(F.col("y"), F.col("m"), F.lit(1))) <= F.col("last_day")
+    covered = t.orders.agg(F.to_date(F.max(F.greatest(TS, "order_delivered_customer_date"))).alias("last_day"))
+    complete = F.greatest(F.last_day(F.make_date(F.col("y"), F.col("m"), F.lit(1))), "promised") <= F.col("last_day")
     m = monthly_delivered_orders(t).join(F.broadcast(covered), complete)
     everything = Window.orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     line = {
