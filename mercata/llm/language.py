@@ -83,7 +83,7 @@ class LanguageModel:
     cost: np.ndarray
 
     def phrases(self, texts: Texts) -> np.ndarray:
-        """Phrases per row and language, times the bits that point to a place in the language's known text."""
+        """Phrases per row and language, times the bits that each costs in that language."""
         data, bounds = letters(texts)
         symbols = self.codes[data]
         size = np.diff(bounds)
@@ -105,15 +105,17 @@ class LanguageModel:
 
 
 def fit_language_model(sample: pa.Table) -> LanguageModel:
-    """Builds the automata from a table of (text, lang); languages are cut to the same length of known text."""
+    """Builds the automata from a table of (text, lang).
+
+    A phrase costs the bits that name its place in the language's known text and the symbol that ends it. So languages with more
+    known text, and longer phrases, have no advantage, and one with hardly any does not win by cheap phrases of one symbol.
+    """
     known: dict[str, np.ndarray] = {}
     for name in sorted(set(sample["lang"].to_pylist())):
         rows = sample.filter(pa.compute.equal(sample["lang"], name))["text"].combine_chunks()
         data = [letters(texts)[0] for texts in slices(rows)]
         if sum(map(len, data)):
             known[name] = np.concatenate(data)
-    shortest = min(map(len, known.values()), default=0)
-    known = {name: data[:shortest] for name, data in known.items()}
     common = [b for b, _ in Counter(np.concatenate(list(known.values())).tolist()).most_common(SYMBOLS - 1)] if known else []
     codes = np.full(256, SYMBOLS - 1, np.int32)
     codes[common] = np.arange(len(common))
@@ -131,7 +133,8 @@ def fit_language_model(sample: pa.Table) -> LanguageModel:
         starts.append(base)
         base += len(moves)
     table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
-    return LanguageModel(list(known), codes, table, np.array(starts, np.int32), np.full(len(known), log2(shortest + 1)))
+    cost = np.array([log2((len(data) + 1) * SYMBOLS) for data in known.values()])
+    return LanguageModel(list(known), codes, table, np.array(starts, np.int32), cost)
 
 
 def language_sample(docs: DataFrame, where: Column, rows: int, chars: int) -> pa.Table:

@@ -2,9 +2,13 @@
 
 import gzip
 import os
+from operator import eq
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from mercata.llm.archives import read_archives, record, salvage, write_archives
-from mercata.llm.language import identify_languages
+from mercata.llm.language import fit_language_model, identify_languages, predict
 from mercata.llm.main_text import extract_main_text
 from mercata.llm.toxicity import score_toxicity
 
@@ -17,6 +21,16 @@ def test_languages_of_held_out_documents(spark, sf001, no_docs):
     assert identify_languages(no_docs).count() == 0
 
 
+def test_a_language_with_hardly_any_text_weakens_only_itself(sf001):
+    known = pq.read_table(f"{sf001}/documents.parquet", columns=["text", "lang"]).drop_null()
+    sample, rest = known.slice(0, 400), known.slice(400)
+    for rare in ("ok", "!!x", "kvik brun reven hopper over den late hunden"):
+        model = fit_language_model(pa.concat_tables([sample, pa.table({"text": [rare], "lang": ["aa"]}, sample.schema)]))
+        found = predict(rest["text"].combine_chunks(), model)[0]
+        assert sum(map(eq, found.to_pylist(), rest["lang"].to_pylist())) >= 0.98 * len(rest) > 0
+    assert predict(pa.array([rare]), model)[0].to_pylist() == ["aa"]
+
+
 def test_texts_without_letters_have_no_language(stored):
     rows = [(k, f"plain words number {k} in a row", "en") for k in range(30)] + [(100, None, "en"), (101, "", None), (102, "12 + 3", None), (103, "мир", None)]
     found = {r.doc_id: r.lang_pred for r in identify_languages(stored(rows, "doc_id long, text string, lang string")).collect()}
