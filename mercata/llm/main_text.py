@@ -24,7 +24,9 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""(?i)\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 #: Elements whose content is never text of the page.
-SILENT = set("script style noscript template head title svg math iframe object select textarea button".split())
+SILENT = set("script style noscript template title svg math iframe object select textarea button".split())
+#: Of these, elements whose content has no tags and goes on to their own closing tag.
+RAW = {"script", "style", "title", "textarea", "iframe"}
 #: Elements that stand inside a line of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br input".split()
@@ -44,6 +46,14 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
     stack: list[tuple[str, str, bool]] = []
     text: list[str] = []
     silent, at = None, 0
+    ends: dict[str, int] = {}
+
+    def end_of(tag: str) -> int:
+        """Where the next closing tag of an element begins, or the length of the page if there is none."""
+        if ends.get(tag, -1) < at:
+            found = re.compile(rf"(?i)</{tag}(?=[\s/>])").search(html, at)
+            ends[tag] = found.start() if found else len(html)
+        return ends[tag]
 
     def end_block() -> Iterator[tuple[str, str, bool]]:
         joined = " ".join(unescape("".join(text)).split())
@@ -51,24 +61,33 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
         if joined:
             yield (stack[-1][1], joined, stack[-1][2]) if stack else ("", joined, False)
 
-    for token in TOKEN.finditer(html):
+    while token := TOKEN.search(html, at):
         if silent is None:
             text.append(html[at : token.start()])
         at = token.end()
         if token[2] is None:
             continue
         closing, tag = token[1], token[2].lower()
+        if tag in RAW:
+            # Without a closing tag the rest of the page is code, but not a title or a frame.
+            if not closing and (end_of(tag) < len(html) or tag in ("script", "style")):
+                at = end_of(tag)
+            continue
         if silent is not None:
             silent = None if closing and tag == silent else silent
             continue
         if tag in SILENT:
-            silent = None if closing else tag
+            empty = tag in ("svg", "math") and token[3].endswith("/")
+            silent = None if closing or empty or end_of(tag) == len(html) else tag
             continue
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
             continue
         yield from end_block()
+        if tag == "head":
+            # Its closing tag may be left out, and all that it may hold is silent by itself.
+            continue
         if closing:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from mercata.llm.archives import read_archives, record, salvage, write_archives
 from mercata.llm.language import fit_language_model, identify_languages, predict
-from mercata.llm.main_text import extract_main_text
+from mercata.llm.main_text import blocks, extract_main_text
 from mercata.llm.toxicity import score_toxicity
 
 
@@ -80,3 +80,12 @@ def test_main_text_leaves_out_what_repeats_on_a_site(stored):
     found = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(stored(rows, "page_id long, url string, html string")).collect()}
     assert found[7] == ("Story 7\n\nCafé & number 7 bold", 29)
     assert found[98] == ("", 0) and found[99] == ("a\n\nb", 4) and len(found) == 32
+
+
+def test_elements_that_are_not_closed_hide_no_text():
+    for start in (
+        "<head><title>t</title><body>", "<head><title>t</title></head>", "<script>for(i=0;i<n;i++)f()</script>", "<svg viewBox='0 0 1 1'/>",
+        "<select><option>x</select>", "<button>", "<title>", "<svg><style>a<b{}</style></svg>",
+    ):
+        assert [text for _, text, _ in blocks(f"<html>{start}<p>Story</p><script>x</script>")][-1] == "Story"
+    assert list(blocks("<script>x = '<p>code</p>'")) == []
