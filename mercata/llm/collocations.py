@@ -156,7 +156,7 @@ def counted(lang: str, phrases: pa.Array, words: int, n: np.ndarray) -> pa.Recor
 
 
 def find_collocations(
-    docs: DataFrame, longest: int = 3, support: int = 10, top: int = 2000, filter_bits: int = 28, shard_bytes: int = 16 << 20
+    docs: DataFrame, longest: int = 3, support: int = 10, top: int = 2000, filter_bits: int = 28, shard_bytes: int = 8 << 20
 ) -> DataFrame:
     """The phrases of 2 to `longest` words of each language (text, lang) that hold together best.
 
