@@ -79,6 +79,12 @@ def exact_avg(c: str | Column, places: int) -> Column:
     return ratio(F.sum(x.cast("decimal(20,2)")), F.count(x), places)
 
 
+def full_zip(zip_prefix: str | Column) -> Column:
+    """A zip prefix without spaces around it and with the leading zeros it may have lost."""
+    trimmed = F.trim(col(zip_prefix))
+    return F.when(F.length(trimmed) < 5, F.lpad(trimmed, 5, "0")).otherwise(trimmed)
+
+
 def money(c: str | Column) -> Column:
     return col(c).cast(MONEY)
 

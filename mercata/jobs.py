@@ -12,7 +12,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.plans import approx, audits, categories, customers, delivery, forecast, operations, risk, sellers, trends
+from mercata.plans import (
+    approx, audits, behaviour, categories, complaints, customers, delivery, facts, forecast, locations, operations, products, repurchase, risk, sellers, trends,
+)
 from mercata.sources import catalog, loading, merge
 from mercata.streaming import streams
 from mercata.sources.tables import TABLE_KEYS, Marketplace, read_table
@@ -364,3 +366,40 @@ def review_response_time(spark: SparkSession, root: str) -> DataFrame:
 
 def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     return operations.freight_share_by_state(_t(spark, root))
+
+
+def zip_region_delivery_promises(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.zip_region_delivery_promises(_t(spark, root))
+
+
+# ---- products, buyers and reviews ------------------------------------------------------
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products.products_bought_together(_t(spark, root))
+
+
+def product_revenue_classes(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_revenue_classes(_t(spark, root))
+
+
+def customer_behaviour_groups(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.customer_behaviour_groups(_t(spark, root))
+
+
+def customer_location_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the dated history of where each person lived."""
+    return locations.customer_location_history(_t(spark, root), target or f"{_warehouse(spark)}/history/customer_locations-{_tag(root)}")
+
+
+def repeat_purchase_model(spark: SparkSession, root: str) -> DataFrame:
+    return repurchase.repeat_purchase_model(_t(spark, root))
+
+
+def low_review_words(spark: SparkSession, root: str) -> DataFrame:
+    return complaints.low_review_words(_t(spark, root))
+
+
+def build_order_facts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild the reporting table of orders, stored by purchase month."""
+    return facts.build_order_facts(_t(spark, root), target or f"{_warehouse(spark)}/reports/order_facts-{_tag(root)}")

@@ -73,6 +73,14 @@ def numbered_rows(df: DataFrame, order: Sequence[Column], name: str = POSITION)
     return chunks.withColumn(name, offset + local).drop(_CHUNK), total
 
 
+def running_total(df: DataFrame, order: Sequence[Column], weight: Column, name: str) -> tuple[DataFrame, int]:
+    """Add `name`, the sum of the whole numbers `weight` from the first row in `order` to this one, and return the grand total."""
+    chunks = _chunks(df, order)
+    offset, total = _offsets(chunks, weight)
+    local = F.sum(weight).over(Window.partitionBy(_CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return chunks.withColumn(name, offset + local).drop(_CHUNK), total
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = POSITION) -> DataFrame:
     return numbered_rows(df, order, name)[0]
 
@@ -157,8 +165,10 @@ def equal_tiles_desc(df: DataFrame, value: str, key: str, k: int, name: str) ->
     return numbered.withColumn(name, tile_of(F.col(POSITION), F.lit(total), k)).drop(POSITION)
 
 
-def lag_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """`value` of the previous row of the same key in `order` (SQL LAG over PARTITION BY keys).
+def lag_in_sequence(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, ahead: bool = False
+) -> DataFrame:
+    """`value` of the previous row of the same key in `order` (SQL LAG over PARTITION BY keys), or of the next one with `ahead`.
 
     Rows are range-partitioned on (keys, order), so one key holding a third of
     all rows is spread over many chunks instead of one window task. Within a
@@ -167,12 +177,15 @@ def lag_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
     the same key. That boundary table has one row per chunk and is broadcast.
     `order` must make the order total within each key.
     """
-    sort = [F.col(c) for c in (*keys, *order)]
+    fields = [F.col(c) for c in (*keys, *order)]
+    sort = [f.desc() for f in fields] if ahead else fields
     chunks = _chunks(df, sort)
-    within = Window.partitionBy(_CHUNK, *keys).orderBy(*[F.col(c) for c in order])
+    within = Window.partitionBy(_CHUNK, *keys).orderBy(*sort[len(keys) :])
     local = chunks.withColumn(name, F.lag(value).over(within)).withColumn("__first", F.row_number().over(within) == 1)
     last_of_chunk = chunks.groupBy(_CHUNK).agg(
-        F.max_by(F.struct(*[F.col(k) for k in keys], F.col(value).alias("__val")), F.struct(*sort)).alias("__last")
+        (F.min_by if ahead else F.max_by)(
+            F.struct(*[F.col(k) for k in keys], F.col(value).alias("__val")), F.struct(*fields)
+        ).alias("__last")
     )
     prev = last_of_chunk.select(
         F.col(_CHUNK).alias("__c"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercata.functions.expressions import calendar_date, days_between, exact_avg, pct
+from mercata.functions.expressions import calendar_date, days_between, exact_avg, full_zip, pct, ratio
 from mercata.functions.sql import DISTINCT_TABLES, half_up
 from mercata.sources.tables import Marketplace
 
@@ -278,3 +278,40 @@ k AS (SELECT CASE WHEN count(*) >= 2 AND stddev_pop(delay_days) > 0 AND stddev_p
 SELECT sla_status, count(*) AS reviewed_orders, round(avg(s), 2) AS avg_review_score, (SELECT r FROM k) AS delay_score_correlation
 FROM j GROUP BY 1
 """
+
+
+def zip_region_delivery_promises(t: Marketplace, share: int = 95) -> DataFrame:
+    """Per postal region, the time promised and the days within which `share` percent of its orders arrived.
+
+    Orders are counted per region and number of days first. A region's percentile then comes from at
+    most a few thousand counts, however many orders it has.
+    """
+    region = F.substring(full_zip("customer_zip_code_prefix"), 1, 2).alias("zip_region")
+    orders = sla_frame(t, "customer_id").where(F.col(_DELIVERED_AT).isNotNull()).join(t.customer_rows("customer_zip_code_prefix"), "customer_id")
+    by_days = orders.groupBy(region, "delivery_days").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("delay_days") > 0, 1)).alias("late"), F.sum(days_between(_PROMISED, _PURCHASED)).alias("promised")
+    )
+    whole = Window.partitionBy("zip_region")
+    reached = F.sum("n").over(whole.orderBy("delivery_days")) * 100 >= F.sum("n").over(whole) * share
+    regions = by_days.withColumn("kept", F.when(reached, F.col("delivery_days"))).groupBy("zip_region").agg(
+        F.sum("n").alias("delivered_orders"), F.sum("late").alias("late"), F.sum("promised").alias("promised"), F.min("kept").alias("required_days")
+    )
+    return regions.select(
+        "zip_region",
+        "delivered_orders",
+        pct("late", "delivered_orders", 2).cast("double").alias("late_pct"),
+        ratio("promised", "delivered_orders", 2).cast("double").alias("avg_promised_days"),
+        "required_days",
+    )
+
+
+ZIP_REGION_DELIVERY_PROMISES_SQL = f"""
+WITH {DISTINCT_TABLES},
+d AS (SELECT left(CASE WHEN length(trim(customer_zip_code_prefix)) < 5 THEN lpad(trim(customer_zip_code_prefix), 5, '0') ELSE trim(customer_zip_code_prefix) END, 2) AS zip_region,
+             date_diff('day', order_purchase_timestamp::DATE, order_delivered_customer_date::DATE) AS days,
+             date_diff('day', order_purchase_timestamp::DATE, order_estimated_delivery_date::DATE) AS promised
+      FROM o JOIN c USING (customer_id) WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL)
+SELECT zip_region, count(*) AS delivered_orders, {half_up('100 * count(*) FILTER (days > promised)', 'count(*)', 2)} AS late_pct,
+       {half_up('sum(promised)', 'count(*)', 2)} AS avg_promised_days, quantile_disc(days, 0.95) AS required_days
+FROM d GROUP BY 1
+"""

@@ -23,10 +23,10 @@ def new_version_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table: str) -> str:
-    """Write `df` as a new version of `table`; returns the version's folder."""
+def write_version(df: DataFrame, table: str, by: str | None = None) -> str:
+    """Write `df` as a new version of `table`, with a folder for each value of the column `by` if given; returns the version's folder."""
     path = f"{table.rstrip('/')}/{VERSION}={new_version_name()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=by)
     return path
 
 
@@ -60,6 +60,6 @@ def read_newest(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_and_read(df: DataFrame, table: str) -> DataFrame:
+def write_and_read(df: DataFrame, table: str, by: str | None = None) -> DataFrame:
     """Write a new version of `table` and return it as stored."""
-    return df.sparkSession.read.parquet(write_version(df, table))
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, table, by)).select(*df.columns)

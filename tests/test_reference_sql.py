@@ -4,7 +4,7 @@ import pytest
 
 from helpers import duckdb_rows, spark_rows
 from mercata import jobs
-from mercata.plans import audits, categories, customers, delivery, operations, sellers, trends
+from mercata.plans import audits, categories, complaints, customers, delivery, facts, locations, operations, products, sellers, trends
 
 CASES = {
     "monthly_revenue_growth": (jobs.monthly_revenue_growth, trends.MONTHLY_REVENUE_GROWTH_SQL),
@@ -51,6 +51,12 @@ CASES = {
     "order_status_funnel": (jobs.order_status_funnel, operations.ORDER_STATUS_FUNNEL_SQL),
     "review_response_time": (jobs.review_response_time, operations.REVIEW_RESPONSE_TIME_SQL),
     "freight_share_by_state": (jobs.freight_share_by_state, operations.FREIGHT_SHARE_BY_STATE_SQL),
+    "products_bought_together": (jobs.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "product_revenue_classes": (jobs.product_revenue_classes, products.PRODUCT_REVENUE_CLASSES_SQL),
+    "customer_location_history": (jobs.customer_location_history, locations.CUSTOMER_LOCATION_HISTORY_SQL),
+    "zip_region_delivery_promises": (jobs.zip_region_delivery_promises, delivery.ZIP_REGION_DELIVERY_PROMISES_SQL),
+    "low_review_words": (jobs.low_review_words, complaints.LOW_REVIEW_WORDS_SQL),
+    "build_order_facts": (jobs.build_order_facts, facts.BUILD_ORDER_FACTS_SQL),
 }
 
 
