@@ -2,14 +2,17 @@
 
 import gzip
 import os
+import random
+from math import log
 from operator import eq
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pytest import approx
 
 from mercata.llm.archives import read_archives, record, salvage, write_archives
 from mercata.llm.language import fit_language_model, identify_languages, predict
-from mercata.llm.main_text import blocks, extract_main_text
+from mercata.llm.main_text import extract_main_text, node_importance, read_page
 from mercata.llm.toxicity import score_toxicity
 
 
@@ -87,5 +90,53 @@ def test_elements_that_are_not_closed_hide_no_text():
         "<head><title>t</title><body>", "<head><title>t</title></head>", "<script>for(i=0;i<n;i++)f()</script>", "<svg viewBox='0 0 1 1'/>",
         "<select><option>x</select>", "<button>", "<title>", "<svg><style>a<b{}</style></svg>",
     ):
-        assert [text for _, text, _ in blocks(f"<html>{start}<p>Story</p><script>x</script>")][-1] == "Story"
-    assert list(blocks("<script>x = '<p>code</p>'")) == []
+        assert [text for _, text in read_page(f"<html>{start}<p>Story</p><script>x</script>")][-1] == "Story"
+    assert list(read_page("<script>x = '<p>code</p>'")) == []
+
+
+def words(rng, n):
+    return " ".join(f"w{rng.randrange(500)}" for _ in range(n)).capitalize() + "."
+
+
+def main_texts(stored, pages):
+    rows = [(k, f"http://site.example/{k}", html) for k, html in enumerate(pages)]
+    return [r.text for r in sorted(extract_main_text(stored(rows, "page_id long, url string, html string")).collect())]
+
+
+def test_copied_articles_keep_their_text(stored):
+    rng = random.Random(1)
+    stories = [f"{words(rng, 30)}\n\n{words(rng, 40)}" for _ in range(4)]
+    page = "<body><div class=x>Written by our team</div><div class=story><p>{}</p></div><p>{}</p></body>"
+    pages = [page.format("</p><p>".join(story.split("\n\n")), f"{k} readers") for story in stories for k in range(25)]
+    assert main_texts(stored, pages) == [f"{story}\n\n{k} readers" for story in stories for k in range(25)]
+    assert main_texts(stored, pages[:25]) == [f"Written by our team\n\n{stories[0]}\n\n{k} readers" for k in range(25)]
+
+
+def test_headings_and_words_that_recur_in_articles_stay(stored):
+    rng = random.Random(2)
+    parts = [[words(rng, 30) for _ in range(2)] for _ in range(40)]
+    page = "<main><div class=top><h2>Ingredients</h2></div><ul><li>Salt<li>{}</ul><div><h2>Method</h2><p>{}</div></main><div><h3>Latest</h3><p>Visit us</p></div>"
+    assert main_texts(stored, [page.format(*x) for x in parts]) == [f"Ingredients\n\nSalt\n\n{a}\n\nMethod\n\n{b}" for a, b in parts]
+
+
+def test_names_of_layouts_hide_nothing(stored):
+    rng = random.Random(3)
+    story = words(rng, 20)
+    for start, end in (
+        ("<body class='right-sidebar'>", ""), ("<body class='comments-open no-sidebar'><article class='category-social'>", "</article>"),
+        ("<form id=aspnet><div class='has-sidebar'><h1>T</h1>", "</div></form>"), ("<header><h1>Site</h1></header><div class='sidebar-left'><article>", "</article></div>"),
+    ):
+        assert main_texts(stored, [f"{start}<p>{story}</p><div class=sidebar><p>Ad</p></div>{end}<div class=comments><p>Hi"])[0].replace("T\n\n", "") == story
+
+
+def test_importance_matches_a_plain_computation(stored):
+    pages = [("a", k, [(1, True, k % 3), (1, False, 100 + k), (1, False, 7), (2, True, 1), (2, False, 7)]) for k in range(12)] + [("b", 0, [(1, True, 5), (1, False, 9)])]
+    found = {(r.host, r.node): r.importance for r in node_importance(stored(pages, "host string, main long, entries array<struct<node: long, style: boolean, value: long>>")).collect()}
+    content = 1 - (12 * log(1) + log(12)) / 13 / log(16)
+    assert found["a", 1] == approx((1 - 0.9**3) * -sum(4 / 12 * log(4 / 12, 12) for _ in range(3)) + 0.9**3 * content)
+    assert found["a", 2] == approx(0.9 * (1 - log(12) / log(16)))
+    assert found["b", 1] == approx(1)
+
+
+def test_very_deep_pages_are_read():
+    assert [text for _, text in read_page("<div>" * 50_000 + "deep" + "</div>" * 50_000)] == ["deep"]
