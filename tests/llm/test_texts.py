@@ -41,7 +41,31 @@ def test_questions_are_found_with_other_numbers_and_names(stored):
     assert found == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: []}
     assert sorted(r.doc_id for r in remove_contaminated(docs, benchmark).collect()) == [2, 3, 4, 5]
     assert find_contamination(docs, benchmark.filter("item_id > 8")).filter("contaminated").count() == 0
-    assert find_contamination(docs, benchmark, block=1).filter("contaminated").count() == 2
+    assert find_contamination(docs, benchmark, bits=6).filter("contaminated").count() == 2
+
+
+def test_short_edited_and_partial_questions_are_found(stored):
+    rng = random.Random(7)
+    long = sentence(rng, 500)
+    items = [(1, QUESTION), (2, "What is 12 + 30 * 4?"), (3, long), (4, "Why?"), (5, "Name 3 primes")]
+    own = long.split()
+    texts = [
+        QUESTION.replace("and Anna", "and then Anna"), f"{sentence(rng, 30)} what is 12 + 30 * 4 {sentence(rng, 30)}", "What is 12 + 30 * 5?",
+        f"{sentence(rng, 90)} {' '.join(own[100:300])} {sentence(rng, 90)}", "why", f"Why? {sentence(rng, 9)}", " ".join(own[7:21]), " ".join(own[7:22]),
+        f"{QUESTION} {sentence(rng, 200)} {QUESTION.replace('40', '60')}", f"{QUESTION.replace('40', '60')} {sentence(rng, 200)} {QUESTION.replace('40', '70')}",
+    ]
+    docs = stored(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r["items"] for r in find_contamination(docs, stored(items, "item_id long, text string")).collect()}
+    assert found == {0: [1], 1: [2], 2: [], 3: [3], 4: [4], 5: [], 6: [], 7: [3], 8: [1], 9: [1]}
+
+
+def test_contamination_of_odd_tables(stored, no_docs):
+    items = stored([(7, QUESTION, 1)], "item_id long, text string, doc_id int")
+    assert find_contamination(no_docs, items).count() == 0 and remove_contaminated(no_docs, items).count() == 0
+    rows = [(1, QUESTION, 5, "a"), (1, QUESTION, 5, "a"), (None, QUESTION, 6, "b"), (2, None, None, None), (3, "fine", 7, "c")]
+    docs = stored(rows, "doc_id long, text string, size int, items string")
+    assert sorted((str(r.doc_id), r["items"]) for r in find_contamination(docs, items).collect()) == [("1", [7]), ("1", [7]), ("2", []), ("3", []), ("None", [7])]
+    assert sorted(tuple(r) for r in remove_contaminated(docs, items).collect()) == [(2, None, None, None), (3, "fine", 7, "c")]
 
 
 def test_licences_are_reported_with_their_spans(stored):
