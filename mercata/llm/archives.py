@@ -1,7 +1,8 @@
 """Web archives: writes pages as WARC records, and reads archives back even where they are damaged.
 
 Each record is a gzip member of its own. The reader checks every member and record. After a failed check it looks for the next
-member or version line from which a valid record can be read, goes on from there, and reports the bytes in between.
+member or version line from which a valid record can be read, goes on from there, and reports the bytes in between. A damaged member
+that holds several records loses only those that the damage reaches.
 """
 
 from __future__ import annotations
@@ -93,15 +94,28 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, records_per_
     lines.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def inflate(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at a place, and where it ends. Raises zlib.error if a check fails."""
+def inflate(data: memoryview, at: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at a place, where it ends, and what is wrong with it, if anything.
+
+    Of a damaged or cut member, the content is what comes before the damage.
+    """
     unpacker, parts = zlib.decompressobj(31), []
     while not unpacker.eof:
         if at >= len(data):
-            raise zlib.error("the member is cut short")
-        parts.append(unpacker.decompress(data[at : at + STEP]))
+            return b"".join(parts), at, "the member is cut short"
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at : at + STEP]))
+        except zlib.error as error:
+            # A failed step gives nothing, so it is taken again byte by byte.
+            for k in range(at, min(at + STEP, len(data))):
+                try:
+                    parts.append(before.decompress(data[k : k + 1]))
+                except zlib.error:
+                    break
+            return b"".join(parts), at, str(error)
         at = min(at + STEP, len(data))
-    return b"".join(parts), at - len(unpacker.unused_data)
+    return b"".join(parts), at - len(unpacker.unused_data), ""
 
 
 def parse_record(data: bytes | memoryview, at: int) -> tuple[dict, int]:
@@ -145,32 +159,59 @@ def describe(fields: dict) -> dict:
     }
 
 
+def read_member(content: bytes) -> Iterator[tuple[int, int, dict | str]]:
+    """The valid records in the content of a member in order, with where they begin and end, and between them the first problem of each gap."""
+    at, gap, problem = 0, None, ""
+    while at < len(content):
+        try:
+            fields, end = parse_record(content, at)
+        except ValueError as error:
+            if gap is None:
+                gap, problem = at, str(error)
+            following = VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if gap is not None:
+            yield gap, at, problem
+            gap = None
+        yield at, end, describe(fields)
+        at = end
+    if gap is not None:
+        yield gap, len(content), problem
+
+
 def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive in order, and the gaps between them with the first problem met in each."""
+    """All valid records of an archive in order, and the gaps between them with the first problem met in each.
+
+    Gaps are given by their bytes in the archive. One inside a sound gzip member has the bytes of the member, and its problem tells which part of the content is lost.
+    """
     view, at, gap, problem = memoryview(data), 0, None, ""
     while at < len(data):
-        found = []
-        try:
-            if data.startswith(MEMBER, at):
-                content, end = inflate(view, at)
-                inner = 0
-                while inner < len(content):
-                    fields, inner = parse_record(content, inner)
-                    found.append(describe(fields))
-            else:
+        found, failed = [], ""
+        if data.startswith(MEMBER, at):
+            content, end, failed = inflate(view, at)
+            for start, stop, row in read_member(content):
+                if isinstance(row, dict):
+                    found.append(row)
+                elif not failed or stop < len(content):
+                    found.append({"problem": f"{row}, in bytes {start} to {stop} of the content"})
+        else:
+            try:
                 fields, end = parse_record(view, at)
                 found.append(describe(fields))
-        except (zlib.error, ValueError) as error:
+            except ValueError as error:
+                failed = str(error)
+        if gap is not None and (found or not failed):
+            yield {"start": gap, "end": at, "problem": problem}
+            gap = None
+        yield from ({"start": at, "end": at if failed else end} | row for row in found)
+        if failed:
             if gap is None:
-                gap, problem = at, str(error)
+                gap, problem = at, failed
             following = START.search(data, at + 1)
             at = following.start() if following else len(data)
-            continue
-        if gap is not None:
-            yield {"start": gap, "end": at, "problem": problem}
-            gap = None
-        yield from ({"start": at, "end": end} | x for x in found)
-        at = end
+        else:
+            at = end
     if gap is not None:
         yield {"start": gap, "end": len(data), "problem": problem}
 
@@ -202,5 +243,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archives every page of a folder that holds `pages`, reads the archives back and lists the records."""
     path = f"{ensure_checkpoint_dir(spark)}/{uuid4().hex}"
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    records = read_archives(spark, path).filter("problem IS NULL")
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    records = read_archives(spark, path)
+    # These archives were written just now. Damage in them has to be seen, as it would lose pages.
+    damage = F.raise_error(F.concat_ws(" ", F.lit("damaged archive:"), "file", "start", "problem"))
+    page = F.when(F.col("problem").isNull(), F.col("page_id")).otherwise(damage.cast("long"))
+    return records.select(page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -79,20 +79,20 @@ def find_candidates(docs: DataFrame, longest: int, support: int, filter_bits: in
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, shard in shards(batch, shard_bytes):
-                codes, counts = np.unique(np.concatenate([x for _, x, _ in shard.phrases(longest)]), return_counts=True)
                 size = int(shard.words.end[-1]) if len(shard.words.end) else 0
                 least = max(1, -(-support * size // total))
-                codes, counts = codes[counts >= least], np.minimum(counts[counts >= least], support).astype(np.uint16)
-                part, place = places(codes, parts)
-                bounds = np.searchsorted(part, np.arange(parts + 1))
-                ranges = list(zip(bounds[:-1], bounds[1:]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(range(parts), pa.int32()), pa.array([least - 1] * parts, pa.int32()),
-                        pa.array([place[a:b].tobytes() for a, b in ranges], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in ranges], pa.binary()),
-                    ],
-                    schema=REPORT,
-                )
+                for width, codes, _ in shard.phrases(longest):
+                    codes, counts = np.unique(codes, return_counts=True)
+                    codes, counts = codes[counts >= least], np.minimum(counts[counts >= least], support).astype(np.uint16)
+                    part, place = places(codes, parts)
+                    bounds = np.searchsorted(part, np.arange(parts + 1))
+                    ranges = list(zip(bounds[:-1], bounds[1:]))
+                    # What a shard may have missed of a phrase counts once, with its first report.
+                    missed = least - 1 if width == 1 else 0
+                    columns = [[place[a:b].tobytes() for a, b in ranges], [counts[a:b].tobytes() for a, b in ranges]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(range(parts), pa.int32()), pa.array([missed] * parts, pa.int32()), *(pa.array(x, pa.binary()) for x in columns)], schema=REPORT
+                    )
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reports = [row for batch in batches for row in batch.to_pylist()]
@@ -156,7 +156,7 @@ def counted(lang: str, phrases: pa.Array, words: int, n: np.ndarray) -> pa.Recor
 
 
 def find_collocations(
-    docs: DataFrame, longest: int = 3, support: int = 10, top: int = 2000, filter_bits: int = 28, shard_bytes: int = 8 << 20
+    docs: DataFrame, longest: int = 3, support: int = 10, top: int = 2000, filter_bits: int = 28, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """The phrases of 2 to `longest` words of each language (text, lang) that hold together best.
 

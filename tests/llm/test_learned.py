@@ -72,6 +72,24 @@ def test_damaged_archives_lose_only_the_damaged_records():
     assert [(r["start"], r["end"]) for r in rows if "problem" in r] == [(ends[k], ends[k + 1]) for k in (1, 3, 5)]
 
 
+def test_a_damaged_member_loses_only_the_records_that_the_damage_reaches():
+    # Deliberately corrupted for the test.
+    records = [record(k, f"http://a.example/{k}", os.urandom(50_000), None, "2020-01-01T00:00:00Z") for k in range(6)]
+    wrong = [*records[:2], records[2][:700] + b"?" + records[2][701:], *records[3:]]
+    rows = list(salvage(gzip.compress(b"".join(wrong)) + gzip.compress(records[0])))
+    assert [r["page_id"] for r in rows if "problem" not in r] == [0, 1, 3, 4, 5, 0]
+    (gap,) = [r for r in rows if "problem" in r]
+    edges = [sum(map(len, records[:k])) for k in (2, 3)]
+    assert f"bytes {edges[0]} to {edges[1]} of the content" in gap["problem"]
+
+    whole = gzip.compress(b"".join(records))
+    cut = list(salvage(whole[: len(whole) * 3 // 4]))
+    assert [r.get("page_id") for r in cut] == [0, 1, 2, 3, None] and cut[-1]["problem"] == "the member is cut short"
+    broken = whole[: len(whole) // 2] + os.urandom(40) + whole[len(whole) // 2 + 40 :] + gzip.compress(records[0])
+    assert [r["page_id"] for r in salvage(broken) if "problem" not in r][:2] == [0, 1]
+    assert [r["page_id"] for r in salvage(broken) if "problem" not in r][-1] == 0
+
+
 def test_main_text_leaves_out_what_repeats_on_a_site(stored):
     def page(k):
         return (
