@@ -2,7 +2,7 @@
 
 The monthly series is small (one row per month). A least-squares line goes
 through all complete months; a month is complete when the records reach its last
-day and the latest delivery date that its delivered orders were promised. Where the history covers two years or more, the forecast is scaled
+day and nearly all of its orders are closed: delivered, canceled or unavailable. Where the history covers two years or more, the forecast is scaled
 by how the same calendar month stood to the line in earlier years. The last
 value and a three-month mean stand beside it for comparison.
 """
@@ -12,20 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercata.functions.expressions import month_key
+from mercata.plans.operations import CLOSED_UNSHIPPED
 from mercata.plans.trends import TS
-from mercata.sources.tables import Marketplace
+from mercata.sources.tables import DELIVERED, Marketplace
 
-PROMISED = "order_estimated_delivery_date"
+#: Percent of a month's orders that may still be open. A few stay so for ever.
+OPEN_PCT = 10
 
 
 def monthly_delivered_orders(t: Marketplace) -> DataFrame:
-    return (
-        t.delivered_orders(TS, PROMISED)
-        .groupBy(F.year(TS).alias("y"), F.month(TS).alias("m"), month_key(TS).alias("order_month"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.to_date(F.max(PROMISED)).alias("promised"))
-        .withColumn("mi", F.col("y") * 12 + F.col("m") - 1)
-    )
+    """Per purchase month, its delivered orders and whether few enough of all its orders are open."""
+    closed = F.count_if(F.col("order_status").isin(DELIVERED, *CLOSED_UNSHIPPED))
+    months = t.order_rows("order_status", TS).groupBy(F.year(TS).alias("y"), F.month(TS).alias("m"))
+    counts = months.agg(F.count_if(F.col("order_status") == DELIVERED).alias("orders"), (closed * 100 >= F.count(F.lit(1)) * (100 - OPEN_PCT)).alias("settled"))
+    return counts.where(F.col("orders") > 0).withColumn("mi", F.col("y") * 12 + F.col("m") - 1)
 
 
 def monthly_order_forecast(t: Marketplace) -> DataFrame:
@@ -34,7 +34,7 @@ def monthly_order_forecast(t: Marketplace) -> DataFrame:
     Without a complete month there is no row; a single one is its own forecast.
     """
     covered = t.orders.agg(F.to_date(F.max(F.greatest(TS, "order_delivered_customer_date"))).alias("last_day"))
-    complete = F.greatest(F.last_day(F.make_date(F.col("y"), F.col("m"), F.lit(1))), "promised") <= F.col("last_day")
+    complete = F.col("settled") & (F.last_day(F.make_date(F.col("y"), F.col("m"), F.lit(1))) <= F.col("last_day"))
     m = monthly_delivered_orders(t).join(F.broadcast(covered), complete)
     everything = Window.orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     line = {

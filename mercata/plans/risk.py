@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import days_between
@@ -42,6 +42,12 @@ FEATURES = (
 )
 
 
+def signed_log(c: str | Column) -> Column:
+    """Times as the logarithm of their size with their sign, so that a few extreme ones keep their order without ruling the fit; null is 0."""
+    x = F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0)).cast("double")
+    return F.signum(x) * F.log1p(F.abs(x))
+
+
 def order_features(t: Marketplace) -> DataFrame:
     """One row per delivered order with numeric features and no nulls."""
     o = sla_frame(t, "customer_id", "order_approved_at").withColumn(
@@ -76,12 +82,12 @@ def order_features(t: Marketplace) -> DataFrame:
         .join(pays, "order_id", "left")
         .select(
             "order_id",
-            F.coalesce(F.least(F.col("delay_days"), F.lit(60)), F.lit(0)).cast("double").alias("delay_days"),
+            signed_log("delay_days").alias("delay_days"),
             (F.col("sla_status") == "Late").cast("double").alias("is_late"),
             (F.col("sla_status") == "Unknown").cast("double").alias("delivery_unknown"),
-            F.coalesce(F.least(F.col("delivery_days"), F.lit(90)), F.lit(0)).cast("double").alias("delivery_days"),
+            signed_log("delivery_days").alias("delivery_days"),
             F.coalesce("promised_days", F.lit(0)).cast("double").alias("promised_days"),
-            F.coalesce(F.least(hours, F.lit(240)), F.lit(0)).cast("double").alias("approval_hours"),
+            signed_log(hours).alias("approval_hours"),
             F.coalesce("items", F.lit(0)).cast("double").alias("items"),
             F.coalesce("sellers", F.lit(0)).cast("double").alias("sellers"),
             F.coalesce("products", F.lit(0)).cast("double").alias("products"),

@@ -7,15 +7,15 @@ from mercata.sources.schemas import ddl
 from mercata.sources.tables import Marketplace
 
 
-def forecast(spark, counts, last_day=28):
-    """Forecast from counts of orders per month from January 2017 on; the last month's orders end on `last_day`."""
+def forecast(spark, counts, last_day=28, more=()):
+    """Forecast from counts of orders per month from January 2017 on, the last month's ending on `last_day`, and `more` rows of orders."""
     rows = []
     for k, n in enumerate(counts):
         year, month = 2017 + k // 12, k % 12 + 1
         end = dt.datetime(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)
         day = end.replace(day=last_day) if k == len(counts) - 1 and last_day else end
         rows += [(f"{k}-{i}", "c", "delivered", day, None, None, None, None) for i in range(n)]
-    orders = spark.createDataFrame(rows, ddl("shop_orders"))
+    orders = spark.createDataFrame([*rows, *more], ddl("shop_orders"))
     return [tuple(r) for r in monthly_order_forecast(Marketplace(orders=orders)).collect()]
 
 
@@ -30,3 +30,14 @@ def test_a_real_fall_counts(spark):
 def test_short_histories(spark):
     assert forecast(spark, [7], last_day=None) == [("2017-02", 1, 7, 7.0, 7.0)]
     assert forecast(spark, []) == []
+
+
+def test_single_orders_remove_no_month(spark):
+    far = dt.datetime(2030, 1, 1)
+    late = [(f"late{k}", "c", status, dt.datetime(2017, k, 3), None, None, None, far) for k, status in ((1, "delivered"), (2, "shipped"), (3, "delivered"))]
+    assert forecast(spark, [19, 20, 19], last_day=None, more=late) == [("2017-04", 3, 20, 20.0, 20.0)]
+
+
+def test_a_month_with_many_open_orders_waits(spark):
+    opened = [(f"open{k}", "c", "shipped", dt.datetime(2017, 3, 3), None, None, None, None) for k in range(5)]
+    assert forecast(spark, [20, 20, 20], last_day=None, more=opened)[0][:3] == ("2017-03", 2, 20)
