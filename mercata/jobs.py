@@ -403,3 +403,22 @@ def low_review_words(spark: SparkSession, root: str) -> DataFrame:
 def build_order_facts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the reporting table of orders, stored by purchase month."""
     return facts.build_order_facts(_t(spark, root), target or f"{_warehouse(spark)}/reports/order_facts-{_tag(root)}")
+
+
+# ---- planning -----------------------------------------------------------------------------
+
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.late_delivery_causes(_t(spark, root))
+
+
+def daily_order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return operations.daily_order_backlog(_t(spark, root))
+
+
+def installment_cash_flow(spark: SparkSession, root: str) -> DataFrame:
+    return operations.installment_cash_flow(_t(spark, root))
+
+
+def revenue_growth_causes(spark: SparkSession, root: str) -> DataFrame:
+    return categories.revenue_growth_causes(_t(spark, root))

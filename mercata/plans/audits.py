@@ -125,19 +125,21 @@ RELATIONSHIPS = (
 def audit_foreign_keys(t: Marketplace, side_table: str | None = None) -> DataFrame:
     """Per relationship: distinct child rows with a reference, orphans and orphan keys."""
     summaries, orphans = [], []
+    keys = {attr: TABLE_KEYS[table] for table, attr in _ATTR.items()}
     for name, child, ccol, parent, pcol in RELATIONSHIPS:
-        c = getattr(t, child).distinct().where(F.col(ccol).isNotNull())
-        p = getattr(t, parent).select(F.col(pcol).alias("__k")).distinct()
-        per_ref = c.groupBy(F.col(ccol).alias("__k")).agg(F.count(F.lit(1)).alias("__rows"))
-        missing = per_ref.join(p, "__k", "left_anti")
-        total = per_ref.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("child_rows"))
-        lost = missing.agg(
-            F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_keys"),
-        )
+        # Rows that share a key are copies, so the key and the reference tell distinct rows apart.
+        c = getattr(t, child).where(F.col(ccol).isNotNull()).select(*{*keys[child], ccol}).distinct()
+        p = getattr(t, parent).select(F.col(pcol).alias("__k")).distinct().withColumn("__found", F.lit(True))
+        per_ref = c.groupBy(F.col(ccol).alias("__k")).agg(F.count(F.lit(1)).alias("__rows")).join(p, "__k", "left")
+        lost = F.col("__found").isNull()
         summaries.append(
-            _one_row(total, lost).select(F.lit(name).alias("relationship"), "child_rows", "orphan_rows", "orphan_keys")
+            per_ref.agg(
+                F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("child_rows"),
+                F.coalesce(F.sum(F.when(lost, F.col("__rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.count_if(lost).alias("orphan_keys"),
+            ).select(F.lit(name).alias("relationship"), "*")
         )
+        missing = per_ref.where(lost)
         orphans.append(missing.select(F.lit(name).alias("relationship"), F.col("__k").alias("missing_key"), F.col("__rows").alias("rows")))
     if side_table:
         write_version(_union(orphans), side_table)

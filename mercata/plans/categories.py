@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, month_key, pct
-from mercata.functions.sql import DISTINCT_TABLES, cents, half_up
+from mercata.functions.sql import DISTINCT_TABLES, cents, half_up, month
+from mercata.session import ensure_checkpoint_dir
 from mercata.sources.tables import Marketplace
 
 CATEGORY = "product_category_name"
@@ -141,3 +142,39 @@ SELECT pr.product_category_name AS category, strftime(o.order_purchase_timestamp
 FROM i JOIN pr ON i.product_id = pr.product_id JOIN o ON i.order_id = o.order_id
 WHERE pr.product_category_name IS NOT NULL GROUP BY 1, 2
 """
+
+
+def revenue_growth_causes(t: Marketplace) -> DataFrame:
+    """Per month and category, the change in item revenue since the preceding month with sales, split into more items and higher prices."""
+    items = t.item_rows("product_id", "price").join(t.product_rows("product_category_name").where(F.col("product_category_name").isNotNull()), "product_id")
+    sales = items.join(t.order_rows("order_purchase_timestamp"), "order_id").groupBy(
+        month_key("order_purchase_timestamp").alias("order_month"), F.col("product_category_name").alias("category")
+    ).agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+    ensure_checkpoint_dir(t.spark)
+    sales = sales.checkpoint(eager=True)
+    months = sales.groupBy("order_month").agg(F.sum("revenue").alias("all_before"))
+    months = months.withColumn("next_month", F.lead("order_month").over(Window.orderBy("order_month"))).where(F.col("next_month").isNotNull())
+    before = sales.join(months, "order_month").select(F.col("next_month").alias("order_month"), "category", F.col("items").alias("items_before"), F.col("revenue").alias("revenue_before"))
+    both = sales.join(before, ["order_month", "category"], "full_outer").join(months.select(F.col("next_month").alias("order_month"), "all_before"), "order_month")
+    now, then = F.coalesce("revenue", F.lit(0)).cast(MONEY), F.coalesce("revenue_before", F.lit(0)).cast(MONEY)
+    change = (now - then).cast(MONEY)
+    more = (F.col("items") - F.col("items_before")).cast("decimal(12,0)") * F.col("revenue_before").cast("decimal(16,2)")
+    volume = F.coalesce(F.round(F.try_divide(more, F.col("items_before").cast("decimal(10,0)")), 2).cast(MONEY), change)
+    return both.select(
+        "order_month", "category", change.alias("revenue_change"), volume.alias("volume_effect"), (change - volume).cast(MONEY).alias("price_effect"),
+        pct(change, "all_before", 2).cast("double").alias("growth_points"),
+    )
+
+
+REVENUE_GROWTH_CAUSES_SQL = f"""
+WITH {DISTINCT_TABLES},
+s AS (SELECT {month('order_purchase_timestamp')} AS m, product_category_name AS category, count(*) AS n, (sum(price) * 100)::BIGINT AS v
+      FROM i JOIN pr USING (product_id) JOIN o USING (order_id) WHERE product_category_name IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT m, lag(m) OVER (ORDER BY m) AS before, lag(v) OVER (ORDER BY m) AS total FROM (SELECT m, sum(v) AS v FROM s GROUP BY 1)),
+j AS (SELECT t.m, c.category, total, a.n AS n, coalesce(a.v, 0) AS v, b.n AS n0, coalesce(b.v, 0) AS v0
+      FROM t CROSS JOIN (SELECT DISTINCT category FROM s) c LEFT JOIN s a ON a.m = t.m AND a.category = c.category
+      LEFT JOIN s b ON b.m = before AND b.category = c.category WHERE before IS NOT NULL AND (a.n > 0 OR b.n > 0)),
+e AS (SELECT *, CASE WHEN n IS NULL OR n0 IS NULL THEN v - v0 ELSE sign(n - n0) * ((2 * abs(n - n0) * v0 + n0) // (2 * n0)) END AS volume FROM j)
+SELECT m AS order_month, category, (v - v0) / 100 AS revenue_change, volume / 100 AS volume_effect, (v - v0 - volume) / 100 AS price_effect,
+       {half_up('(v - v0) * 100', 'total', 2)} AS growth_points FROM e
+"""

@@ -19,6 +19,7 @@ from mercata.functions.expressions import MONEY, calendar_date, days_between, mo
 from mercata.functions.sql import DISTINCT_TABLES, cents, half_up
 from mercata.operators.ranking import equal_tiles_desc, lag_in_sequence, tile_of
 from mercata.plans.trends import TS, paid_orders
+from mercata.session import ensure_checkpoint_dir
 from mercata.sources.tables import Marketplace
 
 PERSON = "customer_unique_id"
@@ -72,9 +73,11 @@ def customer_value_segments(t: Marketplace, tiles: int = 3, top: int = 30) -> Da
 
     A person's tier depends only on their position in the spend order and the
     number of paying persons, so the report needs the first `top` positions
-    (a distributed top-k) and one count, not a sort of every person.
+    (a distributed top-k) and one count, not a sort of every person. Both read the
+    checkpointed spend of persons, so orders and payments are joined once.
     """
-    spend = person_spend(t)
+    ensure_checkpoint_dir(t.spark)
+    spend = person_spend(t).checkpoint(eager=True)
     n = spend.count()
     head = spend.orderBy(F.desc("total_spent"), F.asc(PERSON)).limit(top)
     pos = F.row_number().over(Window.orderBy(F.desc("total_spent"), F.asc(PERSON)))
@@ -87,16 +90,24 @@ def customer_value_segments(t: Marketplace, tiles: int = 3, top: int = 30) -> Da
 
 
 def tiered_payments(t: Marketplace, tiles: int = 3) -> DataFrame:
-    """Delivered payment rows with the payer's tier label (no leading space)."""
-    tiers = person_tiers(t, tiles).select(PERSON, tier_label(tiles=tiles).alias("segment"))
-    o = t.delivered_orders(TS, "customer_id").join(t.customer_rows(PERSON), "customer_id")
-    p = t.payment_rows("payment_type", "payment_installments", "payment_value")
-    return o.join(p, "order_id").join(tiers, PERSON)
+    """What persons of each tier paid with: payment rows by tier label (no leading space), payment type and installments.
+
+    Payments are added up per person, type and installments first. Both the tiers and the
+    counts come from these sums, so the large tables are joined once.
+    """
+    ensure_checkpoint_dir(t.spark)
+    orders = t.delivered_orders("customer_id").join(t.customer_rows(PERSON), "customer_id")
+    paid = orders.join(t.payment_rows("payment_type", "payment_installments", "payment_value"), "order_id")
+    sums = paid.groupBy(PERSON, "payment_type", "payment_installments").agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("paid"))
+    sums = sums.checkpoint(eager=True)
+    spend = sums.groupBy(PERSON).agg(F.sum("paid").cast(MONEY).alias("total_spent"))
+    tiers = equal_tiles_desc(spend, "total_spent", PERSON, tiles, "value_tile").select(PERSON, tier_label(tiles=tiles).alias("segment"))
+    return sums.join(tiers, PERSON).groupBy("segment", "payment_type", "payment_installments").agg(F.sum("payments").alias("payments"))
 
 
 def segment_payment_mix(t: Marketplace, tiles: int = 3) -> DataFrame:
     """Payment-type usage, rank and share within each spend tier."""
-    g = tiered_payments(t, tiles).groupBy("segment", "payment_type").agg(F.count(F.lit(1)).alias("usage_count"))
+    g = tiered_payments(t, tiles).groupBy("segment", "payment_type").agg(F.sum("payments").alias("usage_count"))
     by_segment = Window.partitionBy("segment")
     return (
         g.withColumn(
@@ -117,9 +128,9 @@ def segment_installments(t: Marketplace, tiles: int = 3) -> DataFrame:
     return (
         card.groupBy("segment")
         .agg(
-            F.count(F.lit(1)).alias("card_payments"),
-            F.sum("payment_installments").alias("__inst"),
-            F.count(F.when(F.col("payment_installments") > 1, 1)).alias("__multi"),
+            F.sum("payments").alias("card_payments"),
+            F.sum(F.col("payment_installments") * F.col("payments")).alias("__inst"),
+            F.coalesce(F.sum(F.when(F.col("payment_installments") > 1, F.col("payments"))), F.lit(0)).alias("__multi"),
         )
         .select(
             "segment",

@@ -315,3 +315,31 @@ SELECT zip_region, count(*) AS delivered_orders, {half_up('100 * count(*) FILTER
        {half_up('sum(promised)', 'count(*)', 2)} AS avg_promised_days, quantile_disc(days, 0.95) AS required_days
 FROM d GROUP BY 1
 """
+
+
+def late_delivery_causes(t: Marketplace) -> DataFrame:
+    """Every late order with the days that each stage took, and whether the seller handed it over too late or the carrier was slow."""
+    late = sla_frame(t, "order_approved_at", "order_delivered_carrier_date").where(F.col("sla_status") == LATE)
+    limits = t.item_rows("shipping_limit_date").groupBy("order_id").agg(F.max("shipping_limit_date").alias("limit"))
+    handed = F.col("order_delivered_carrier_date")
+    return late.join(limits, "order_id", "left").select(
+        "order_id",
+        "delay_days",
+        days_between("order_approved_at", _PURCHASED).alias("approval_days"),
+        days_between("order_delivered_carrier_date", "order_approved_at").alias("handling_days"),
+        days_between(_DELIVERED_AT, "order_delivered_carrier_date").alias("transit_days"),
+        F.when(handed.isNull() | F.col("limit").isNull(), "unknown").when(handed > F.col("limit"), "seller").otherwise("carrier").alias("cause"),
+    )
+
+
+LATE_DELIVERY_CAUSES_SQL = f"""
+WITH {DISTINCT_TABLES},
+l AS (SELECT order_id, max(shipping_limit_date) AS hand_over FROM i GROUP BY 1)
+SELECT order_id, date_diff('day', order_estimated_delivery_date::DATE, order_delivered_customer_date::DATE) AS delay_days,
+       date_diff('day', order_purchase_timestamp::DATE, order_approved_at::DATE) AS approval_days,
+       date_diff('day', order_approved_at::DATE, order_delivered_carrier_date::DATE) AS handling_days,
+       date_diff('day', order_delivered_carrier_date::DATE, order_delivered_customer_date::DATE) AS transit_days,
+       CASE WHEN order_delivered_carrier_date IS NULL OR hand_over IS NULL THEN 'unknown' WHEN order_delivered_carrier_date > hand_over THEN 'seller' ELSE 'carrier' END AS cause
+FROM o LEFT JOIN l USING (order_id)
+WHERE order_status = 'delivered' AND order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE
+"""

@@ -8,7 +8,7 @@ score, state), so the final shuffle carries partial aggregates, not rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.expressions import MONEY, month_key, pct, ratio
@@ -43,6 +43,82 @@ def order_status_funnel(t: Marketplace) -> DataFrame:
     ).orderBy("order_month")
 
 
+def daily_order_backlog(t: Marketplace) -> DataFrame:
+    """Per calendar day, orders placed and delivered, and how many were open, with the carrier or overdue at its end.
+
+    An order enters a state on one day and leaves it when it is delivered. Both are added up per
+    day, and running sums over the days give the number in each state, so the work doesn't grow with how long orders are open.
+    Orders that were closed unshipped or delivered at an unknown time are left out.
+    """
+    o = t.order_rows("order_status", "order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date")
+    o = o.where(~F.col("order_status").isin(*CLOSED_UNSHIPPED) & ((F.col("order_status") != DELIVERED) | F.col("order_delivered_customer_date").isNotNull()))
+    bought, end = F.to_date("order_purchase_timestamp"), F.to_date("order_delivered_customer_date")
+    begins = {
+        "open_orders": bought,
+        "with_carrier": F.when(F.col("order_delivered_carrier_date").isNotNull(), F.greatest(bought, F.to_date("order_delivered_carrier_date"))),
+        "overdue_orders": F.greatest(bought, F.date_add(F.to_date("order_estimated_delivery_date"), 1)),
+    }
+    states = ("purchased_orders", "delivered_orders", *begins)
+    change = lambda day, state, n: F.struct(day.alias("backlog_date"), *[F.lit(n if s == state else 0).alias(s) for s in states])
+    changes = [change(bought, "purchased_orders", 1), change(end, "delivered_orders", 1)]
+    for state, begin in begins.items():
+        lasts = begin.isNotNull() & F.coalesce(end > begin, F.lit(True))
+        changes += [F.when(lasts, change(begin, state, 1)), F.when(lasts, change(end, state, -1))]
+    days = o.select(F.inline(F.array_compact(F.array(*changes)))).groupBy("backlog_date").agg(*[F.sum(s).alias(s) for s in states])
+    first, last = F.min(F.when(F.col("purchased_orders") > 0, F.col("backlog_date"))), F.max(F.when(F.col("purchased_orders") > 0, F.col("backlog_date")))
+    calendar = days.agg(first.alias("first"), last.alias("last")).where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("backlog_date"))
+    so_far = Window.orderBy("backlog_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = calendar.join(days, "backlog_date", "left").fillna(0, list(states))
+    return filled.select("backlog_date", "purchased_orders", "delivered_orders", *[F.sum(s).over(so_far).alias(s) for s in begins])
+
+
+DAILY_ORDER_BACKLOG_SQL = f"""
+WITH {DISTINCT_TABLES},
+k AS (SELECT order_purchase_timestamp::DATE AS p, order_delivered_customer_date::DATE AS d, order_delivered_carrier_date::DATE AS c, order_estimated_delivery_date::DATE AS e
+      FROM o WHERE order_status NOT IN ('canceled', 'unavailable') AND (order_status <> 'delivered' OR order_delivered_customer_date IS NOT NULL)),
+days AS (SELECT unnest(generate_series(min(p), max(p), INTERVAL 1 DAY))::DATE AS day FROM k),
+b AS (SELECT day, count(*) FILTER (d IS NULL OR d > day) AS open_orders, count(*) FILTER ((d IS NULL OR d > day) AND c <= day) AS with_carrier,
+             count(*) FILTER ((d IS NULL OR d > day) AND e < day) AS overdue_orders FROM days JOIN k ON p <= day GROUP BY 1)
+SELECT day AS backlog_date, (SELECT count(*) FROM k WHERE p = day) AS purchased_orders, (SELECT count(*) FROM k WHERE d = day) AS delivered_orders,
+       open_orders, with_carrier, overdue_orders FROM b
+"""
+
+
+def installment_cash_flow(t: Marketplace) -> DataFrame:
+    """Per month, the parts of payments that fall due, their sum, and what of all earlier purchases is yet to fall due.
+
+    Equal payments of a month are counted before they are cut into parts.
+    """
+    o = t.delivered_orders("order_purchase_timestamp")
+    p = t.payment_rows("payment_installments", "payment_value")
+    month = (F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1).alias("month")
+    n = F.greatest(F.coalesce("payment_installments", F.lit(1)), F.lit(1)).alias("n")
+    equal = o.join(p, "order_id").groupBy(month, n, "payment_value").agg(F.count(F.lit(1)).alias("payments"))
+    parts = equal.select("*", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("k"))
+    until = lambda k: F.round(F.col("payment_value") * k / F.col("n"), 2)
+    part = (until(F.col("k")) - until(F.col("k") - 1)) * F.col("payments")
+    sold = F.when(F.col("k") == 1, F.col("payment_value") * F.col("payments"))
+    due = parts.groupBy((F.col("month") + F.col("k") - 1).alias("due")).agg(F.sum("payments").alias("parts"), F.sum(part).alias("amount"), F.sum(sold).alias("sold"))
+    so_far = Window.orderBy("due").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return due.select(
+        F.format_string("%04d-%02d", F.floor(F.col("due") / 12), F.col("due") % 12 + 1).alias("due_month"),
+        "parts",
+        F.coalesce("amount", F.lit(0)).cast(MONEY).alias("amount_due"),
+        (F.coalesce(F.sum("sold").over(so_far), F.lit(0)) - F.coalesce(F.sum("amount").over(so_far), F.lit(0))).cast(MONEY).alias("amount_outstanding"),
+    )
+
+
+INSTALLMENT_CASH_FLOW_SQL = f"""
+WITH {DISTINCT_TABLES},
+q AS (SELECT year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp) - 1 AS m, greatest(payment_installments, 1) AS n, (payment_value * 100)::BIGINT AS v
+      FROM o JOIN p USING (order_id) WHERE order_status = 'delivered'),
+x AS (SELECT m, v, m + k - 1 AS due, (2 * v * k + n) // (2 * n) - (2 * v * (k - 1) + n) // (2 * n) AS part FROM (SELECT *, unnest(range(1, n + 1)) AS k FROM q)),
+g AS (SELECT due, count(*) AS parts, sum(part) AS amount FROM x GROUP BY 1)
+SELECT format('{{:04d}}-{{:02d}}', due // 12, due % 12 + 1) AS due_month, parts, amount / 100 AS amount_due,
+       coalesce((SELECT sum(part) FROM x WHERE x.due > g.due AND x.m <= g.due), 0) / 100 AS amount_outstanding FROM g
+"""
+
+
 def review_response_time(t: Marketplace) -> DataFrame:
     """Per survey month and review score: reviews filed, how many were answered,
     the exact mean hours from survey to answer and the share answered within a day.

@@ -1,6 +1,6 @@
 """Values of text exports that don't fit their declared types."""
 
-from mercata.plans.exports import audit_uncastable_values
+from mercata.plans.exports import audit_uncastable_values, compare_exports
 from mercata.sources.versions import read_newest
 
 
@@ -17,3 +17,17 @@ def test_counts_and_lists_what_does_not_fit(spark, scratch):
     ]
     listed = {(r.order_id, r.value) for r in read_newest(spark, f"{scratch}/uncastable").collect() if r.column_name == "order_item_id"}
     assert listed == {(f"o{k}", n) for k, n in enumerate(numbers) if k > 1 and n is not None}
+
+
+def test_changes_between_exports(spark, scratch):
+    old = [("a", 1, "x", 1), ("a", 1, "x", 1), ("a", 2, None, 2), ("b", 1, "y", 3), ("c", 1, "Z", None), ("d", 1, None, None)]
+    new = [("d", 1, None, None), ("a", 1, "x", 1), ("a", 2, "n", 5), ("c", 1, "z", None), ("e", 1, None, None)]
+    a, b = ({"order_payments": spark.createDataFrame(rows, "order_id string, payment_sequential int, payment_type string, payment_installments int")} for rows in (old, new))
+    found = {tuple(r) for r in compare_exports(a, b, f"{scratch}/changes").collect()}
+    assert found == {
+        ("order_payments", "a|2", "changed", "payment_installments,payment_type"), ("order_payments", "b|1", "removed", None),
+        ("order_payments", "c|1", "changed", "payment_type"), ("order_payments", "e|1", "added", None),
+    }
+    swap = {"added": "removed", "removed": "added"}
+    assert {tuple(r) for r in compare_exports(b, a).collect()} == {(t, k, swap.get(c, c), names) for t, k, c, names in found}
+    assert {(r.change, r["count"]) for r in read_newest(spark, f"{scratch}/changes").collect()} == {("added", 1), ("removed", 1), ("changed", 2), ("unchanged", 2)}

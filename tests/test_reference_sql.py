@@ -57,6 +57,10 @@ CASES = {
     "zip_region_delivery_promises": (jobs.zip_region_delivery_promises, delivery.ZIP_REGION_DELIVERY_PROMISES_SQL),
     "low_review_words": (jobs.low_review_words, complaints.LOW_REVIEW_WORDS_SQL),
     "build_order_facts": (jobs.build_order_facts, facts.BUILD_ORDER_FACTS_SQL),
+    "late_delivery_causes": (jobs.late_delivery_causes, delivery.LATE_DELIVERY_CAUSES_SQL),
+    "daily_order_backlog": (jobs.daily_order_backlog, operations.DAILY_ORDER_BACKLOG_SQL),
+    "installment_cash_flow": (jobs.installment_cash_flow, operations.INSTALLMENT_CASH_FLOW_SQL),
+    "revenue_growth_causes": (jobs.revenue_growth_causes, categories.REVENUE_GROWTH_CAUSES_SQL),
 }
 
 
