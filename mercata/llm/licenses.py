@@ -1,11 +1,13 @@
 """Finds licence wording in documents and says how much of it is there and where.
 
 Fingerprints of the licence texts, thinned by winnowing, form an inverted index. Where a document has some of a licence's fingerprints,
-its words are aligned with the licence's within a band, which allows for words left out, added or changed.
+its words are aligned with the licence's within a band, which allows for words left out, added or changed. Words that tell a licence
+from its relatives must be there as they are. Of finds that overlap, the one with most words stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,13 +27,14 @@ ARROW = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64())
 
 @dataclass
 class LicenseIndex:
-    """Fingerprints in order with the licence and word they come from, and the word codes of each licence."""
+    """Fingerprints in order with the licence and word they come from, and for each licence the codes of its words and of the runs that it must have."""
 
     names: list[str]
     codes: np.ndarray
     license: np.ndarray
     place: np.ndarray
     words: list[np.ndarray]
+    telling: list[list[bytes]]
 
 
 def word_codes(texts: Texts):
@@ -50,7 +53,33 @@ def index_licenses(licenses: dict[str, str]) -> LicenseIndex:
         kept += {own[i : i + WINNOW][np.argmin(prints[own[i : i + WINNOW]])] for i in range(max(1, len(own) - WINNOW + 1))} if len(own) else ()
     kept = np.array(sorted(kept, key=lambda i: prints[i]), np.int64)
     owner = words.owner[at[kept]]
-    return LicenseIndex(list(licenses), prints[kept], owner, at[kept] - words.row[:-1][owner], np.split(codes, words.row[1:-1]))
+    telling = [[run_codes(run) for run in re.findall("<<(.*?)>>", text)] for text in licenses.values()]
+    return LicenseIndex(list(licenses), prints[kept], owner, at[kept] - words.row[:-1][owner], np.split(codes, words.row[1:-1]), telling)
+
+
+def run_codes(run: str) -> bytes:
+    (texts,) = slices(pa.array([run]))
+    return word_codes(texts)[1].tobytes()
+
+
+def has_run(codes: bytes, run: bytes) -> bool:
+    """Whether 8-byte codes hold those of a run in a row."""
+    at = codes.find(run)
+    while at % 8 and at >= 0:
+        at = codes.find(run, at + 1)
+    return at >= 0
+
+
+def common_in_order(wanted: np.ndarray, given: np.ndarray) -> int:
+    """The most words that both have in the same order, wherever they stand, so no alignment has more. Quick, as one number holds a row of the comparison."""
+    places: dict[int, int] = {}
+    for k, word in enumerate(given.tolist()):
+        places[word] = places.get(word, 0) | 1 << k
+    every = free = (1 << len(given)) - 1
+    for word in wanted.tolist():
+        match = free & places.get(word, 0)
+        free = free + match | free - match
+    return len(given) - (free & every).bit_count()
 
 
 def align(wanted: np.ndarray, given: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
@@ -80,32 +109,48 @@ def find_licenses(texts: Texts, index: LicenseIndex, least: float) -> Iterator[t
     if len(hit) == 0:
         return
     found = dict(zip(at.tolist(), prints.tolist())) if len(hit) > len(at) // 2 else {a: p for a, p in zip(hit.tolist(), prints[np.searchsorted(at, hit)].tolist())}
-    seen: dict[tuple[int, int], int] = {}
+    tried: set[tuple[int, int, int]] = set()
+    finds: dict[int, list[tuple[int, int, int, int]]] = {}
     for place in hit.tolist():
         text = int(np.searchsorted(words.row, place, "right")) - 1
         code = np.uint64(found[place])
         for k in range(int(np.searchsorted(index.codes, code)), int(np.searchsorted(index.codes, code, "right"))):
-            license = int(index.license[k])
-            # Fingerprints of one occurrence fall into the span that its alignment took.
-            if place < seen.get((text, license), 0):
+            license, begin = int(index.license[k]), place - int(index.place[k])
+            # All fingerprints of one occurrence ask for the same alignment.
+            if (text, license, begin) in tried:
                 continue
-            start, end = int(words.row[text]), int(words.row[text + 1])
+            tried.add((text, license, begin))
             wanted = index.words[license]
             band = 3 + len(wanted) // 8
-            low = max(start, place - int(index.place[k]) - band)
-            count, first, last = align(wanted, codes[low : min(end, low + len(wanted) + 2 * band)], place - int(index.place[k]) - low, band)
-            if count >= least * len(wanted):
-                seen[text, license] = low + last + 1
-                edge = texts.data[texts.bounds[text] : texts.bounds[text + 1]]
-                chars = [len(edge[: x - texts.bounds[text]].tobytes().decode("utf-8", "replace")) for x in (words.start[low + first], words.end[low + last])]
-                yield text, {"license": index.names[license], "coverage": count / len(wanted), "start": chars[0], "end": chars[1]}
+            low = max(int(words.row[text]), begin - band)
+            given = codes[low : min(int(words.row[text + 1]), low + len(wanted) + 2 * band)]
+            if not all(has_run(given.tobytes(), run) for run in index.telling[license]) or common_in_order(wanted, given) < least * len(wanted):
+                continue
+            count, first, last = align(wanted, given, begin - low, band)
+            if count >= least * len(wanted) and all(has_run(given[first : last + 1].tobytes(), run) for run in index.telling[license]):
+                finds.setdefault(text, []).append((count, license, low + first, low + last))
+    for text, own in finds.items():
+        taken = np.zeros(int(words.row[text + 1] - words.row[text]) + 1, bool)
+        kept = []
+        for count, license, first, last in sorted(own, key=lambda x: (-x[0], x[0] / len(index.words[x[1]]) * -1, x[2], x[1])):
+            span = slice(first - int(words.row[text]), last - int(words.row[text]) + 1)
+            if not taken[span].any():
+                taken[span] = True
+                kept.append((first, last, license, count))
+        content = texts.data[texts.bounds[text] : texts.bounds[text + 1]]
+        # Bytes that begin a character, so that places count characters.
+        chars = np.concatenate(([0], np.cumsum(content & 0xC0 != 0x80)))
+        for first, last, license, count in sorted(kept):
+            start, end = (int(chars[x - texts.bounds[text]]) for x in (words.start[first], words.end[last]))
+            yield text, {"license": index.names[license], "coverage": count / len(index.words[license]), "start": start, "end": end}
 
 
 def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES, least: float = 0.8) -> DataFrame:
     """The licence texts in each document (doc_id, text): rows (doc_id, licenses), with an empty list where none is found.
 
     Each find has the share of the licence's words that occur in order, `least` or more, and the characters from start to end that
-    they span. Case and punctuation do not count. Null and empty texts have no licences. Repeated rows are answered each.
+    they span. Case and punctuation do not count. Words of a licence text that stand between << and >> have to be found in a row. Null and
+    empty texts have no licences, and an empty table gives no rows. Repeated rows are answered each, other columns are not read, and long texts are read whole.
     """
     index = docs.sparkSession.sparkContext.broadcast(index_licenses(licenses))
 

@@ -1,14 +1,18 @@
 """Operators that read each text by itself: pieces, questions, licences and quality statistics."""
 
 import random
+import time
 from collections import Counter
 
+import pyarrow as pa
+
 from brute import runs, words
 from mercata.llm.contamination import find_contamination, remove_contaminated
 from mercata.llm.license_texts import LICENSES
-from mercata.llm.licenses import scan_licenses
+from mercata.llm.licenses import find_licenses, index_licenses, scan_licenses
 from mercata.llm.pieces import decode_documents, encode_documents
 from mercata.llm.quality import keep_good_documents, rate_quality
+from mercata.llm.words import slices
 from samples import documents, sentence
 
 
@@ -79,6 +83,27 @@ def test_licences_are_reported_with_their_spans(stored):
     assert found[3] == found[4] == found[5] == []
 
 
+def test_related_licences_get_their_own_name_only(stored):
+    texts = {
+        "GPL 2 notice": "This work is licensed under the GNU General Public License, version 2.", "GPL 3 notice": "This work is licensed under the GNU General Public License, version 3.",
+        "LGPL 3": LICENSES["LGPL 3"], "AGPL 3": LICENSES["AGPL 3"], "GPL 2": LICENSES["GPL 2"].replace(": you", "; you"), "BSD 2-Clause": LICENSES["BSD 2-Clause"],
+        "BSD 3-Clause": LICENSES["BSD 3-Clause"], "CC BY-ND 4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "CC BY 4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC BY-NC 4.0 notice": "Licensed under CC BY-NC 4.0.",
+    } | {name: text for name, text in LICENSES.items()}
+    docs = stored([(k, f"é {text} more words") for k, text in enumerate(texts.values())], "doc_id long, text string")
+    found = {r.doc_id: [x.license for x in r.licenses] for r in scan_licenses(docs).collect()}
+    assert found == {k: [name] for k, name in enumerate(texts)}
+
+
+def test_long_texts_of_near_misses_are_read_quickly():
+    own = LICENSES["MIT"].split()
+    text = " ".join(" ".join(w if k % 3 or k < 9 else f"x{k}" for k, w in enumerate(own)) for _ in range(64_000 // len(own)))
+    (texts,) = slices(pa.array([text]))
+    start = time.process_time()
+    assert list(find_licenses(texts, index_licenses(LICENSES), 0.8)) == []
+    assert time.process_time() - start < 2
+
+
 def test_quality_statistics_match_plain_counts(docs, stored):
     labels = stored([], "doc_id long, quality int")
     for row in rate_quality(docs, labels).collect():
