@@ -8,21 +8,27 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int, where: Column | None = None
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int, where: Column | None = None, balanced: bool = False
 ) -> pa.Table:
     """Texts and labels of at most `max_rows` labelled documents, as a table of (text, label) on the driver.
 
     Rows are taken in the order of a hash of doc_id, so the choice is the same on every
     run and has no bias. Null labels, null texts and texts of over `max_bytes` bytes are
-    left out; both limits together bound the memory that learning takes.
+    left out; both limits together bound the memory that learning takes. A `balanced` choice has at most half of the rows from either of the labels 0 and 1.
+    Of rows that repeat a doc_id one is taken.
     """
     chosen = labels.filter(F.col(label).isNotNull())
     if where is not None:
         chosen = chosen.filter(where)
     chosen = chosen.select("doc_id", F.col(label).cast("int").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    first = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    if balanced:
+        chosen = first(chosen.filter("label = 1"), max_rows // 2).union(first(chosen.filter("label <> 1"), max_rows // 2))
+    else:
+        chosen = first(chosen, max_rows)
     texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= max_bytes)
-    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toArrow()
+    chosen = chosen.dropDuplicates(["doc_id"])
+    found = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "label").toArrow()
     return found.sort_by("doc_id").select(["text", "label"])
 
 

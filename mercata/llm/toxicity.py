@@ -3,7 +3,8 @@
 A word is the bag of its own code and of the character n-grams in it, so a misspelt insult
 shares most of its bag with the insult. The embeddings of a bag are averaged, a passage
 averages its words, and a linear softmax over two classes reads the result. A text is as
-toxic as its worst passage. Embeddings and softmax are learned together.
+toxic as its worst passage. Embeddings and softmax are learned together, beginning with how unevenly
+each subword falls on the two classes, so that a language with few toxic examples has its say from the start.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from mercata.llm.learning import Adam, fit_calibration, labelled_sample, sigmoid
 from mercata.llm.words import LOWER, Texts, Words, find_words, hash_spans, ngram_buckets, slices, spans
 
 BITS = 16
-GRAMS = (3, 4)
+#: Bytes in an n-gram. Shorter ones are common syllables in languages that join words.
+GRAMS = (5, 7)
 #: Words in a passage. Shorter texts count as if neutral words filled them up.
 PASSAGE = 5
 #: Words of each text, spread evenly, that the first steps of learning read.
 FIRST_LOOK = 250
+#: How much the first embeddings trust the counts of subwords.
+TRUST = 3.0
 
 
 @dataclass
@@ -94,9 +98,25 @@ class Trainer:
         rng = np.random.default_rng(1)
         self.embedding = rng.normal(0, 0.1, (len(self.kinds) << BITS, size))
         self.softmax = rng.normal(0, 1, size)
+        self.embedding = 0.1 * self.embedding + np.outer(TRUST * self.leanings(fitted), self.softmax) / (self.softmax @ self.softmax)
         self.offset = np.zeros(1)
         self.adam = Adam([self.embedding, self.softmax, self.offset], 0.05)
 
+    def leanings(self, fitted: np.ndarray) -> np.ndarray:
+        """For each subword, how far the number of toxic texts that have it is from what chance gives; above 0 if there are more."""
+        counts = np.zeros((2, len(self.embedding)))
+        for at in range(0, len(self.label), 100):
+            docs = at + np.flatnonzero(fitted[at : at + 100])
+            chosen = spans(self.words.row[:-1][docs], self.words.per_row[docs])
+            for kind, (buckets, start, end) in enumerate(self.kinds):
+                size = (end - start)[chosen]
+                held = np.unique(np.repeat(self.words.owner[chosen], size) << BITS | buckets[spans(start[chosen], size)].astype(np.int64))
+                toxic = (self.label[held >> BITS] == 1).astype(np.int64)
+                np.add.at(counts, (toxic, (held & (1 << BITS) - 1) + (kind << BITS)), 1)
+        usual = counts.sum(0) * (self.label[fitted] == 1).mean()
+        surprise = (counts[1] - usual) / np.sqrt(usual + 1)
+        return np.sign(surprise) * np.log1p(np.abs(surprise))
+
     @property
     def pull(self) -> np.ndarray:
         return (self.embedding @ self.softmax).reshape(len(self.kinds), -1)
@@ -121,8 +141,8 @@ class Trainer:
             ])
 
 
-def fit_toxicity_model(sample: pa.Table, rounds: int = 12, size: int = 8) -> ToxicityModel:
-    """Learns from a table of (text, label), 1 for toxic.
+def fit_toxicity_model(sample: pa.Table, rounds: int = 12, size: int = 8, share: float | None = None) -> ToxicityModel:
+    """Learns from a table of (text, label), 1 for toxic. `share` is that of toxic texts where the model will be used, by default as in the sample.
 
     The first steps read words from all over each text. Each later round picks the worst passage of every text under the model so far
     and learns from all passages picked until then. Every fifth text is kept for the calibration. Without rows of both classes the
@@ -151,6 +171,8 @@ def fit_toxicity_model(sample: pa.Table, rounds: int = 12, size: int = 8) -> Tox
     passage, bounds = passage_pulls(word_pulls(texts, words, trainer.pull), words)
     raw = np.maximum.reduceat(passage, bounds) + trainer.offset[0]
     slope, shift = fit_calibration(raw[~fitted], label[~fitted])
+    if share:
+        shift += float(np.log(share / (1 - share) * (1 - label.mean()) / label.mean()))
     return ToxicityModel(trainer.pull, float(trainer.offset[0]), slope, shift)
 
 
@@ -172,12 +194,13 @@ def score_toxicity(
 
     Documents whose crc32(doc_id as text) mod `folds` is `held_out_fold` are never learned from, so labels of those
     rows can measure the scores. The model learns from at most `max_rows` of the other labelled rows (labels.toxic)
-    of at most `max_bytes` bytes each. Null and empty texts are scored like a text of neutral words. Further columns are ignored,
+    of at most `max_bytes` bytes each, half of them of either class if there are so many. Null and empty texts are scored like a text of neutral words. Further columns are ignored,
     repeated rows are scored each, and an empty table gives an empty result.
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
-    sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes, fold != held_out_fold)
-    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity_model(sample))
+    sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes, fold != held_out_fold, balanced=True)
+    share = labels.filter(fold != held_out_fold).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity_model(sample, share=share))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

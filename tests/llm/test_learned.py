@@ -40,11 +40,17 @@ def test_texts_without_letters_have_no_language(stored):
     assert [found[k] for k in (100, 101, 102, 103, 5)] == ["und", "und", "und", "en", "en"]
 
 
-def test_toxicity_of_held_out_documents(spark, sf001, no_docs):
-    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
-    found = score_toxicity(docs, labels).filter("held_out").join(labels, "doc_id").filter("toxic IS NOT NULL").collect()
-    assert sum(r.predicted == r.toxic for r in found) >= 0.88 * len(found) > 0
-    assert {r.predicted for r in found if r.toxic == 1} == {0, 1} or all(r.predicted for r in found if r.toxic == 1)
+def test_toxicity_of_held_out_documents(spark, sf01, no_docs):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    known = docs.select("doc_id", "lang").join(labels, "doc_id").filter("toxic IS NOT NULL AND lang IS NOT NULL")
+    found = score_toxicity(docs, labels).filter("held_out").join(known, "doc_id").collect()
+    assert sum(r.predicted == r.toxic for r in found) >= 0.96 * len(found) > 0
+    toxic = [r for r in found if r.toxic == 1]
+    assert sum(r.predicted for r in toxic) >= 0.8 * len(toxic)
+    assert sum(r.predicted for r in found if r.toxic == 0) <= 0.02 * len(found)
+    for lang in ("en", "de", "fr"):
+        own = [r.predicted for r in toxic if r.lang == lang]
+        assert sum(own) >= 0.75 * len(own) > 0
     assert score_toxicity(no_docs, labels).count() == 0
 
 
