@@ -3,13 +3,13 @@
 For each language, a suffix automaton of some known text recognises everything that occurs
 in it. A new text is cut from left to right into phrases, each the longest that occurs in
 the known text. The better the language fits, the longer the phrases and the fewer of them.
-The automata are laid out as one table of moves, so numpy walks thousands of pieces of text
-through all languages at once.
+The automata are laid out as one table of moves, so numpy walks thousands of stretches of text
+through all languages at once. A stretch first begins a phrase of its own, and is walked again if the one before it turns out to
+end inside a phrase. Parses from different places soon fall into step, so this rarely goes on.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log2
@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from mercata.llm.words import LOWER, Texts, slices
 
 UNDETERMINED = "und"
-#: Symbols that are parsed as one piece. A phrase also ends where a piece ends.
-PIECE = 512
-SYMBOLS = 48
+#: Symbols that are walked as one stretch.
+STRETCH = 512
 
 LETTER = np.zeros(256, bool)
 LETTER[97:123] = True
@@ -74,7 +73,10 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 @dataclass
 class LanguageModel:
-    """`table` maps state * SYMBOLS + symbol to twice the next state, plus 1 if a phrase ended before the symbol."""
+    """Each state has a row in `table`, at which it begins, with a column for each byte value that its language knows and one for all others.
+
+    codes[language, byte] is the column. The entry is twice the next state, plus 1 if a phrase ended before the symbol.
+    """
 
     names: list[str]
     codes: np.ndarray
@@ -85,23 +87,40 @@ class LanguageModel:
     def phrases(self, texts: Texts) -> np.ndarray:
         """Phrases per row and language, times the bits that each costs in that language."""
         data, bounds = letters(texts)
-        symbols = self.codes[data]
         size = np.diff(bounds)
-        pieces = -(-size // PIECE)
-        owner = np.repeat(np.arange(len(size)), pieces)
-        start = (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE + bounds[:-1][owner]
-        length = np.minimum(PIECE, bounds[1:][owner] - start)
+        stretches = -(-size // STRETCH)
+        owner = np.repeat(np.arange(len(size)), stretches)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
+        start = place * STRETCH + bounds[:-1][owner]
+        length = np.minimum(STRETCH, bounds[1:][owner] - start)
+        total = np.empty((len(size), len(self.names)))
+        for k, begin in enumerate(self.starts):
+            symbols = self.codes[k][data]
+            entry = np.full(len(owner), begin, np.int32)
+            leave, ended = self.walk(symbols, start, length, entry)
+            while True:
+                right = np.where(place > 0, np.roll(leave, 1), begin)
+                again = np.flatnonzero(right != entry)
+                if len(again) == 0:
+                    break
+                entry = right
+                leave[again], ended[again] = self.walk(symbols, start[again], length[again], entry[again])
+            total[:, k] = (np.bincount(owner, ended, len(size)) + (size > 0)) * self.cost[k]
+        return total
+
+    def walk(self, symbols: np.ndarray, start: np.ndarray, length: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state in which each stretch of symbols leaves the automaton, and how many phrases ended on the way."""
         order = np.argsort(-length, kind="stable")
-        owner, start, length = owner[order], start[order], length[order]
-        state = np.repeat(self.starts[:, None], len(owner), axis=1)
-        count = np.ones((len(self.names), len(owner)), np.int32)
-        alive = np.searchsorted(-length, -np.arange(PIECE), "left")
-        for step in range(int(length[0]) if len(length) else 0):
+        start, state = start[order], entry[order]
+        ended = np.zeros(len(order), np.int32)
+        alive = np.searchsorted(-length[order], -np.arange(STRETCH), "left")
+        for step in range(int(length.max(initial=0))):
             n = alive[step]
-            found = self.table[state[:, :n] * SYMBOLS + symbols[start[:n] + step]]
-            count[:, :n] += found & 1
-            state[:, :n] = found >> 1
-        return np.stack([np.bincount(owner, c, len(size)) * bits for c, bits in zip(count, self.cost)], axis=1)
+            found = self.table[state[:n] + symbols[start[:n] + step]]
+            ended[:n] += found & 1
+            state[:n] = found >> 1
+        back = np.argsort(order)
+        return state[back], ended[back]
 
 
 def fit_language_model(sample: pa.Table) -> LanguageModel:
@@ -116,25 +135,27 @@ def fit_language_model(sample: pa.Table) -> LanguageModel:
         data = [letters(texts)[0] for texts in slices(rows)]
         if sum(map(len, data)):
             known[name] = np.concatenate(data)
-    common = [b for b, _ in Counter(np.concatenate(list(known.values())).tolist()).most_common(SYMBOLS - 1)] if known else []
-    codes = np.full(256, SYMBOLS - 1, np.int32)
-    codes[common] = np.arange(len(common))
-    tables, starts, base = [], [], 0
-    for data in known.values():
-        moves = suffix_automaton(codes[data].tolist())
-        again = np.full(SYMBOLS, 2 * base + 1, np.int32)
+    codes = np.zeros((len(known), 256), np.int32)
+    tables, starts, base = [np.zeros(0, np.int32)], [], 0
+    for k, data in enumerate(known.values()):
+        own = np.unique(data)
+        width = len(own) + 1
+        codes[k] = len(own)
+        codes[k, own] = np.arange(len(own))
+        moves = suffix_automaton(codes[k][data].tolist())
+        again = np.full(width, 2 * base + 1, np.int32)
         for symbol, to in moves[0].items():
-            again[symbol] = 2 * (base + to) + 1
+            again[symbol] = 2 * (base + width * to) + 1
         table = np.tile(again, (len(moves), 1))
         for at, row in enumerate(moves):
             for symbol, to in row.items():
-                table[at, symbol] = 2 * (base + to)
+                table[at, symbol] = 2 * (base + width * to)
         tables.append(table.ravel())
         starts.append(base)
-        base += len(moves)
-    table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
-    cost = np.array([log2((len(data) + 1) * SYMBOLS) for data in known.values()])
-    return LanguageModel(list(known), codes, table, np.array(starts, np.int32), cost)
+        base += width * len(moves)
+    symbols = len(np.unique(np.concatenate(list(known.values())))) + 1 if known else 1
+    cost = np.array([log2((len(data) + 1) * symbols) for data in known.values()])
+    return LanguageModel(list(known), codes, np.concatenate(tables), np.array(starts, np.int32), cost)
 
 
 def language_sample(docs: DataFrame, where: Column, rows: int, chars: int) -> pa.Table:
@@ -155,7 +176,8 @@ def identify_languages(
     Documents whose crc32(doc_id as text) mod `folds` is `held_out_fold` are never learned from. Of the others, `rows` documents
     of each language give `chars` characters each. The score is how far the best language's phrases fall short of the second
     best's, from 0 (a tie, which goes to the first name) to 1. Null texts and texts without a letter get `und` and score 0, as does everything if no
-    language is known. Repeated rows are answered each, and an empty table gives an empty result.
+    language is known. Repeated rows are answered each, and an empty table gives an empty result. Texts are parsed whole, however long; other
+    columns are not read.
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
     sample = language_sample(docs, fold != held_out_fold, rows, chars)

@@ -6,7 +6,8 @@ numbers made from the row's key and the place in the text, so the same row is al
 whenever it runs.
 
 No piece has a space behind another character, so every space that follows a word parts the lattice. Each distinct word of a
-batch is therefore filtered only once, however often it is drawn from.
+batch is therefore filtered only once, however often it is drawn from. Long words, such as whole sentences in scripts without spaces, also part
+wherever no piece runs over the border of two characters, which changes no segmentation.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from mercata.llm.words import Texts, hash_spans, mix, slices, spans
 
 #: The mark that stands for a space in pieces.
 MARK = "▁"
-#: No piece runs over the border between two stretches of this many bytes of one word.
+#: Words of more bytes than this are searched for places where they part, and their weights are scaled anew as often.
 STRETCH = 64
 #: Evens out the weights of long and short words; it cancels out between the segmentations of one word.
 PER_BYTE = 2.5
@@ -73,29 +74,29 @@ def load_pieces(model: bytes, sharpness: float) -> Pieces:
         moves[at, list(node)] = list(node.values())
     rank = np.array([-processor.get_score(i) for i in range(size)])
     lengths = np.array([len(x) for x in content])
-    weight = (np.maximum(rank, 0) + 100.0) ** -sharpness * np.exp(PER_BYTE * np.minimum(lengths, STRETCH))
+    if lengths.max() > 255:
+        raise ValueError("the model has a piece of more than 255 bytes")
+    weight = (np.maximum(rank, 0) + 100.0) ** -sharpness * np.exp(PER_BYTE * lengths)
     weight[byte_piece] = (size + 100.0) ** -sharpness * np.exp(PER_BYTE)
     bounds = np.concatenate(([0], np.cumsum(lengths)))
     return Pieces(moves.ravel(), np.array(ends, np.int32), weight, byte_piece, int(lengths.max()), np.frombuffer(b"".join(content), np.uint8), bounds)
 
 
-def stretches(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where the lattice parts: at each text, at each space behind another character, and in long words every STRETCH bytes or just before."""
+def stretches(pieces: Pieces, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the lattice parts: at each text, at each space behind another character, and in long words between characters that no piece joins."""
     space = data == 32
     starts = space & np.concatenate(([True], ~space[:-1]))
     starts[bounds[:-1][np.diff(bounds) > 0]] = True
     start = np.flatnonzero(starts)
     size = np.diff(np.concatenate((start, [len(data)])))
-    long = np.flatnonzero(size > STRETCH)
-    cuts = []
-    for at, length in zip(start[long].tolist(), size[long].tolist()):
-        cut, end = at + STRETCH, at + length
-        while cut < end:
-            while data[cut] & 0xC0 == 0x80:
-                cut -= 1
-            cuts.append(cut)
-            cut += STRETCH
-    return np.sort(np.concatenate((start, np.array(cuts, np.int64)))) if cuts else start
+    long = size > STRETCH
+    if long.any():
+        place = spans(start[long], size[long])
+        end, length, _ = find_edges(pieces, data[place], size[long])
+        joined = np.bincount(end - length + 2, minlength=len(place) + 2) - np.bincount(end + 1, minlength=len(place) + 2)
+        apart = np.cumsum(joined)[: len(place)] == 0
+        starts[place[apart & (data[place] & 0xC0 != 0x80)]] = True
+    return np.flatnonzero(starts)
 
 
 @dataclass
@@ -150,21 +151,26 @@ def filter_forward(pieces: Pieces, data: np.ndarray, size: np.ndarray) -> Lattic
     base = np.concatenate(([0], np.cumsum(alive)))
     place = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
     spot = base[place] + np.repeat(np.arange(len(size)), size)
-    packed = np.sort(spot[end] << 32 | (63 - length) << 24 | piece)
-    spot, length, piece = packed >> 32, 63 - (packed >> 24 & 63), packed & 0xFFFFFF
+    packed = np.sort(spot[end] << 32 | (255 - length) << 24 | piece)
+    spot, length, piece = packed >> 32, 255 - (packed >> 24 & 255), packed & 0xFFFFFF
     edges = np.searchsorted(spot, np.arange(len(data) + 1))
     weight = pieces.weight[piece]
     chance = np.empty(len(packed))
-    reached = np.zeros((int(size[0]) + 1, len(size)))
-    reached[0] = 1
+    # The total weight of all ways to the place behind `at` bytes of stretch i is reached[level[at] + i].
+    level = np.concatenate(([0], len(size) + base))
+    reached = np.ones(len(size) + len(data))
     for at in range(int(size[0])):
         own = slice(edges[base[at]], edges[base[at + 1]])
         lane = spot[own] - base[at]
-        ways = reached[at + 1 - length[own], lane] * weight[own]
-        reached[at + 1, : alive[at]] = np.bincount(lane, ways, alive[at])
-        summed = np.cumsum(ways / np.maximum(reached[at + 1, lane], 1e-300))
+        ways = reached[level[at + 1 - length[own]] + lane] * weight[own]
+        now = np.bincount(lane, ways, alive[at])
+        reached[level[at + 1] : level[at + 2]] = now
+        summed = np.cumsum(ways / np.maximum(now[lane], 1e-300))
         before = np.concatenate(([0.0], summed))[edges[base[at] : base[at + 1]] - own.start]
         chance[own] = summed - before[lane]
+        if (at + 1) % STRETCH == 0 and alive[at + 1]:
+            recent = level[max(0, at + 2 - pieces.longest) : at + 2, None] + np.arange(alive[at + 1])
+            reached[recent] /= reached[recent].max(axis=0)
     return Lattice(base, edges, length, piece, chance)
 
 
@@ -178,7 +184,7 @@ def sample_pieces(pieces: Pieces, texts: Texts, keys: np.ndarray) -> tuple[np.nd
     bounds = texts.bounds + np.concatenate(([0], np.cumsum(filled)))
     if len(data) == 0:
         return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
-    start = stretches(data, bounds)
+    start = stretches(pieces, data, bounds)
     size = np.diff(np.concatenate((start, [len(data)])))
     _, first, same = np.unique(hash_spans(data, start, start + size), return_index=True, return_inverse=True)
     order = np.argsort(-size[first], kind="stable")
@@ -222,7 +228,8 @@ def encode_documents(docs: DataFrame, model: str | None = None, sharpness: float
     """Cuts each document (doc_id, text) into pieces: rows (doc_id, pieces, n_pieces, restored).
 
     The segmentation is drawn by the value of the integer column `key`; null counts as 0. A higher `sharpness` favours segmentations of few, frequent pieces. restored says
-    whether decoding gives back the text, which it always should. Null texts give null pieces, empty ones none. Repeated rows are cut alike. `model` is a SentencePiece model with byte
+    whether decoding gives back the text, which it always should. Null texts give null pieces, empty ones none. Repeated rows are cut alike, an empty table gives
+    an empty result, and other columns are not read. Texts of any length are cut whole. `model` is a SentencePiece model with byte
     fallback on the driver's disk, by default the one in the folder TOKENIZER_DIR.
     """
     loaded = docs.sparkSession.sparkContext.broadcast(read_model(model))

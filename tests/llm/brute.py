@@ -41,3 +41,40 @@ def components(docs, width, percent):
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and found[a] < found[b]:
                     found[b], changed = found[a], True
     return found
+
+
+def segmentations(pieces, text):
+    """All ways to cut a text into pieces, with the chance of each. Characters that are no piece are spelt in bytes."""
+    content = {}
+    for i, (a, b) in enumerate(zip(pieces.bounds[:-1], pieces.bounds[1:])):
+        if b > a and i not in pieces.byte_piece:
+            content[pieces.data[a:b].tobytes()] = i
+
+    def cut(rest):
+        if not rest:
+            yield (), 1.0
+        size = next((n for n in range(1, len(rest)) if rest[n] & 0xC0 != 0x80), len(rest))
+        heads = [(n, (content[rest[:n]],)) for n in range(1, len(rest) + 1) if rest[:n] in content]
+        if rest and rest[:size] not in content:
+            heads.append((size, tuple(int(pieces.byte_piece[b]) for b in rest[:size])))
+        for n, ids in heads:
+            weight = 1.0
+            for i in ids:
+                weight *= pieces.weight[i]
+            for others, chance in cut(rest[n:]):
+                yield ids + others, weight * chance
+
+    found = dict(cut(text))
+    total = sum(found.values())
+    return {ids: weight / total for ids, weight in found.items()}
+
+
+def phrases(text, known):
+    """How many phrases a text has if each is the longest that occurs in the known bytes. A symbol that never occurs ends a phrase."""
+    count, phrase = min(len(text), 1), b""
+    for symbol in text:
+        phrase += bytes([symbol])
+        if phrase not in known:
+            count, phrase = count + 1, bytes([symbol])
+            phrase = phrase if phrase in known else b""
+    return count

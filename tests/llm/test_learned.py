@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pytest import approx
 
+from brute import phrases
 from mercata.llm.archives import read_archives, record, salvage, write_archives
-from mercata.llm.language import fit_language_model, identify_languages, predict
+from mercata.llm.language import fit_language_model, identify_languages, letters, predict
 from mercata.llm.main_text import extract_main_text, node_importance, read_page
 from mercata.llm.toxicity import score_toxicity
+from mercata.llm.words import slices
 
 
 def test_languages_of_held_out_documents(spark, sf001, no_docs):
@@ -34,6 +36,22 @@ def test_a_language_with_hardly_any_text_weakens_only_itself(sf001):
     assert predict(pa.array([rare]), model)[0].to_pylist() == ["aa"]
 
 
+def test_phrases_are_the_longest_that_known_text_has():
+    known = {
+        "en": "the quick brown fox jumps over the lazy dog while many people watch from the other side of the river",
+        "ru": "быстрая лиса прыгает через ленивую собаку пока люди смотрят с другого берега реки",
+        "zh": "敏捷的狐狸跳过懒狗许多人在河的对岸观看",
+    }
+    model = fit_language_model(pa.table({"text": list(known.values()), "lang": list(known)}))
+    rng = random.Random(3)
+    texts = [known["en"] * 12, known["ru"] * 9, "".join(rng.choice("".join(known.values())) for _ in range(4000)), "fox", "", "ё" * 700, known["en"][:512]]
+    plain = [next(slices(pa.array([text]))) for text in texts]
+    found = model.phrases(next(slices(pa.array(texts)))) / model.cost
+    for k, name in enumerate(model.names):
+        own = letters(next(slices(pa.array([known[name]]))))[0].tobytes()
+        assert found[:, k] == approx([phrases(letters(text)[0].tobytes(), own) for text in plain])
+
+
 def test_texts_without_letters_have_no_language(stored):
     rows = [(k, f"plain words number {k} in a row", "en") for k in range(30)] + [(100, None, "en"), (101, "", None), (102, "12 + 3", None), (103, "мир", None)]
     found = {r.doc_id: r.lang_pred for r in identify_languages(stored(rows, "doc_id long, text string, lang string")).collect()}

@@ -4,13 +4,14 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
-from brute import runs, words
+from brute import runs, segmentations, words
 from mercata.llm.contamination import find_contamination, remove_contaminated
 from mercata.llm.license_texts import LICENSES
 from mercata.llm.licenses import find_licenses, index_licenses, scan_licenses
-from mercata.llm.pieces import decode_documents, encode_documents
+from mercata.llm.pieces import decode_documents, encode_documents, load_pieces, read_model, sample_pieces
 from mercata.llm.quality import keep_good_documents, rate_quality
 from mercata.llm.words import slices
 from samples import documents, sentence
@@ -30,6 +31,44 @@ def test_other_keys_draw_other_pieces(stored):
     assert len({tuple(r.pieces) for r in rows}) > 5
 
 
+def draw(pieces, text, n):
+    """Segmentations of n copies of a text under different keys, as tuples of piece ids."""
+    texts = next(slices(pa.array([text] * n), 1 << 30))
+    ids, bounds = sample_pieces(pieces, texts, np.arange(n))
+    return [tuple(ids[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def test_segmentations_come_up_as_often_as_their_weights_say():
+    pieces = load_pieces(read_model(None), 0.4)
+    for text in ("those", "né €"):
+        chances = segmentations(pieces, f" {text}".encode())
+        found = Counter(draw(pieces, text, 40_000))
+        assert set(found) <= set(chances) and len(found) > 3
+        for ids, chance in chances.items():
+            assert abs(found[ids] / 40_000 - chance) < 5 * (chance / 40_000) ** 0.5 + 1e-4
+
+
+def test_pieces_cross_every_border_of_a_long_word():
+    pieces = load_pieces(read_model(None), 1.0)
+    size = np.diff(pieces.bounds)
+    whole = set(range(2, 1400))
+    for ids in draw(pieces, "ing" * 500, 60):
+        whole -= set(np.cumsum(size[list(ids)]).tolist())
+    assert len([place for place in whole if place % 64 == 0]) >= 5
+    chinese = "今天天气很好我们去公园散步"
+    apart, together = draw(pieces, chinese, 5), draw(pieces, chinese * 90, 5)
+    assert all(a[:9] == b[:9] for a, b in zip(apart, together))
+
+
+def test_pieces_of_odd_tables(stored, no_docs):
+    assert encode_documents(no_docs).count() == 0
+    rows = [(1, "same text", 5, "a"), (1, "same text", 5, "a"), (None, "no id", None, "b"), (2, None, 6, None), (3, "", 7, "c"), (4, "x" * 100_000, 8, "d")]
+    found = encode_documents(stored(rows, "doc_id long, text string, n_pieces int, restored string")).collect()
+    assert len(found) == 6 and all(r.restored for r in found)
+    assert [r.pieces for r in found if r.doc_id in (2, 3)] in ([None, []], [[], None])
+    assert len({tuple(r.pieces) for r in found if r.doc_id == 1}) == 1
+
+
 # Questions made up for the test.
 QUESTION = "A train leaves the station at 40 miles per hour and Anna waits 40 minutes before she follows it by car."
 
