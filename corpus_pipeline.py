@@ -6,6 +6,8 @@ gives the labels and benchmarks that go with them. All but the last return docum
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercata.llm.contamination import remove_contaminated
@@ -57,3 +59,34 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, folder))
     return docs
+
+
+def text_sizes(docs: DataFrame, step: int) -> DataFrame:
+    """Documents, words and bytes of text per language, as the state after a step."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return docs.groupBy(F.lit(step).alias("step"), F.coalesce("lang", F.lit("und")).alias("lang")).agg(
+        F.count("*").alias("documents"), F.coalesce(F.sum(words), F.lit(0)).alias("words"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")
+    )
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each stage keeps and drops of each language: documents, words and bytes of text.
+
+    Covers the stages that choose among texts. The last one encodes all that is left. Documents without a language count as `und`, and a language is listed
+    as long as a stage is given any of it.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sizes = [text_sizes(docs, 0)]
+    for step, (_, stage) in enumerate(STAGES[:-1], 1):
+        docs = written(stage(spark, docs, folder))
+        sizes.append(text_sizes(docs, step))
+    # What one stage keeps is what the next is given.
+    uses = F.explode(F.array(F.struct(F.col("step").alias("stage"), F.lit(True).alias("kept")), F.struct((F.col("step") + 1).alias("stage"), F.lit(False).alias("kept"))))
+    found = reduce(DataFrame.union, sizes).select("lang", "documents", "words", "bytes", uses.alias("use")).select("*", "use.*")
+    columns = []
+    for c in ("documents", "words", "bytes"):
+        kept, given = (F.coalesce(F.sum(F.when(F.col("kept") == side, F.col(c))), F.lit(0)) for side in (True, False))
+        columns += [kept.alias(f"{c}_kept"), (given - kept).alias(f"{c}_dropped")]
+    names = F.array(*[F.lit(name) for name, _ in STAGES])
+    found = found.filter(F.col("stage").between(1, len(STAGES) - 1)).groupBy("stage", "lang").agg(*columns)
+    return found.select("stage", F.element_at(names, F.col("stage")).alias("name"), *found.columns[1:])

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from mercata.plans import (
-    approx, audits, behaviour, categories, complaints, customers, delivery, facts, forecast, locations, operations, products, repurchase, risk, sellers, trends,
+    approx, audits, behaviour, categories, complaints, customers, delivery, demand, facts, forecast, locations, operations, products, repurchase, risk, sellers, trends,
 )
 from mercata.sources import catalog, loading, merge
 from mercata.streaming import streams
@@ -306,6 +306,10 @@ def monthly_order_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.monthly_order_forecast(_t(spark, root))
 
 
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return demand.category_demand_forecast(_t(spark, root))
+
+
 # ---- streams ---------------------------------------------------------------------------------
 
 

@@ -1,7 +1,8 @@
-"""The order forecast on series with known answers."""
+"""Forecasts of orders on series with known answers, and of categories' demand against later sales."""
 
 import datetime as dt
 
+from mercata.plans.demand import category_demand_forecast
 from mercata.plans.forecast import monthly_order_forecast
 from mercata.sources.schemas import ddl
 from mercata.sources.tables import Marketplace
@@ -41,3 +42,36 @@ def test_single_orders_remove_no_month(spark):
 def test_a_month_with_many_open_orders_waits(spark):
     opened = [(f"open{k}", "c", "shipped", dt.datetime(2017, 3, 3), None, None, None, None) for k in range(5)]
     assert forecast(spark, [20, 20, 20], last_day=None, more=opened)[0][:3] == ("2017-03", 2, 20)
+
+
+def test_demand_is_forecast_better_than_by_repeating_the_last_month(spark, sf01):
+    found = {(r.category, r.order_month): r for r in category_demand_forecast(Marketplace.read(spark, sf01)).collect()}
+    months = sorted({month for _, month in found})
+    before = dict(zip(months[1:], months))
+    known = [(c, m) for c, m in found if (c, before.get(m)) in found and found[c, m].items_sold is not None]
+    error = sum(abs(found[k].items_sold - found[k].items_forecast) for k in known)
+    repeated = sum(abs(found[c, m].items_sold - found[c, before[m]].items_sold) for c, m in known)
+    assert 0 < error <= 0.92 * repeated
+    assert all(r.items_forecast >= 0 and (r.items_sold is None) == (r.order_month == months[-1]) for r in found.values())
+
+
+def test_later_orders_change_no_forecast_of_demand(spark, sf001):
+    t = Marketplace.read(spark, sf001)
+    early = Marketplace(orders=t.orders.where("order_purchase_timestamp < '2018-02-01'"), items=t.items, products=t.products)
+    whole = {(r.category, r.order_month): r.items_forecast for r in category_demand_forecast(t).collect()}
+    part = {(r.category, r.order_month): r.items_forecast for r in category_demand_forecast(early).collect()}
+    assert part == {k: v for k, v in whole.items() if k in part} and max(m for _, m in part) == "2018-02"
+
+
+def test_months_without_sales_count_as_nothing(spark):
+    at = lambda year, month: dt.datetime(year, month, 9)
+    orders = [("a", "c", "canceled", at(2017, 11), None, None, None, None), ("b", "c", "delivered", at(2018, 2), None, None, None, None)]
+    items = [("a", 1, "p"), ("a", 1, "p"), ("a", 2, "p"), ("b", 1, "q"), ("b", 2, "none"), ("b", 3, "unknown")]
+    t = Marketplace(
+        orders=spark.createDataFrame(orders, ddl("shop_orders")), items=spark.createDataFrame(items, "order_id string, order_item_id int, product_id string"),
+        products=spark.createDataFrame([("p", "toys"), ("q", "Garden "), ("none", None)], "product_id string, product_category_name string"),
+    )
+    found = {(r.category, r.order_month): r.items_sold for r in category_demand_forecast(t).collect()}
+    assert found == {("toys", "2017-12"): 0, ("toys", "2018-01"): 0, ("toys", "2018-02"): 0, ("toys", "2018-03"): None, ("Garden ", "2018-03"): None}
+    nothing = Marketplace(orders=t.orders.limit(0), items=t.items, products=t.products)
+    assert category_demand_forecast(nothing).count() == 0
