@@ -10,3 +10,23 @@ def test_stages_keep_columns_and_drop_copies(spark, sf0001):
     assert encoded.filter("NOT restored").count() == 0
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf0001).columns == docs.columns
+
+
+def test_report_adds_up_from_stage_to_stage(spark, sf0001):
+    found = {(r["stage"], r.lang): r for r in corpus_pipeline.report(spark, sf0001).collect()}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    left = docs
+    for step, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1], 1):
+        left = stage(spark, left, sf0001)
+        kept = {r[0]: r["count"] for r in left.selectExpr("coalesce(lang, 'und')").groupBy("coalesce(lang, und)").count().collect()}
+        mine = {lang: r for (k, lang), r in found.items() if k == step}
+        assert {lang: r.documents_kept for lang, r in mine.items() if r.documents_kept} == kept
+        for lang, r in mine.items():
+            before = found.get((step - 1, lang))
+            if before:
+                for c in ("documents", "words", "bytes"):
+                    assert r[f"{c}_kept"] + r[f"{c}_dropped"] == before[f"{c}_kept"] and r[f"{c}_dropped"] >= 0
+            assert r.name == name
+    first = [r for (k, _), r in found.items() if k == 1]
+    assert sum(r.bytes_kept + r.bytes_dropped for r in first) == docs.selectExpr("sum(octet_length(text))").first()[0]
+    assert sum(r.documents_dropped for r in found.values()) > 0
