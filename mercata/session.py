@@ -8,12 +8,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every session running these jobs should carry: adaptive execution with
-# partition coalescing and skew-join splitting, and timestamps read without zone.
+# partition coalescing and skew-join splitting, timestamps read without zone, and the
+# keys that streams remember kept on disk, as they outgrow an executor's memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -5,15 +5,16 @@ stopped and restarted without losing or repeating rows:
 
 - Exact repeats are removed with streaming `dropDuplicates` on the row key, whose
   state remembers every key ever seen, so a copy is skipped however late it
-  arrives. Use the RocksDB state store for large key counts.
+  arrives. `mercata.session.RECOMMENDED_CONF` keeps that state in RocksDB, on disk.
 - Row streams (ingest, alerts) append to a Parquet file sink, whose commit log
   makes each micro-batch's output appear exactly once.
 - Aggregate tables (monthly revenue, seller-day sales) are maintained with
-  `foreachBatch`: each micro-batch stores its new rows under its batch id, then
-  recomputes only the keys that batch touched and writes a new version of the
-  table under the same batch id. A replayed batch finds its committed folders
+  `foreachBatch`: each micro-batch stores its new rows by month under its batch id, then
+  recomputes only the keys that it touched and writes the months of the table that
+  hold them. An index beside each table says where every month lies after a batch, so a batch
+  looks at no folder of earlier ones but those of its own months. A replayed batch finds its committed folders
   and keeps them, so a restart never counts a row twice and nothing is
-  overwritten; the table is always the newest version.
+  overwritten.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from mercata.sources.versions import complete_folders, folders, new_version_name
 
 VERSION = "batch_id"
 ATTEMPT = "attempt"
+#: As many folders may hold rows of one month. The next batch that adds to it writes all of them together.
+PARTS = 8
 
 
 def read_stream(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -64,34 +67,21 @@ def late_delivery_alerts(
     return spark.read.parquet(target)
 
 
-# ---- versioned aggregate tables ------------------------------------------------------------
+# ---- aggregate tables stored by month --------------------------------------------------------
 
+# Folders below a table, by the name of the month's folder in them.
+Months = dict[str, list[str]]
 
-def _version_path(table: str, batch_id: int) -> str:
-    return f"{table}/{VERSION}={batch_id}"
 
+def _complete(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """The folder below `table` that holds what a batch wrote, or None if no attempt came to its end."""
+    batch = f"{VERSION}={batch_id}"
+    attempts = complete_folders(spark, f"{table}/{batch}", ATTEMPT)
+    return f"{batch}/{attempts[0]}" if attempts else None
 
-def _complete_attempts(spark: SparkSession, table: str, batches: list[str]) -> list[str]:
-    """The folder that holds the rows of each batch, out of the attempts that were written to the end."""
-    found = ((batch, complete_folders(spark, f"{table}/{batch}", ATTEMPT)) for batch in batches)
-    return [f"{table}/{batch}/{attempts[0]}" for batch, attempts in found if attempts]
 
-
-def _committed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of one batch of a table, or None if no attempt to write them came to its end."""
-    table, batch = path.rsplit("/", 1)
-    attempts = _complete_attempts(spark, table, [batch])
-    return spark.read.parquet(attempts[0]) if attempts else None
-
-
-def _stored(spark: SparkSession, table: str, before: int) -> DataFrame | None:
-    """The rows of all batches up to, not including, `before`, or None if there are none."""
-    attempts = _complete_attempts(spark, table, [f"{VERSION}={k}" for k in range(before)])
-    return spark.read.option("basePath", table).parquet(*attempts).drop(VERSION, ATTEMPT) if attempts else None
-
-
-def _write_once(df: DataFrame, path: str, *partitions: str) -> None:
-    """Write the rows of one batch unless a complete attempt already holds them.
+def _write_once(df: DataFrame, table: str, batch_id: int, *partitions: str) -> str:
+    """Write the rows of one batch unless a complete attempt already holds them, and return their folder below `table`.
 
     A replayed micro-batch carries the same rows, so a complete attempt is kept
     as it is; one that was cut off is ignored by readers, and a fresh attempt
@@ -99,62 +89,97 @@ def _write_once(df: DataFrame, path: str, *partitions: str) -> None:
     together first, so the number of files follows the data; a partition too
     large for one task is split.
     """
-    if _committed(df.sparkSession, path) is None:
-        writer = df.write.mode("errorifexists")
-        if partitions:
-            writer = df.hint("rebalance", *partitions).write.mode("errorifexists").partitionBy(*partitions)
-        writer.parquet(f"{path}/{ATTEMPT}={new_version_name()}")
+    folder = _complete(df.sparkSession, table, batch_id)
+    if folder is None:
+        folder = f"{VERSION}={batch_id}/{ATTEMPT}={new_version_name()}"
+        rows = df.hint("rebalance", *partitions) if partitions else df.coalesce(1)
+        rows.write.mode("errorifexists").parquet(f"{table}/{folder}", partitionBy=list(partitions) or None)
+    return folder
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of a table maintained by `refresh_version`, or None."""
-    batches = folders(spark, table, VERSION)
-    attempts = _complete_attempts(spark, table, sorted(batches, key=lambda name: int(name.partition("=")[2])))
-    return spark.read.parquet(attempts[-1]) if attempts else None
+def _month_folders(df: DataFrame, month: str) -> set[str]:
+    """Names of the folders that Spark gives to the months in a column; one for each calendar month, however many rows there are."""
+    values = [r[0] for r in df.select(month).distinct().collect()]
+    return {f"{month}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values}
+
+
+def _months_after(spark: SparkSession, table: str, batch_id: int) -> Months:
+    """Where the rows of each month lie after a batch; nothing before the first one."""
+    found: Months = {}
+    if batch_id >= 0:
+        index = _complete(spark, f"{table}_index", batch_id)
+        if index is None:
+            raise RuntimeError(f"{table} does not know batch {batch_id}, which its stream has finished; start it anew with an empty table and checkpoint")
+        for r in spark.read.parquet(f"{table}_index/{index}").collect():
+            found.setdefault(r.month, []).append(r.folder)
+    return found
 
 
-def refresh_version(
+def _keep_months(spark: SparkSession, table: str, batch_id: int, months: Months) -> None:
+    rows = [(month, folder) for month, folders_of in months.items() for folder in folders_of]
+    _write_once(spark.createDataFrame(rows, "month string, folder string"), f"{table}_index", batch_id)
+
+
+def _read_months(spark: SparkSession, table: str, months: Months) -> DataFrame | None:
+    """All rows of the given months, or None if there are none."""
+    paths = [f"{table}/{folder}/{month}" for month, folders_of in months.items() for folder in folders_of]
+    return spark.read.option("basePath", table).parquet(*paths).drop(VERSION, ATTEMPT) if paths else None
+
+
+def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of a table maintained by `refresh_months`, or None if it has none."""
+    batches = sorted((int(name.partition("=")[2]) for name in folders(spark, f"{table}_index", VERSION)), reverse=True)
+    newest = next((k for k in batches if _complete(spark, f"{table}_index", k)), -1)
+    return _read_months(spark, table, _months_after(spark, table, newest))
+
+
+def _store_rows(rows: DataFrame, batch_id: int, table: str, month: str, *subpartitions: str) -> Months:
+    """Add the rows of a batch to a table and say where each month lies from then on."""
+    spark = rows.sparkSession
+    months = _months_after(spark, table, batch_id - 1)
+    crowded = {name: parts for name, parts in months.items() if len(parts) >= PARTS}
+    if crowded:
+        crowded = {name: crowded[name] for name in _month_folders(rows, month) & crowded.keys()}
+    earlier = _read_months(spark, table, crowded)
+    folder = _write_once(rows if earlier is None else rows.unionByName(earlier), table, batch_id, month, *subpartitions)
+    for name in folders(spark, f"{table}/{folder}", month):
+        months[name] = [folder] if name in crowded else [*months.get(name, ()), folder]
+    _keep_months(spark, table, batch_id, months)
+    return months
+
+
+def refresh_months(
     batch_rows: DataFrame,
     batch_id: int,
     seen: str,
     table: str,
+    month: str,
     keys_of: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame, DataFrame], DataFrame],
-    partition: str | None = None,
-    subpartition: str | None = None,
+    *subpartitions: str,
 ) -> None:
-    """Store a micro-batch's new rows and write the next version of an aggregate table.
+    """Store a micro-batch's new rows in `seen` and bring an aggregate table up to date.
 
     `keys_of(batch)` gives the table keys the batch touches; `recompute(seen_rows,
-    keys)` gives the table rows for those keys from all rows seen so far. Rows of
-    the previous version with other keys are carried over unchanged.
-
-    With `partition`, a column of `keys_of` that the batch rows also carry and whose
-    values are calendar months, stored rows are partitioned by it and a
-    batch reads back only the partitions of the keys it touched, not every row
-    seen so far. The touched values go to the driver as a filter; there is at
-    most one per calendar month in the batch. `subpartition` adds a second storage
-    level under `partition`, for lookups that prune on it.
+    keys)` gives the table rows for those keys from the rows seen so far. Batch rows, keys and table rows all carry
+    the column `month`, a calendar month. Both tables are stored by it, so a batch reads and writes only the months of the keys that it
+    touched. More rows never make a key vanish from the table. `subpartitions` are further storage levels of `seen`.
     """
     spark = batch_rows.sparkSession
-    _write_once(batch_rows, _version_path(seen, batch_id), *(c for c in (partition, subpartition) if c is not None))
-    seen_rows = _stored(spark, seen, batch_id + 1)
+    stored = _store_rows(batch_rows, batch_id, seen, month, *subpartitions)
+    months = _months_after(spark, table, batch_id - 1)
     touched = keys_of(batch_rows).distinct()
-    if partition is not None:
-        values = [r[0] for r in touched.select(partition).distinct().collect()]
-        wanted = F.col(partition).isin([v for v in values if v is not None])
-        if None in values:
-            wanted = wanted | F.col(partition).isNull()
-        seen_rows = seen_rows.where(wanted)
-    fresh = recompute(seen_rows, touched)
-    prev = _committed(spark, _version_path(table, batch_id - 1)) if batch_id > 0 else None
-    if prev is None:
-        nxt = fresh
-    else:
-        keys = [k for k in touched.columns if k in prev.columns]
-        kept = prev.join(touched, [prev[k].eqNullSafe(touched[k]) for k in keys], "left_anti")
-        nxt = kept.unionByName(fresh)
-    _write_once(nxt, _version_path(table, batch_id))
+    names = _month_folders(touched, month)
+    seen_rows = _read_months(spark, seen, {name: stored[name] for name in names})
+    if seen_rows is not None:
+        rows = recompute(seen_rows, touched)
+        before = _read_months(spark, table, {name: months[name] for name in names if name in months})
+        if before is not None:
+            same = [before[k].eqNullSafe(touched[k]) for k in touched.columns]
+            rows = before.join(touched, same, "left_anti").unionByName(rows)
+        folder = _write_once(rows, table, batch_id, month)
+        months |= {name: [folder] for name in folders(spark, f"{table}/{folder}", month)}
+    _keep_months(spark, table, batch_id, months)
 
 
 # Stored events of the monthly stream are partitioned by their order's month and by a
@@ -198,7 +223,7 @@ def _place_events(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     orders = batch.where(F.col("kind") == "o").withColumn("order_month", month_key("order_purchase_timestamp"))
     pays = batch.where(F.col("kind") == "p")
     months = orders.select("order_id", "order_month")
-    earlier = _stored(spark, seen, batch_id)
+    earlier = _read_months(spark, seen, _months_after(spark, seen, batch_id - 1))
     claimed = None
     if earlier is not None:
         buckets = [r[0] for r in batch.select("order_bucket").distinct().collect()]
@@ -244,7 +269,7 @@ def monthly_revenue_stream(
     target: str,
     checkpoint: str,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | None:
     """Keep monthly paid orders and revenue of delivered orders up to date.
 
     An order and its payments may arrive in any order and any batch; each batch
@@ -257,23 +282,22 @@ def monthly_revenue_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         placed = _place_events(batch, seen, batch_id).persist()
-        refresh_version(
-            placed, batch_id, seen, target, _monthly_keys, _monthly_recompute, partition="order_month", subpartition="order_bucket"
-        )
+        refresh_months(placed, batch_id, seen, target, "order_month", _monthly_keys, _monthly_recompute, "order_bucket")
         placed.unpersist()
         batch.unpersist()
 
     w = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     _run(w, available_now)
-    return latest_version(spark, target)
+    months = latest_version(spark, target)
+    return months and months.select("order_month", "total_orders", "total_revenue")
 
 
 def _seller_day_recompute(seen_rows: DataFrame, keys: DataFrame) -> DataFrame:
     items = seen_rows.join(keys.select("seller_id", "sale_date").distinct(), ["seller_id", "sale_date"], "left_semi")
-    per_order = items.groupBy("seller_id", "sale_date", "order_id").agg(
+    per_order = items.groupBy("seller_id", "sale_month", "sale_date", "order_id").agg(
         F.count(F.lit(1)).alias("i"), F.sum("price").alias("r"), F.sum("freight_value").alias("f")
     )
-    return per_order.groupBy("seller_id", "sale_date").agg(
+    return per_order.groupBy("seller_id", "sale_month", "sale_date").agg(
         F.sum("i").cast("bigint").alias("items"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("r").cast(MONEY).alias("item_revenue"),
@@ -287,7 +311,7 @@ def seller_daily_sales_stream(
     target: str,
     checkpoint: str,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | None:
     """Keep per-seller daily item sales up to date as order items arrive.
 
     Seen items are stored by month of sale, so a batch re-reads only the months
@@ -306,9 +330,10 @@ def seller_daily_sales_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        refresh_version(batch, batch_id, seen, target, keys_of, _seller_day_recompute, partition="sale_month")
+        refresh_months(batch, batch_id, seen, target, "sale_month", keys_of, _seller_day_recompute)
         batch.unpersist()
 
     w = items.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     _run(w, available_now)
-    return latest_version(spark, target)
+    days = latest_version(spark, target)
+    return days and days.drop("sale_month")

@@ -50,7 +50,6 @@ def test_monthly_stream_equals_batch(spark, scratch, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-
 def test_monthly_stream_places_payments_on_either_side_of_their_order(spark, scratch, sf0001):
     orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
     payments = spark.read.parquet(f"{sf0001}/order_payments.parquet")
@@ -136,3 +135,20 @@ def test_half_written_batches_are_ignored(spark, scratch, sf0001):
     land(items, f"{base}/items", "a")
     got = streams.seller_daily_sales_stream(spark, f"{base}/items", f"{base}/daily", f"{base}/progress")
     assert got.agg(F.sum("items")).first()[0] == items.count()
+
+
+def test_many_batches_touch_only_their_months(spark, scratch, sf001):
+    items = spark.read.parquet(f"{sf001}/order_items.parquet").distinct().where("shipping_limit_date >= '2018-01-01' AND shipping_limit_date < '2018-04-01'")
+    base = tempfile.mkdtemp(dir=scratch)
+    for k in range(streams.PARTS + 2):
+        # Only the first batch has items of other months than March.
+        part = F.pmod(F.crc32("order_id"), F.lit(streams.PARTS + 2)) == k
+        land(items.where((F.col("shipping_limit_date") < "2018-03-01") if k == 0 else part & (F.col("shipping_limit_date") >= "2018-03-01")), f"{base}/in", f"{k}")
+        days = streams.seller_daily_sales_stream(spark, f"{base}/in", f"{base}/daily", f"{base}/progress")
+    landed = spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/in")
+    assert days.agg(F.sum("items"), F.sum("item_revenue")).first() == landed.agg(F.count("*"), F.sum("price")).first()
+    written = {p.name for p in Path(f"{base}/daily/batch_id={streams.PARTS}").glob("*/sale_month=*")}
+    assert written == {"sale_month=2018-03"}
+    # The batch after the last that fits has brought the month's items together.
+    index = spark.read.parquet(f"{base}/daily_items_index/batch_id={streams.PARTS + 1}")
+    assert {r.month: r["count"] for r in index.groupBy("month").count().collect()} == {"sale_month=2018-01": 1, "sale_month=2018-02": 1, "sale_month=2018-03": 1}
