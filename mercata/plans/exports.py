@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercata.sources.schemas import DECLARED
 from mercata.sources.tables import TABLE_KEYS
-from mercata.sources.versions import write_version
+from mercata.sources.versions import write_and_read, write_version
 
 #: How values of each type are written; the digits before and behind the point depend on the type.
 INTEGER, TIME = r"^[+-]?[0-9]+$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
@@ -63,9 +63,10 @@ def compare_table(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> DataF
     """Every record of either export of a table with how it changed: rows (record_key, change, changed_columns).
 
     Rows that repeat exactly count once, null equals null, and text compares exactly. Exports are joined on the key, which names one record.
+    Rows are dealt out by key before repeats go, which serves the join too: each export is shuffled once.
     """
     rest = sorted(c for c in new.columns if c not in key)
-    sides = [df.select(*key, F.struct(*[F.col(c) for c in rest]).alias(name)).distinct() for df, name in ((old, "before"), (new, "after"))]
+    sides = [df.select(*key, F.struct(*[F.col(c) for c in rest]).alias(name)).repartition(*key).distinct() for df, name in ((old, "before"), (new, "after"))]
     both = sides[0].join(sides[1], list(key), "full_outer")
     differing = F.array_compact(F.array(*[F.when(~F.col(f"before.`{c}`").eqNullSafe(F.col(f"after.`{c}`")), F.lit(c)) for c in rest]).cast("array<string>"))
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(F.size(differing) > 0, "changed").otherwise("unchanged")
@@ -76,12 +77,15 @@ def compare_table(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> DataF
 def compare_exports(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], summary_table: str | None = None) -> DataFrame:
     """The records that were added, removed or changed between two exports of the same tables.
 
-    The numbers of added, removed, changed and unchanged records of each table are stored in `summary_table`.
+    The numbers of added, removed, changed and unchanged records of each table are stored in `summary_table`, and the records themselves
+    in `<summary_table>_records`, so that the exports are compared only once. Unchanged records have no key there.
     """
     compared = None
     for table, rows in new.items():
         part = compare_table(old[table], rows, TABLE_KEYS[table]).select(F.lit(table).alias("table_name"), "*")
         compared = part if compared is None else compared.union(part)
     if summary_table:
+        listed = compared.withColumn("record_key", F.when(F.col("change") != "unchanged", F.col("record_key")))
+        compared = write_and_read(listed, f"{summary_table.rstrip('/')}_records")
         write_version(compared.groupBy("table_name", "change").count(), summary_table)
     return compared.where(F.col("change") != "unchanged")

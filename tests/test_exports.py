@@ -1,6 +1,6 @@
 """Values of text exports that don't fit their declared types."""
 
-from mercata.plans.exports import audit_uncastable_values, compare_exports
+from mercata.plans.exports import audit_uncastable_values, compare_exports, compare_table
 from mercata.sources.versions import read_newest
 
 
@@ -31,3 +31,14 @@ def test_changes_between_exports(spark, scratch):
     swap = {"added": "removed", "removed": "added"}
     assert {tuple(r) for r in compare_exports(b, a).collect()} == {(t, k, swap.get(c, c), names) for t, k, c, names in found}
     assert {(r.change, r["count"]) for r in read_newest(spark, f"{scratch}/changes").collect()} == {("added", 1), ("removed", 1), ("changed", 2), ("unchanged", 2)}
+
+
+def test_shuffles_each_export_once_and_stores_what_it_lists(spark, scratch):
+    old = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("b", 1, "y")], "order_id string, payment_sequential int, payment_type string")
+    new = old.where("order_id = 'b'").union(old.where("order_id = 'b'").selectExpr("order_id", "2", "payment_type"))
+    plan = compare_table(old, new, ("order_id", "payment_sequential"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    found = compare_exports({"order_payments": old}, {"order_payments": new}, f"{scratch}/changes")
+    assert {(r.record_key, r.change) for r in found.collect()} == {("a|1", "removed"), ("b|2", "added")}
+    stored = read_newest(spark, f"{scratch}/changes_records").collect()
+    assert {(r.record_key, r.change) for r in stored} == {("a|1", "removed"), ("b|2", "added"), (None, "unchanged")} and len(stored) == 3
