@@ -1,6 +1,12 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
+from mercata.llm.near_duplicates import store_sets
 
 
 def test_stages_keep_columns_and_drop_copies(spark, sf0001):
@@ -30,3 +36,19 @@ def test_report_adds_up_from_stage_to_stage(spark, sf0001):
     first = [r for (k, _), r in found.items() if k == 1]
     assert sum(r.bytes_kept + r.bytes_dropped for r in first) == docs.selectExpr("sum(octet_length(text))").first()[0]
     assert sum(r.documents_dropped for r in found.values()) > 0
+
+
+def test_sizes_count_words_and_bytes_as_written(spark):
+    rows = [("en", "two words"), ("en", None), (None, " é x\ty\n"), ("en", ""), ("de", "中" * 100_000 + " z")]
+    found = {r.lang: (r["step"], r.documents, r.words, r.bytes) for r in corpus_pipeline.text_sizes(spark.createDataFrame(rows, "lang string, text string"), 3).collect()}
+    assert found == {"en": (3, 3, 2, 9), "und": (3, 1, 2, 9), "de": (3, 1, 2, 300_002)}
+
+
+def test_long_passes_need_little_memory_beside_the_texts():
+    words = np.random.default_rng(1).integers(0, 10**6, (400, 1500)).astype(str)
+    texts = pa.array([" ".join(row) for row in words])
+    tracemalloc.start()
+    list(store_sets(5)(iter([pa.RecordBatch.from_arrays([pa.array(range(400)), texts], ["doc_id", "text"])])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
