customer_location_history: number a person's stretches directly and group the orders once

Symptom: the query shuffled nine times what it reads.
Evidence: stretches were numbered over all persons, so a join by person had to find each person's first one and a join by number the stretch that follows. The grouped orders were therefore worked out three times, and rows carried the address three times through two sorts across the cluster.
Fix: running_total can start anew with each key, as only the first key of a chunk can go on from an earlier one. Stretches so get their numbers within the person, an order's time also ends the stretch before, and one grouping gives the history without either join. Only the columns still needed are sorted.
Effect: at 1 GB of input CPU 553 -> 506 s, shuffle 3.85 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 1481 -> 1308 s, shuffle 22.85 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 302 -> 319 MB; with hot keys, at 1 GB of input CPU 554 -> 509 s, shuffle 3.88 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -73,14 +73,37 @@ def numbered_rows(df: DataFrame, order: Sequence[Column], name: str = POSITION)
     return chunks.withColumn(name, offset + local).drop(_CHUNK), total
 
 
-def running_total(df: DataFrame, order: Sequence[Column], weight: Column, name: str) -> tuple[DataFrame, int]:
-    """Add `name`, the sum of the whole numbers `weight` from the first row in `order` to this one, and return the grand total."""
+def running_total(
+    df: DataFrame, order: Sequence[Column], weight: Column, name: str, keys: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
+    """Add `name`, the sum of the whole numbers `weight` from the first row in `order` to this one, and return the grand total.
+
+    With `keys`, which `order` has to begin with, rising, the sum starts anew with each of their values.
+    """
     chunks = _chunks(df, order)
     offset, total = _offsets(chunks, weight)
-    local = F.sum(weight).over(Window.partitionBy(_CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = F.sum(weight).over(Window.partitionBy(_CHUNK, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if keys:
+        return _continued(chunks, weight, keys).withColumn(name, F.coalesce("__before", F.lit(0)) + local).drop(_CHUNK, "__before"), total
     return chunks.withColumn(name, offset + local).drop(_CHUNK), total
 
 
+def _continued(chunks: DataFrame, weight: Column, keys: Sequence[str]) -> DataFrame:
+    """Add `__before`, what the rows of the same key weigh in earlier chunks; null if there are none.
+
+    Only the first key of a chunk can go on from an earlier one, so the table of
+    these weights grows with the number of chunks, not of keys, and is broadcast.
+    """
+    key = F.struct(*keys)
+    firsts = chunks.groupBy(_CHUNK).agg(F.min(key).alias("__key")).select("__key").distinct()
+    shares = chunks.join(F.broadcast(firsts), key.eqNullSafe(F.col("__key")), "left_semi")
+    shares = shares.groupBy(F.col(_CHUNK).alias("__c"), key.alias("__key")).agg(F.sum(weight).alias("__w"))
+    earlier = Window.partitionBy("__key").orderBy("__c").rowsBetween(Window.unboundedPreceding, -1)
+    before = shares.select("__c", "__key", F.sum("__w").over(earlier).alias("__before")).where("__before IS NOT NULL")
+    joined = chunks.join(F.broadcast(before), (F.col(_CHUNK) == F.col("__c")) & key.eqNullSafe(F.col("__key")), "left")
+    return joined.drop("__c", "__key")
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = POSITION) -> DataFrame:
     return numbered_rows(df, order, name)[0]
 

@@ -36,27 +36,26 @@ def customer_location_history(t: Marketplace, target: str) -> DataFrame:
 
     Orders are sorted across the cluster by person and time. An order whose place
     differs from that of the person's order before it begins a stretch, and the
-    running count of such orders numbers all stretches. So a person with very many
-    orders is spread over tasks like everybody else.
+    running count of such orders numbers the person's stretches. So a person with
+    very many orders is spread over tasks like everybody else.
     """
-    orders = located_orders(t).withColumn("place", F.struct(*PLACE))
+    orders = located_orders(t).where(F.col(PERSON).isNotNull()).select(PERSON, TS, "order_id", F.struct(*PLACE).alias("place"))
     orders = lag_in_sequence(orders, [PERSON], [TS, "order_id"], "place", "before")
     moved = F.when(F.col("before").isNull() | (F.col("before") != F.col("place")), 1).otherwise(0)
-    numbered, _ = running_total(orders, [F.col(PERSON), F.col(TS), F.col("order_id")], moved, "stretch")
-    stretches = numbered.groupBy("stretch", PERSON, *PLACE).agg(F.min(TS).alias("valid_from"), F.count(F.lit(1)).alias("orders"))
-    first = stretches.groupBy(PERSON).agg(F.min("stretch").alias("first"))
-    following = stretches.select((F.col("stretch") - 1).alias("stretch"), F.col(PERSON).alias("next_person"), F.col("valid_from").alias("next_from"))
-    history = stretches.join(first, PERSON).join(following, "stretch", "left")
+    orders = orders.select(PERSON, TS, "order_id", "place", moved.alias("moved"))
+    numbered, _ = running_total(orders, [F.col(PERSON), F.col(TS), F.col("order_id")], F.col("moved"), "stretch", keys=[PERSON])
+    # An order counts for its own stretch, and its time also ends the stretch before.
+    stretch = F.col("stretch")
+    dated = numbered.withColumn("location_number", F.explode(F.when(stretch > 1, F.array(stretch - 1, stretch)).otherwise(F.array(stretch))))
+    own = F.col("location_number") == stretch
+    history = dated.groupBy(PERSON, "location_number").agg(
+        F.max(F.when(own, F.col("place"))).alias("place"),
+        F.min(F.when(own, F.col(TS))).alias("valid_from"),
+        F.min(F.when(~own, F.col(TS))).alias("valid_to"),
+        F.count(F.when(own, 1)).alias("orders"),
+    )
     return write_and_read(
-        history.select(
-            PERSON,
-            (F.col("stretch") - F.col("first") + 1).cast("int").alias("location_number"),
-            *PLACE,
-            "valid_from",
-            F.when(F.col("next_person") == F.col(PERSON), F.col("next_from")).alias("valid_to"),
-            "orders",
-        ),
-        target,
+        history.select(PERSON, F.col("location_number").cast("int"), *[f"place.{part}" for part in PLACE], "valid_from", "valid_to", "orders"), target
     )
 
 

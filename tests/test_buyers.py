@@ -65,6 +65,28 @@ def test_moves_and_returns_are_dated(spark, scratch):
     ]
 
 
+def test_histories_of_busy_and_undated_buyers(spark, scratch):
+    rng = random.Random(5)
+    places = [("01234", "x", "SP"), ("99999", "rio", "RJ"), ("55555", "y", "MG")]
+    persons = ["busy"] * 300 + [None] * 20 + [f"p{rng.randrange(60)}" for _ in range(200)]
+    rows = [(f"o{k:03}", p, None if rng.random() < 0.2 else day(rng.randrange(90)), rng.choice(places)) for k, p in enumerate(persons)]
+    t = Marketplace(
+        orders=spark.createDataFrame([(o, f"c{o}", None, d, None, None, None, None) for o, _, d, _ in rows * 2], ddl("shop_orders")),
+        customers=spark.createDataFrame([(f"c{o}", p, *place) for o, p, _, place in rows], ddl("shop_customers")),
+    )
+    expected = []
+    for person in {p for _, p, _, _ in rows if p}:
+        stretches = []
+        for _, date, place in sorted(((o, d, x) for o, p, d, x in rows if p == person), key=lambda r: (r[1] or day(-1), r[0])):
+            if not stretches or stretches[-1][0] != place:
+                stretches.append((place, []))
+            stretches[-1][1].append(date)
+        begins = [min((d for d in dates if d), default=None) for _, dates in stretches] + [None]
+        expected += [(person, k + 1, *place, begins[k], begins[k + 1], len(dates)) for k, (place, dates) in enumerate(stretches)]
+    found = customer_location_history(t, f"{scratch}/busy")
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_later_events_change_no_feature(spark):
     rng = random.Random(3)
     orders = [(f"p{rng.randrange(8)}", k) for k in range(60)]

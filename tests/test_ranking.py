@@ -77,3 +77,16 @@ def test_lag_in_sequence_matches_window(spark):
     ours = lag_in_sequence(df, ["person"], ["ts", "oid"], "v", "prev").select("oid", "prev")
     want = df.select("oid", F.lag("v").over(Window.partitionBy("person").orderBy("ts", "oid")).alias("prev"))
     assert sorted(ours.collect()) == sorted(want.collect())
+
+
+def test_running_total_starts_anew_with_each_key(spark):
+    from mercata.operators.ranking import running_total
+
+    rng = random.Random(4)
+    # One key holds half of the rows and fills whole chunks; some rows have none.
+    rows = [("hot" if i % 2 else rng.choice([None, f"p{i % 37}"]), f"o{i:05d}", rng.randint(0, 9)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "person string, oid string, v int")
+    ours, total = running_total(df, [F.col("person"), F.col("oid")], F.col("v"), "sum", keys=["person"])
+    want = df.select("oid", F.sum("v").over(Window.partitionBy("person").orderBy("oid")).alias("sum"))
+    assert sorted(ours.select("oid", "sum").collect()) == sorted(want.collect())
+    assert total == sum(r[2] for r in rows)
