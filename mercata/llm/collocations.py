@@ -70,8 +70,12 @@ def places(codes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return (scaled >> np.uint64(48)).astype(np.int64), (scaled >> np.uint64(16)).astype(np.uint32)
 
 
+#: Factors that give a hash two bits in the table of candidates. A phrase that is none rarely meets others at both.
+SPREAD = (np.uint32(1), np.uint32(0x9E3779B1))
+
+
 def find_candidates(docs: DataFrame, longest: int, support: int, filter_bits: int, shard_bytes: int) -> np.ndarray:
-    """A bit for each range of hashes, set if a phrase there may occur `support` times: one row of packed bits for each part."""
+    """Bits of which two belong to each hash, both set if its phrase may occur `support` times: one row of packed bits for each part."""
     parts = min(shuffle_width(docs), 1 << 16)
     bits = max(3, filter_bits - (parts - 1).bit_length())
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -107,7 +111,8 @@ def find_candidates(docs: DataFrame, longest: int, support: int, filter_bits: in
             # A shard that reports nothing of a phrase may still have seen it a little less often than it had to.
             chosen = codes[first[seen + sum(row["missed"] for row in own) >= support]]
             table = np.zeros(1 << bits, bool)
-            table[chosen >> np.uint32(32 - bits)] = True
+            for factor in SPREAD:
+                table[chosen * factor >> np.uint32(32 - bits)] = True
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(table).tobytes()], pa.binary())], ["part", "bits"])
 
     found = docs.mapInArrow(mine, "part int, missed int, codes binary, counts binary").repartitionById(parts, "part").mapInArrow(unite, "part int, bits binary")
@@ -117,6 +122,19 @@ def find_candidates(docs: DataFrame, longest: int, support: int, filter_bits: in
     return table
 
 
+def listed(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where in `codes` the hashes stand that have both their bits in the table of candidates."""
+    bits = table.shape[1].bit_length() + 2
+
+    def marked(part: np.ndarray, place: np.ndarray, factor: np.uint32) -> np.ndarray:
+        mark = place * factor >> np.uint32(32 - bits)
+        return table[part, mark >> np.uint32(3)] >> (7 - (mark & np.uint32(7))).astype(np.uint8) & 1 == 1
+
+    part, place = places(codes, len(table))
+    found = np.flatnonzero(marked(part, place, SPREAD[0]))
+    return found[marked(part[found], place[found], SPREAD[1])]
+
+
 def count_phrases(docs: DataFrame, longest: int, support: int, filter_bits: int, shard_bytes: int) -> DataFrame:
     """How often each phrase of up to `longest` words occurs, from `support` times on: rows (lang, phrase, words, n).
 
@@ -126,14 +144,11 @@ def count_phrases(docs: DataFrame, longest: int, support: int, filter_bits: int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = candidates.value
-        bits = table.shape[1].bit_length() + 2
         for batch in batches:
             for lang, shard in shards(batch, shard_bytes):
                 yield counted(lang, pa.array([None], pa.string()), 0, np.array([len(shard.ids)]))
                 for width, codes, at in shard.phrases(longest):
-                    part, place = places(codes, len(table))
-                    place >>= np.uint32(32 - bits)
-                    at = at[table[part, place >> np.uint32(3)] >> (7 - (place & np.uint32(7))).astype(np.uint8) & 1 == 1]
+                    at = at[listed(codes, table)]
                     # Numbering runs of words from the front keeps the numbers small enough, however many words there are.
                     run = shard.ids[at]
                     for k in range(1, width):

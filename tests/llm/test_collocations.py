@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from mercata.llm.collocations import find_collocations
+from mercata.llm.collocations import find_candidates, find_collocations, listed
 
 
 def plain_collocations(docs, support, top):
@@ -56,3 +57,11 @@ def test_odd_tables(stored):
     assert find_collocations(stored([(None, None)], "text string, lang string")).count() == 0
     given = stored([("blue moon", "en", 1, "x")] * 12, "text string, lang string, n int, phrase string")
     assert [tuple(r) for r in find_collocations(given).collect()] == [("en", 1, "blue moon", 12, 12, 12, 24, 1_000_000)]
+
+
+def test_few_other_phrases_pass_for_candidates(stored):
+    words = [f"w{k}" for k in range(1000)]
+    table = find_candidates(stored([(" ".join(words * 10), "en")], "text string, lang string"), 1, 10, 14, 1 << 24)
+    assert 900 < np.unpackbits(table).sum() <= 2000
+    others = np.random.default_rng(1).integers(0, 1 << 63, 100_000, np.uint64) * np.uint64(2)
+    assert len(listed(others, table)) < 0.03 * len(others)
