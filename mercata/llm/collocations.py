@@ -188,27 +188,32 @@ def find_collocations(
     counts = written(count_phrases(docs.select(F.col("lang").cast("string"), "text"), longest, support, filter_bits, shard_bytes))
     totals = counts.filter("phrase IS NULL").select("lang", F.col("n").alias("total"))
     counts = counts.filter("phrase IS NOT NULL")
-    phrases = counts.filter("words > 1").withColumn("word", F.split("phrase", " "))
+    phrases = counts.filter("words > 1")
 
+    word = F.split("phrase", " ")
     inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda size: F.transform(
-        F.sequence(F.lit(1), F.col("words") - size + 1), lambda start: F.array_join(F.slice("word", start, size), " "))))
+        F.sequence(F.lit(1), F.col("words") - size + 1), lambda start: F.array_join(F.slice(word, start, size), " "))))
     longer = phrases.filter("words > 2").select("lang", F.explode(inner).alias("phrase"), F.col("n").alias("longer"))
     longer = longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
 
     kept = phrases.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < 50 * F.col("n"), F.lit(True)))
-    cuts = kept.select("lang", "phrase", F.col("n").alias("a"), "word", "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).select(
-        "lang", "phrase", "a", "k", F.array_join(F.slice("word", F.lit(1), F.col("k")), " ").alias("left"),
-        F.array_join(F.slice("word", F.col("k") + 1, F.col("words") - F.col("k")), " ").alias("right"),
+    cuts = kept.select("lang", "phrase", F.col("n").alias("a"), "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).select(
+        "lang", "a", "k", F.expr("substring_index(phrase, ' ', k)").alias("left"), F.expr("substring_index(phrase, ' ', k - words)").alias("right")
     )
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
     wide = {name: F.col(name).cast("decimal(14,0)") for name in ("a", "l", "r")}
     cuts = cuts.withColumns({f"wide_{name}": column for name, column in wide.items()})
     cuts = cuts.withColumn("score", F.expr("(CAST(1000000 AS decimal(7,0)) * (wide_a * wide_a)) DIV (wide_l * wide_r)"))
-    weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    best = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    ranked = best.withColumn("rank", rank).filter(F.col("rank") <= top)
+
+    # A language is ranked in groups of about 100 times `top` phrases, of which only the first `top` meet in one task.
+    groups = 1 + phrases.count() // (100 * top)
+    cuts = cuts.select("lang", F.concat_ws(" ", "left", "right").alias("phrase"), "a", F.struct("score", "k", "l", "r").alias("cut"))
+    cuts = cuts.withColumn("group", F.pmod(F.hash("phrase"), F.lit(groups))).repartition("lang", "group")
+    ranked = cuts.groupBy("lang", "group", "phrase", "a").agg(F.min("cut").alias("cut")).select("lang", "group", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    for within in (["lang", "group"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", rank).filter(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
 
 

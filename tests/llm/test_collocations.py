@@ -65,3 +65,10 @@ def test_few_other_phrases_pass_for_candidates(stored):
     assert 900 < np.unpackbits(table).sum() <= 2000
     others = np.random.default_rng(1).integers(0, 1 << 63, 100_000, np.uint64) * np.uint64(2)
     assert len(listed(others, table)) < 0.03 * len(others)
+
+
+def test_only_the_best_of_each_group_meet(stored):
+    rows = texts(200)
+    found = find_collocations(stored(rows, "text string, lang string"), top=2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Window [row_number()") == 2
+    assert {tuple(r) for r in found.collect()} == plain_collocations(rows, 10, 2)
